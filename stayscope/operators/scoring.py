@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.metrics import CUTOFF, predicted_class, ratio, verdict
 from stayscope.functions.values import form_violation, is_complete
 from stayscope.models.model import ChurnModel, probabilities
+from stayscope.operators.curves import roc_area, roc_steps
 from stayscope.operators.evaluation import confusion_cells
 from stayscope.operators.predictions import scored
 from stayscope.schema import ATTRIBUTES, LABEL
@@ -80,6 +81,12 @@ def cells_per_model(rows: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
     return named.fillna(0)
 
 
+def area_per_model(rows: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
+    """The exact area under the ROC curve of every model on labelled, complete rows."""
+    areas = roc_area(roc_steps(_scored_by_all(rows, models, LABEL), ["model_no"]))
+    return _model_names(rows.sparkSession, models).join(areas, "model_no").drop("model_no")
+
+
 def verdict_changes(log: DataFrame, model: ChurnModel) -> DataFrame:
     """Per deployed model, how its logged verdicts would change under another model."""
     (probability,) = probabilities(log.sparkSession, [model])

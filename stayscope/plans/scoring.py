@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from stayscope.operators.requests import record_replies
 from stayscope.operators.scoring import score_customers
 from stayscope.plans.selection import load_best_model
-from stayscope.schema import ATTRIBUTES, RECORD, require_columns
+from stayscope.schema import ATTRIBUTES, require_columns
 from stayscope.sources.tables import overwrite_table
 
 
@@ -25,7 +25,7 @@ def score_table(
     scored = score_customers(customers, load_best_model(runs, saved_models, experiment))
     refused = scored.select(*customers.columns, "error").dropna(subset=["error"])
     overwrite_table(refused, quarantine_folder)
-    return overwrite_table(scored.drop(*RECORD), scores_folder)
+    return overwrite_table(scored, scores_folder)
 
 
 def answer_requests(

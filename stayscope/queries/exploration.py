@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators.cleaning import audit_cleaning, distinct_records, usable_rows
 from stayscope.operators.encoding import level_inventory
-from stayscope.operators.profiling import QUARTILES, column_summaries, outliers, segment_churn_rates
+from stayscope.operators.profiling import (
+    QUARTILES,
+    column_summaries,
+    first_rows,
+    outliers,
+    segment_churn_rates,
+)
 from stayscope.plans.exploration import explore
 from stayscope.queries.inputs import (
     CLEANED_SQL,
@@ -31,6 +37,14 @@ _BOXES_SQL = f"""
         FROM present GROUP BY column_name)"""
 
 
+def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at the raw training table: its five earliest rows."""
+    return first_rows(read_table(spark, data_dir, "churn_train"))
+
+
+HEAD_ROWS_SQL = "FROM churn_train ORDER BY row_key LIMIT 5"
+
+
 def profile_raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Types, missing counts, statistics and box-plot figures of the raw training table."""
     return explore(read_table(spark, data_dir, "churn_train"), work_folder(spark, "profile")).profile

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayscope.operators.cleaning import distinct_records, filled_records
 from stayscope.operators.encoding import with_class_weights, with_folds
 from stayscope.plans.features import encode_by_index, standardise, write_feature_layer
 from stayscope.queries.inputs import (
     CLEANED_SQL,
     FEATURE_SQL,
+    FILLED_SQL,
     PLAN_CODES_SQL,
+    RECORD_SQL,
+    SPLITS_SQL,
     USABLE_SQL,
     usable_split,
 )
@@ -16,6 +20,22 @@ from stayscope.session import checkpointed, work_folder
 from stayscope.sources.tables import read_splits, stack_splits
 
 
+def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of both splits that have no missing value, without ids and repeats included."""
+    return filled_records(read_splits(spark, data_dir))
+
+
+DROP_NULL_ROWS_SQL = f"SELECT split, {RECORD_SQL} FROM {SPLITS_SQL} WHERE {FILLED_SQL}"
+
+
+def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned records of both splits, each once, before any encoding."""
+    return distinct_records(read_splits(spark, data_dir))
+
+
+DEDUP_ROWS_SQL = f"SELECT DISTINCT * FROM ({DROP_NULL_ROWS_SQL})"
+
+
 def index_encoded_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both splits as ten coded columns, with gender codes learned once on the training split."""
     return encode_by_index(read_splits(spark, data_dir), work_folder(spark, "gender-codes"))

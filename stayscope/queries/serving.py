@@ -20,7 +20,7 @@ from stayscope.queries.inputs import (
     probabilities_sql,
     production_model,
 )
-from stayscope.schema import CATEGORIES, FORM_LIMITS, LEVELS, REQUEST_FIELDS
+from stayscope.schema import CATEGORIES, FORM_LIMITS, LEVELS, RECORD, REQUEST_FIELDS
 from stayscope.session import work_folder
 from stayscope.sources.saved_models import load_models
 from stayscope.sources.tables import read_table
@@ -76,13 +76,14 @@ _LATEST_SCORES_SQL = f"""(
 def score_customers_with_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test table with the best model, rejecting rows that the form would not accept."""
     folder = work_folder(spark, "scores")
-    return score_table(
+    scores = score_table(
         read_table(spark, data_dir, "churn_test"),
         *model_history(spark, data_dir),
         PRODUCTION_EXPERIMENT,
         scores_folder=f"{folder}/scores",
         quarantine_folder=f"{folder}/quarantine",
     )
+    return scores.drop(*RECORD)
 
 
 _FAILING_SQL = ", ".join(

@@ -63,12 +63,12 @@ class BatchTable:
     def read(self) -> DataFrame:
         return self._merged(self._stored(files.finished_folders(self.spark, self.path)))
 
-    def apply(self, rows: DataFrame, batch: str | int | None = None) -> None:
-        """Apply a batch, unless one of that name has been applied already."""
+    def apply(self, rows: DataFrame, batch: str | int | None = None) -> bool:
+        """Apply a batch. If one of that name has been applied already, do nothing and say so."""
         name = uuid.uuid4().hex if batch is None else str(batch)
         folders = files.finished_folders(self.spark, self.path)
         if any(folder.split("-", 2)[2] == name for folder in folders):
-            return
+            return False
         number = int(folders[-1].split("-")[0]) + 1 if folders else 1
         rows, kind = rows.select(*self._columns()), "changes"
         if self.merge and number % self.snapshot_every == 0:
@@ -80,6 +80,7 @@ class BatchTable:
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self.path}/{number:09d}-{kind}-{name}")
         )
+        return True
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

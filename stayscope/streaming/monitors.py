@@ -15,7 +15,7 @@ from stayscope.operators.predictions import SCORE_COLUMNS
 from stayscope.schema import CELLS, LABEL
 from stayscope.sources import files
 from stayscope.sources.incremental import BatchTable, newest_per
-from stayscope.streaming.runtime import StreamJob, start, thin_copies
+from stayscope.streaming.runtime import StreamJob, into, start, thin_copies
 
 
 def _labelled(log: DataFrame, *columns: str) -> DataFrame:
@@ -34,7 +34,7 @@ def _maintain(
     """Keep a table equal to a streaming aggregation by storing the rows that each batch changes."""
     schema = figures.schema.toNullable().toDDL()
     table = BatchTable(figures.sparkSession, f"{folder}/{name}", schema, newest_per(*key))
-    query = start(figures, table.apply, "update", f"{folder}/checkpoint", interval)
+    query = start(figures, into(table), "update", f"{folder}/checkpoint", interval)
     return StreamJob([query], table.read)
 
 

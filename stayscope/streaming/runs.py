@@ -7,7 +7,7 @@ from stayscope.functions.values import is_finite
 from stayscope.operators.runs import best_by, model_uri
 from stayscope.session import checkpointed
 from stayscope.sources.incremental import BatchTable, newest_per
-from stayscope.streaming.runtime import StreamJob, start
+from stayscope.streaming.runtime import StreamJob, into, start
 
 BEST_RUN_SCHEMA = """experiment string, model_name string, n_runs bigint, run_id string,
     started_at timestamp, recall double, model_uri string, is_champion boolean"""
@@ -18,14 +18,14 @@ def track_best_runs(runs: DataFrame, folder: str, interval: str | None = None) -
     """Keep each experiment's best run by recall per family, and mark the best of those."""
     table = BatchTable(runs.sparkSession, f"{folder}/best_runs", BEST_RUN_SCHEMA, newest_per(*_FAMILY))
 
-    def upsert(changes: DataFrame, batch_id: int) -> None:
+    def with_champions(changes: DataFrame) -> DataFrame:
         # A new champion also changes the row of the old one, so whole experiments are rewritten.
         changes = checkpointed(changes)
         rivals = table.read().join(changes, "experiment", "left_semi").join(changes, _FAMILY, "left_anti")
         families = changes.unionByName(rivals.drop("is_champion"))
         champions = families.groupBy("experiment").agg(best_by("recall", "run_id").alias("champion"))
         marked = families.join(champions, "experiment")
-        table.apply(marked.withColumn("is_champion", F.expr("run_id = champion.run_id")), batch_id)
+        return marked.withColumn("is_champion", F.expr("run_id = champion.run_id"))
 
     best = (
         runs.where(F.isnotnull("model_name") & is_finite("recall"))
@@ -37,4 +37,5 @@ def track_best_runs(runs: DataFrame, folder: str, interval: str | None = None) -
         .select(*_FAMILY, "n_runs", "best.*")
         .select("*", model_uri())
     )
-    return StreamJob([start(best, upsert, "update", f"{folder}/checkpoint", interval)], table.read)
+    query = start(best, into(table, with_champions), "update", f"{folder}/checkpoint", interval)
+    return StreamJob([query], table.read)

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stayscope.sources.incremental import BatchTable
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -64,6 +66,19 @@ def start(
         settings.unset(STATE_STORE)
 
 
+def into(
+    table: BatchTable, transform: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> Callable[[DataFrame, int], None]:
+    """A sink that applies each micro-batch to a table exactly once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not table.apply(transform(batch), batch_id):
+            # A replayed batch must still be read in full, or Spark cannot commit its state.
+            batch.write.format("noop").mode("overwrite").save()
+
+    return write
+
+
 def thin_copies(stream: DataFrame) -> DataFrame:
     """Merge equal rows within each Arrow batch, ahead of ``dropDuplicates``.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from stayscope.models.model import ChurnModel
 from stayscope.operators.requests import request_replies
 from stayscope.sources.incremental import BatchTable
-from stayscope.streaming.runtime import StreamJob, start, thin_copies
+from stayscope.streaming.runtime import StreamJob, into, start, thin_copies
 
 REPLY_SCHEMA = "request_id bigint, n_records int, success boolean, error string, predictions string"
 
@@ -16,9 +16,6 @@ def serve_requests(
     """Append one reply per request, however late or often the request arrives."""
     replies = BatchTable(requests.sparkSession, f"{folder}/replies", REPLY_SCHEMA)
     unanswered = thin_copies(requests.select("request_id", "body")).dropDuplicates(["request_id"])
-
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        replies.apply(request_replies(batch, model), batch_id)
-
+    answer = into(replies, lambda batch: request_replies(batch, model))
     query = start(unanswered, answer, "append", f"{folder}/checkpoint", interval)
     return StreamJob([query], replies.read)

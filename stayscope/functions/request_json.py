@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stayscope.functions.values import within_sql
 from stayscope.schema import CUSTOMER_TYPES, FORM_LIMITS, LEVELS, REQUEST_FIELDS
 
 # Fields are parsed as variants, which keep apart the number 35 and the string "35".
@@ -17,34 +18,33 @@ FIELD_LIMITS = {
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _numbers(record: Column) -> Column:
+    """A record's fields as doubles, null for any that is not a JSON number."""
+
+    def number(field: Column) -> Column:
+        return F.when(~F.schema_of_variant(field).isin("STRING", "BOOLEAN"), field.try_cast("double"))
+
+    return F.struct(*(number(record[name]).alias(name) for name in REQUEST_FIELDS))
+
+
 def request_records(body: str) -> Column:
-    """The body's records, null for elements that are no objects; null for a malformed body."""
+    """The numbers of each element of the body's list; null for a malformed body."""
     # Spark's parsers stop after the first value. Inside a list, trailing text is an error.
     is_one_value = F.expr(f"json_array_length(concat('[', {body}, ', 0]')) = 2")
     by_schema = F.from_json(body, REQUEST_SCHEMA, _STRICT_JSON)["inputs"]
     # The schema rejects a whole list for one stray element; a variant cast nulls only that one.
     by_element = F.try_variant_get(F.try_parse_json(body), "$.inputs", RECORDS_TYPE)
-    return F.when(is_one_value, F.coalesce(by_schema, by_element))
-
-
-def json_number(field: str) -> Column:
-    """The value of a variant that is a JSON number, else null."""
-    return F.expr(
-        f"""CASE WHEN schema_of_variant({field}) NOT IN ('STRING', 'BOOLEAN')
-                 THEN try_cast({field} AS double) END"""
-    )
+    return F.when(is_one_value, F.transform(F.coalesce(by_schema, by_element), _numbers))
 
 
 def first_invalid_field() -> Column:
     """The first request field whose number is absent, out of range or wrongly fractional."""
     cases = []
     for name in REQUEST_FIELDS:
-        low, high = FIELD_LIMITS[name]
-        checks = [f"{name} >= {low}"]
-        checks.append(f"{name} < double('inf')" if high is None else f"{name} <= {high}")
+        is_valid = within_sql(name, *FIELD_LIMITS[name])
         if CUSTOMER_TYPES.get(name) != "double":
-            checks.append(f"{name} = rint({name})")
-        cases.append(f"WHEN ({' AND '.join(checks)}) IS NOT TRUE THEN '{name}'")
+            is_valid += f" AND {name} = rint({name})"
+        cases.append(f"WHEN ({is_valid}) IS NOT TRUE THEN '{name}'")
     return F.expr(f"CASE {' '.join(cases)} END")
 
 

@@ -83,6 +83,19 @@ def feature_columns() -> list[Column]:
     return [F.expr(f"{feature_sql(name)} AS {name}") for name in FEATURES]
 
 
+def within_sql(name: str, low: float, high: float | None) -> str:
+    """The SQL for a finite number within limits, ends included."""
+    upper = "< double('inf')" if high is None else f"<= {high}"
+    return f"{name} >= {low} AND {name} {upper}"
+
+
+def form_refuses(attribute: str) -> Column:
+    """True if the attribute is missing, beyond the form's limits or no known level."""
+    limits = FORM_LIMITS.get(attribute)
+    accepted = within_sql(attribute, *limits) if limits else _is_known(attribute)
+    return F.expr(f"({accepted}) IS NOT TRUE")
+
+
 def form_violation(attribute: str) -> Column:
     """Why the form would refuse the attribute's value, or null if it would accept it."""
     if attribute in LEVELS:

@@ -9,12 +9,12 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.functions.values import attribute_number, feature_sql
+from stayscope.functions.values import attribute_number
 from stayscope.models.losses import sigmoid
 from stayscope.models.trees import Tree
 from stayscope.operators.scaling import Scaler
 from stayscope.schema import ATTRIBUTES, FEATURES, INDICATORS, LEVELS, NUMERIC
-from stayscope.session import ship_package
+from stayscope.session import share_with_tasks
 
 # For each feature, the position of the attribute that it is computed from.
 FEATURE_ATTRIBUTE = np.array(
@@ -73,35 +73,46 @@ def attribute_vector() -> Column:
 
 
 def _formula(model: ChurnModel) -> Column:
-    """The probability under a model without trees, as an expression that Spark compiles."""
+    """The probability under a model without trees, as an expression that Spark compiles.
+
+    It is kept short, since the JVM interprets generated methods beyond a certain length.
+    """
+    center, spread = model.scaler.center, model.scaler.spread
     margin = [f"{model.intercept}D"]
-    for at, name in enumerate(FEATURES):
-        z = f"({feature_sql(name)} - {model.scaler.center[at]}D) / {model.scaler.spread[at]}D"
-        z = f"least(greatest({z}, {-_FARTHEST}D), {_FARTHEST}D)"
-        margin.append(f"({model.weight[at]}D + {model.square_weight[at]}D * {z}) * {z}")
+    for at, name in enumerate(NUMERIC):
+        offset = f"({name} - {center[at]}D)"
+        slope = f"{model.weight[at] / spread[at]}D"
+        if model.square_weight[at]:
+            slope += f" + {model.square_weight[at] / spread[at] ** 2}D * {offset}"
+        margin.append(f"({slope}) * {offset}")
+    for name, levels in LEVELS.items():
+        each_level = np.outer(np.arange(len(levels)), np.ones(len(ATTRIBUTES)))
+        terms = model.terms(model.standardise(each_level))
+        effects = terms[:, FEATURE_ATTRIBUTE == ATTRIBUTES.index(name)].sum(axis=1)
+        cases = " ".join(f"WHEN '{level}' THEN {effect}D" for level, effect in zip(levels, effects))
+        margin.append(f"CASE {name} {cases} END")
     return F.expr(f"1 / (1 + exp(-({' + '.join(margin)})))")
 
 
-def _tree_scores(spark: SparkSession, models: dict[str, ChurnModel]) -> Column:
-    """A struct of the probabilities under tree models, from one Arrow transfer of the rows.
+def probability_array(spark: SparkSession, models: Sequence[ChurnModel]) -> Column:
+    """The churn probabilities of a complete row under several models, from one Arrow transfer.
 
     Thousands of nodes are too many to compile into an expression, so batches are routed through
     the trees with NumPy. Executors receive the models once, not with every task.
     """
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(models)
+    shared = share_with_tasks(spark, list(models))
 
-    @F.pandas_udf(", ".join(f"{name} double" for name in models))
-    def tree_scores(rows: pd.DataFrame) -> pd.DataFrame:
-        attributes = rows.to_numpy()
-        return pd.DataFrame({name: model.predict(attributes) for name, model in shared.value.items()})
+    @F.pandas_udf("array<double>")
+    def score(rows: pd.DataFrame) -> pd.Series:
+        attributes, scores = rows.to_numpy(), np.empty((len(rows), len(shared.value)))
+        for at, model in enumerate(shared.value):
+            scores[:, at] = model.predict(attributes)
+        return pd.Series(list(scores))
 
-    return tree_scores(attribute_vector())
+    # Otherwise the optimizer copies the call into filters, and every row is scored twice.
+    return score.asNondeterministic()(attribute_vector())
 
 
-def probabilities(spark: SparkSession, models: Sequence[ChurnModel]) -> list[Column]:
-    """For each model, the churn probability of a complete row as a column."""
-    named = {f"model_{number}": model for number, model in enumerate(models)}
-    with_trees = {name: model for name, model in named.items() if model.trees}
-    scores = _tree_scores(spark, with_trees) if with_trees else None
-    return [scores[name] if model.trees else _formula(model) for name, model in named.items()]
+def probability(spark: SparkSession, model: ChurnModel) -> Column:
+    """The churn probability of a complete row. Only models with trees leave the JVM for it."""
+    return probability_array(spark, [model])[0] if model.trees else _formula(model)

@@ -1,7 +1,6 @@
 """From raw customer rows to the distinct, complete records that models learn from."""
 
 from collections import Counter
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -2,14 +2,15 @@
 
 A window function sorts each group in a single task, which fails once one model, class or customer
 holds a large share of a table. Here the rows are range-partitioned into consecutive slices of even
-size instead. Windows run within a slice, and one summary row per group and slice carries over what
-happened in the other slices.
+size instead. Windows run within a slice, and for the few groups that cross a boundary, one summary
+row per slice carries over what happened in the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+class _Figure(NamedTuple):
+    """A window over a slice's rows, a window over the aggregated slices, and how they combine."""
+
+    nearby: Column
+    carried: Column
+    combine: Callable[[Column, Column], Column]
+
+
 def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Slice each group's rows by the SQL expressions in ``order``, all rising.
 
@@ -29,14 +38,21 @@ def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Ord
     """
     ranged = rows.repartitionByRange(*group, *map(F.expr, order))
     # Range bounds come from a sample, so the slices are stored before they are read twice.
-    return OrderedGroups(checkpointed(ranged.withColumn(SLICE, F.spark_partition_id())), group, order)
+    stored = checkpointed(ranged.withColumn(SLICE, F.spark_partition_id()))
+    # Hashing slice numbers would give some tasks three slices and others none.
+    one_per_task = stored.repartitionById(max(stored.rdd.getNumPartitions(), 1), SLICE)
+    return OrderedGroups(stored, one_per_task, group, order)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Sliced rows. Each method adds columns, and ``rows`` returns the plain table."""
+    """Sliced rows. Each method adds columns, and ``rows`` returns the plain table.
+
+    ``sliced`` and ``partitioned`` hold the same rows; only windows need the second's partitioning.
+    """
 
     sliced: DataFrame
+    partitioned: DataFrame
     group: Sequence[str]
     order: Sequence[str]
 
@@ -44,73 +60,78 @@ class OrderedGroups:
         return self.sliced.drop(SLICE)
 
     def with_column(self, name: str, value: Column) -> OrderedGroups:
-        return replace(self, sliced=self.sliced.withColumn(name, value))
-
-    def numbered(self) -> OrderedGroups:
-        """Add ``position``, counted from 1, and ``group_size``."""
-        carried = self._summary(F.count("*").alias("size")).select(
-            *self._slice_key,
-            F.sum("size").over(self._slices.rowsBetween(*_EARLIER)).alias("position"),
-            F.sum("size").over(self._slices.rowsBetween(*_ALL)).alias("group_size"),
-        )
-        position = F.zeroifnull("position") + F.row_number().over(self._within)
-        return self._joined(carried, {"position": position})
+        return self._holding(self.partitioned.withColumn(name, value))
 
     def running_totals(self, *counts: str) -> OrderedGroups:
         """Add ``<count>_so_far``, this row included, and the group's ``<count>_total``."""
-        earlier, whole = self._slices.rowsBetween(*_EARLIER), self._slices.rowsBetween(*_ALL)
-        carried = self._summary(*(F.sum(name).alias(name) for name in counts)).select(
-            *self._slice_key,
-            *(F.sum(name).over(earlier).alias(f"{name}_so_far") for name in counts),
-            *(F.sum(name).over(whole).alias(f"{name}_total") for name in counts),
-        )
-        so_far = self._within.rowsBetween(*_SO_FAR)
-        totals = {
-            f"{name}_so_far": F.zeroifnull(f"{name}_so_far") + F.sum(name).over(so_far)
-            for name in counts
-        }
-        return self._joined(carried, totals)
+        return self._summed({(f"{name}_so_far", f"{name}_total"): F.sum(name) for name in counts})
+
+    def numbered(self) -> OrderedGroups:
+        """Add ``position``, counted from 1, and ``group_size``."""
+        return self._summed({("position", "group_size"): F.count("*")})
 
     def greatest_before(self, value: str, name: str) -> OrderedGroups:
         """Add the greatest non-null ``value`` among the group's earlier rows."""
-        carried = self._summary(F.max(value).alias(name)).withColumn(
-            name, F.max(name).over(self._slices.rowsBetween(*_EARLIER))
+        figure = _Figure(
+            nearby=F.max(value).over(self._within.rowsBetween(*_EARLIER)),
+            carried=F.max(F.max(value)).over(self._across.rowsBetween(*_EARLIER)),
+            combine=F.greatest,
         )
-        nearby = F.max(value).over(self._within.rowsBetween(*_EARLIER))
-        return self._joined(carried.dropna(subset=[name]), {name: F.greatest(nearby, name)})
+        return self._with_figures({name: figure})
 
     def neighbours(self, value: Column) -> OrderedGroups:
         """Add the ``previous`` and the ``next`` row's value, which is null only at the ends."""
         place = F.struct(*map(F.expr, self.order))
-        ends = self._summary(
-            F.max_by(value, place).alias("previous"), F.min_by(value, place).alias("next")
+
+        def neighbour(shift: Callable, facing_end: Callable) -> _Figure:
+            carried = shift(facing_end(value, place)).over(self._across)
+            return _Figure(shift(value).over(self._within), carried, F.coalesce)
+
+        return self._with_figures(
+            {"previous": neighbour(F.lag, F.max_by), "next": neighbour(F.lead, F.min_by)}
         )
-        shifts = {"previous": F.lag, "next": F.lead}
-        carried = {name: shift(name).over(self._slices) for name, shift in shifts.items()}
-        nearby = {
-            name: F.coalesce(shift(value).over(self._within), name) for name, shift in shifts.items()
-        }
-        return self._joined(ends.withColumns(carried), nearby)
 
     @property
-    def _slice_key(self) -> list[str]:
-        return [*self.group, SLICE]
+    def _within(self) -> WindowSpec:
+        return Window.partitionBy(*self.group, SLICE).orderBy(*map(F.expr, self.order))
 
     @property
-    def _slices(self) -> WindowSpec:
+    def _across(self) -> WindowSpec:
         return Window.partitionBy(*self.group).orderBy(SLICE)
 
-    @property
-    def _within(self) -> WindowSpec:
-        return Window.partitionBy(*self._slice_key).orderBy(*map(F.expr, self.order))
-
-    def _summary(self, *aggregates: Column) -> DataFrame:
-        return self.sliced.groupBy(*self._slice_key).agg(*aggregates)
+    def _summed(self, sums: dict[tuple[str, str], Column]) -> OrderedGroups:
+        figures = {}
+        for (so_far, total), aggregate in sums.items():
+            figures[so_far] = _Figure(
+                nearby=aggregate.over(self._within.rowsBetween(*_SO_FAR)),
+                carried=F.sum(aggregate).over(self._across.rowsBetween(*_EARLIER)),
+                combine=lambda nearby, carried: nearby + F.zeroifnull(carried),
+            )
+            figures[total] = _Figure(
+                nearby=aggregate.over(self._within.rowsBetween(*_ALL)),
+                carried=F.sum(aggregate).over(self._across.rowsBetween(*_ALL)),
+                combine=lambda nearby, carried: F.coalesce(carried, nearby),
+            )
+        return self._with_figures(figures)
+
+    def _with_figures(self, figures: dict[str, _Figure]) -> OrderedGroups:
+        key = [*self.group, SLICE]
+        summaries = self.sliced.groupBy(*key).agg(
+            F.count(F.max(SLICE)).over(self._across.rowsBetween(*_ALL)).alias("slices"),
+            F.struct(*(figure.carried.alias(name) for name, figure in figures.items())).alias("carried"),
+        )
+        # Only its first and last group can reach beyond a slice: at most two rows per slice.
+        crossing = F.broadcast(summaries.where("slices > 1").drop("slices"))
+        nearby = {name: figure.nearby for name, figure in figures.items()}
+        combined = {
+            name: figure.combine(F.col(name), F.col(f"carried.{name}"))
+            for name, figure in figures.items()
+        }
+        joined = self.partitioned.withColumns(nearby).join(crossing, key, "left")
+        return self._holding(joined.withColumns(combined).drop("carried"))
 
-    def _joined(self, carried: DataFrame, columns: dict[str, Column]) -> OrderedGroups:
-        # The join and the window that follows it share one shuffle on the slice key.
-        joined = self.sliced.join(carried, self._slice_key, "left")
-        return replace(self, sliced=joined.withColumns(columns))
+    def _holding(self, partitioned: DataFrame) -> OrderedGroups:
+        return replace(self, sliced=partitioned, partitioned=partitioned)
 
 
 def block_number(blocks: int) -> Column:
@@ -125,10 +146,12 @@ def block_number(blocks: int) -> Column:
     )
 
 
-def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int = 1):
-    """The first ``k`` rows of each group, with their ``place``.
+def first_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``place``.
 
-    Spark applies the limit before the shuffle too, so a group sends at most ``k`` rows per task.
+    Spark applies the limit before the shuffle too, so no task sends more rows of one group.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {k}")
+    return rows.withColumn("place", place).where(f"place <= {count}")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.functions.request_json import first_invalid_field, json_number, request_records
+from stayscope.functions.request_json import first_invalid_field, request_records
 from stayscope.functions.times import utc_day
 from stayscope.functions.values import level_name
 from stayscope.models.model import ChurnModel
 from stayscope.operators.scoring import with_replies
-from stayscope.schema import CATEGORIES, REQUEST_FIELDS
+from stayscope.schema import CATEGORIES
 
 
 def checked_records(requests: DataFrame) -> DataFrame:
@@ -22,12 +22,7 @@ def checked_records(requests: DataFrame) -> DataFrame:
     parsed = requests.select(*keep, F.explode(F.array(request_records("body"))).alias("records"))
     counted = parsed.withColumn("n_records", F.expr("zeroifnull(array_size(records))"))
     records = counted.selectExpr(*keep, "n_records", "posexplode_outer(records) AS (at, record)")
-    numbers = records.select(
-        *keep,
-        "n_records",
-        F.expr("coalesce(at, -1) AS record_no"),
-        *(json_number(f"record.{name}").alias(name) for name in REQUEST_FIELDS),
-    )
+    numbers = records.selectExpr(*keep, "n_records", "coalesce(at, -1) AS record_no", "record.*")
     invalid = F.concat(F.lit("invalid:"), first_invalid_field())
     error = F.when(F.col("n_records") == 0, "bad_request").otherwise(invalid)
     return numbers.withColumn("error", error)

@@ -1,61 +1,64 @@
 """Scoring tables from their raw columns. A bad row gets an error and never stops the job."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.functions.metrics import CUTOFF, predicted_class, ratio, verdict
-from stayscope.functions.values import form_violation, is_complete
-from stayscope.models.model import ChurnModel, probabilities
+from stayscope.functions.values import form_refuses, form_violation, is_complete
+from stayscope.models.model import ChurnModel, probability, probability_array
 from stayscope.operators.curves import roc_area, roc_steps
 from stayscope.operators.evaluation import confusion_cells
 from stayscope.operators.predictions import scored
 from stayscope.schema import ATTRIBUTES, LABEL
+from stayscope.session import spread_evenly
 from stayscope.sources.tables import small_table
 
 
 def form_violations(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per value that the form would refuse, with ``attribute_name`` and ``reason``."""
-    reasons = [form_violation(name).alias(name) for name in ATTRIBUTES]
-    failing = rows.select(*keep, *reasons).dropna(how="all", subset=list(ATTRIBUTES))
-    return failing.unpivot(list(keep), None, "attribute_name", "reason").dropna(subset=["reason"])
+    failing = rows.where(reduce(or_, map(form_refuses, ATTRIBUTES)))
+    reasons = failing.select(*keep, *(form_violation(name).alias(name) for name in ATTRIBUTES))
+    return reasons.unpivot(list(keep), None, "attribute_name", "reason").dropna(subset=["reason"])
 
 
 def with_scores(rows: DataFrame, model: ChurnModel) -> DataFrame:
     """Add ``probability`` and ``prediction`` to complete rows."""
-    (probability,) = probabilities(rows.sparkSession, [model])
-    return rows.withColumn("probability", probability).withColumn("prediction", predicted_class())
+    scores = rows.withColumn("probability", probability(rows.sparkSession, model))
+    return scores.withColumn("prediction", predicted_class())
 
 
 def with_replies(checked: DataFrame, model: ChurnModel) -> DataFrame:
     """Answer rows that have an ``error`` column: those without an error get the model's verdict."""
-    (probability,) = probabilities(checked.sparkSession, [model])
     success = F.isnull("error")
     answered = checked.select(
         *(name for name in checked.columns if name != "error"),
         success.alias("success"),
         "error",
-        F.when(success, probability).alias("probability"),
+        F.when(success, probability(checked.sparkSession, model)).alias("probability"),
     )
     return answered.withColumns({"prediction": predicted_class(), "verdict": verdict()})
 
 
 def score_customers(customers: DataFrame, model: ChurnModel) -> DataFrame:
     """Score what the form would accept; other rows list their failing attributes as ``error``."""
-    failing = [F.when(form_violation(name).isNotNull(), name) for name in ATTRIBUTES]
+    failing = [F.when(form_refuses(name), name) for name in ATTRIBUTES]
     error = F.nullif(F.concat_ws(",", *failing), F.lit(""))
     checked = customers.withColumns({"run_id": F.lit(model.run_id), "error": error})
     return with_replies(checked, model)
 
 
-def _scored_by_all(rows: DataFrame, models: Sequence[ChurnModel], key: str) -> DataFrame:
-    """One row per input row and ``model_no``. Models score side by side, so nothing is shuffled."""
-    scores = F.array(*probabilities(rows.sparkSession, models)).cast("array<double>")
+def _scored_by_all(rows: DataFrame, models: Sequence[ChurnModel], keep: str) -> DataFrame:
+    """One row per input row and ``model_no``. Votes are counted before the scores are parted."""
+    scores = probability_array(rows.sparkSession, models)
     return (
-        rows.select(key, scores.alias("scores"))
+        spread_evenly(rows, "row_key")
+        .select(keep, scores.alias("scores"))
         .withColumn("churn_votes", F.expr(f"size(filter(scores, score -> score > {CUTOFF}D))"))
-        .selectExpr(key, "churn_votes", "posexplode(scores) AS (model_no, probability)")
+        .selectExpr(keep, "churn_votes", "posexplode(scores) AS (model_no, probability)")
     )
 
 
@@ -89,9 +92,9 @@ def area_per_model(rows: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
 
 def verdict_changes(log: DataFrame, model: ChurnModel) -> DataFrame:
     """Per deployed model, how its logged verdicts would change under another model."""
-    (probability,) = probabilities(log.sparkSession, [model])
+    new_probability = probability(log.sparkSession, model).alias("new_probability")
     # Scoring comes first, so that removing copies shuffles one number instead of ten attributes.
-    both = scored(log.where(is_complete()), "churn", probability.alias("new_probability"))
+    both = scored(log.where(is_complete()), "churn", new_probability)
     classes = both.withColumns({"old": predicted_class(), "new": predicted_class("new_probability")})
     return classes.groupBy("model_name").agg(
         F.expr("count(*) AS n_rows"),

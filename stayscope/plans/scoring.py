@@ -22,10 +22,11 @@ def score_table(
     Rows that the form would refuse also go to the quarantine, with their values and errors.
     """
     require_columns(customers, ATTRIBUTES)
-    scored = score_customers(customers, load_best_model(runs, saved_models, experiment))
-    refused = scored.select(*customers.columns, "error").dropna(subset=["error"])
+    model = load_best_model(runs, saved_models, experiment)
+    scores = overwrite_table(score_customers(customers, model), scores_folder)
+    refused = scores.where("NOT success").select(*customers.columns, "error")
     overwrite_table(refused, quarantine_folder)
-    return overwrite_table(scored, scores_folder)
+    return scores
 
 
 def answer_requests(

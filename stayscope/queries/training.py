@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.models.families import FAMILIES
-from stayscope.models.model import ChurnModel, probabilities
+from stayscope.models.model import ChurnModel, probability
 from stayscope.models.training_set import Fit, TrainingSet
 from stayscope.models.tuning import grid_search
 from stayscope.operators.encoding import FOLDS
@@ -148,9 +148,12 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _training_set(spark, data_dir)
     fitted = FAMILIES["LogisticRegression"].fit(data, C=1)
     store, uri = _save(fitted, data)
-    before, after = probabilities(spark, [fitted, store.load_model(uri)])
     raw = usable_split(spark, data_dir, "test").select("row_key", *ATTRIBUTES)
-    return raw.select("row_key", before.alias("probability_before"), after.alias("probability_after"))
+    return raw.select(
+        "row_key",
+        probability(spark, fitted).alias("probability_before"),
+        probability(spark, store.load_model(uri)).alias("probability_after"),
+    )
 
 
 def gaussian_nb_scores(spark: SparkSession, data_dir: str) -> DataFrame:

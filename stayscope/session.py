@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.sources import files
@@ -83,6 +83,22 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(files.write_bytes(spark, path, content.getvalue()))
 
 
+def share_with_tasks(spark: SparkSession, value: Item) -> Broadcast[Item]:
+    """Broadcast fitted parameters that are instances of this package's classes."""
+    ship_package(spark)
+    return spark.sparkContext.broadcast(value)
+
+
+def spread_evenly(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out to all cores by a unique key, ahead of work that is heavy for their size.
+
+    Left alone, Spark would merge such small rows into a few long tasks.
+    """
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), key)
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

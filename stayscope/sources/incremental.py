@@ -11,25 +11,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stayscope.session import checkpointed
 from stayscope.sources import files
 from stayscope.sources.tables import small_table
 
+ROWS_PER_TASK = 1_000_000
+FOLDERS_PER_TASK = 20
+
 
 def append_new(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], path: str, partition_by: str
 ) -> None:
     """Append the rows whose key is not among the ``stored`` ones.
 
-    A repeated or interrupted batch therefore adds only what is still missing. Rebalancing writes
-    one file for a small partition and spreads a large one over many tasks.
+    A repeated or interrupted batch therefore adds only what is still missing. A small partition
+    gets about one file, and a large one is spread over many tasks.
     """
-    (
-        rows.join(stored.select(*key), list(key), "left_anti")
-        .hint("rebalance", partition_by)
-        .write.mode("append")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    new = checkpointed(rows.join(stored.select(*key), list(key), "left_anti"))
+    size, folders = new.select(F.count("*"), F.approx_count_distinct(partition_by)).first()
+    if size:
+        # Opening a file is slow, so many tiny partitions need tasks just as many rows do.
+        tasks = 1 + max(size // ROWS_PER_TASK, folders // FOLDERS_PER_TASK)
+        spread = new.repartitionByRange(tasks, partition_by, *key)
+        spread.write.mode("append").partitionBy(partition_by).parquet(path)
 
 
 def newest_per(*key: str) -> Callable[[DataFrame], DataFrame]:

@@ -1,7 +1,6 @@
 """Matching outcomes with predictions while both keep arriving."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stayscope.functions.metrics import has_probability
 from stayscope.operators.outcomes import (

@@ -111,6 +111,14 @@ def form_violation(attribute: str) -> Column:
     )
 
 
+def computed_once(*columns: Column) -> Column:
+    """The named columns, behind a one-row generator.
+
+    The optimizer would otherwise copy an expensive expression into every filter on its result.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def folder_key(name: Column) -> Column:
     """A partition value for free text, distinct for distinct texts and safe on any file system.
 

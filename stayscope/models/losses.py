@@ -11,9 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# The exponential of this is still a finite double.
+MAX_EXPONENT = 700.0
+
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(np.minimum(-margin, 700.0)))
+    return 1 / (1 + np.exp(np.minimum(-margin, MAX_EXPONENT)))
 
 
 class Loss:

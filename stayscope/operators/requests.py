@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.request_json import first_invalid_field, request_records
 from stayscope.functions.times import utc_day
-from stayscope.functions.values import level_name
+from stayscope.functions.values import computed_once, level_name
 from stayscope.models.model import ChurnModel
 from stayscope.operators.scoring import with_replies
 from stayscope.schema import CATEGORIES
@@ -18,8 +18,7 @@ def checked_records(requests: DataFrame) -> DataFrame:
     columns are carried along.
     """
     keep = [name for name in requests.columns if name != "body"]
-    # Behind a generator the body is parsed once, however many expressions use the result.
-    parsed = requests.select(*keep, F.explode(F.array(request_records("body"))).alias("records"))
+    parsed = requests.select(*keep, computed_once(request_records("body").alias("records")))
     counted = parsed.withColumn("n_records", F.expr("zeroifnull(array_size(records))"))
     records = counted.selectExpr(*keep, "n_records", "posexplode_outer(records) AS (at, record)")
     numbers = records.selectExpr(*keep, "n_records", "coalesce(at, -1) AS record_no", "record.*")

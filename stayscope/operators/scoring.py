@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.metrics import CUTOFF, predicted_class, ratio, verdict
@@ -14,8 +14,8 @@ from stayscope.operators.curves import roc_area, roc_steps
 from stayscope.operators.evaluation import confusion_cells
 from stayscope.operators.predictions import scored
 from stayscope.schema import ATTRIBUTES, LABEL
-from stayscope.session import spread_evenly
-from stayscope.sources.tables import small_table
+from stayscope.session import checkpointed, spread_evenly
+from stayscope.sources.saved_models import GROUP_NODES, model_groups
 
 
 def form_violations(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -51,43 +51,63 @@ def score_customers(customers: DataFrame, model: ChurnModel) -> DataFrame:
     return with_replies(checked, model)
 
 
-def _scored_by_all(rows: DataFrame, models: Sequence[ChurnModel], keep: str) -> DataFrame:
-    """One row per input row and ``model_no``. Votes are counted before the scores are parted."""
-    scores = probability_array(rows.sparkSession, models)
+def scores_by_model(rows: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
+    """One row per complete input row and model, with ``probability`` in place of the attributes.
+
+    ``churn_votes`` counts the models that predict churn for the row. That is done while its scores
+    still lie side by side, which saves a shuffle.
+    """
+
+    def of_model(name: str) -> Column:
+        values = F.lit([getattr(model, name) for model in models]).cast("array<string>")
+        return F.get(values, "model_no").alias(name)
+
     return (
         spread_evenly(rows, "row_key")
-        .select(keep, scores.alias("scores"))
+        .withColumn("scores", probability_array(rows.sparkSession, models))
         .withColumn("churn_votes", F.expr(f"size(filter(scores, score -> score > {CUTOFF}D))"))
-        .selectExpr(keep, "churn_votes", "posexplode(scores) AS (model_no, probability)")
+        .selectExpr("*", "posexplode(scores) AS (model_no, probability)")
+        .select("*", of_model("run_id"), of_model("model_name"))
+        .drop("scores", *ATTRIBUTES)
     )
 
 
-def _model_names(spark: SparkSession, models: Sequence[ChurnModel]) -> DataFrame:
-    names = [(number, model.run_id, model.model_name) for number, model in enumerate(models)]
-    return small_table(spark, names, "model_no int, run_id string, model_name string")
-
-
-def compare_models(customers: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
-    """One row per complete customer row and model, with the models' ``churn_votes`` for the row."""
-    return (
-        _scored_by_all(customers.where(is_complete()), models, "row_key")
-        .join(_model_names(customers.sparkSession, models), "model_no")
-        .withColumn("prediction", predicted_class())
-        .select("run_id", "row_key", "model_name", "probability", "prediction", "churn_votes")
+def scores_by_saved_model(
+    rows: DataFrame, saved_models: DataFrame, max_nodes: int = GROUP_NODES
+) -> DataFrame:
+    """The same for a table of models.
+
+    If they are too large to share at once, each group's scores are stored before the next is used.
+    """
+    parts = []
+    for models in model_groups(saved_models, max_nodes):
+        if parts:
+            parts[-1] = checkpointed(parts[-1])
+        parts.append(scores_by_model(rows, models).drop("model_no"))
+    if len(parts) == 1:
+        return parts[0]
+    all_votes = F.sum(predicted_class()).over(Window.partitionBy("row_key"))
+    return reduce(DataFrame.union, parts).withColumn("churn_votes", all_votes.cast("int"))
+
+
+def compare_models(customers: DataFrame, saved_models: DataFrame) -> DataFrame:
+    """Every complete customer row under every model. Labels play no part."""
+    scores = scores_by_saved_model(customers.where(is_complete()), saved_models)
+    return scores.withColumn("prediction", predicted_class()).select(
+        "run_id", "row_key", "model_name", "probability", "prediction", "churn_votes"
     )
 
 
-def cells_per_model(rows: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
-    """The confusion cells of every model on labelled, complete rows, from one pass."""
-    cells = confusion_cells(_scored_by_all(rows, models, LABEL), ["model_no"])
-    named = _model_names(rows.sparkSession, models).join(cells, "model_no", "left")
-    return named.fillna(0)
+def cells_per_model(rows: DataFrame, saved_models: DataFrame) -> DataFrame:
+    """The confusion cells of every model on labelled, complete rows."""
+    cells = confusion_cells(scores_by_saved_model(rows, saved_models), ["run_id"])
+    return saved_models.select("run_id", "model_name").join(cells, "run_id", "left").fillna(0)
 
 
-def area_per_model(rows: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
+def area_per_model(rows: DataFrame, saved_models: DataFrame) -> DataFrame:
     """The exact area under the ROC curve of every model on labelled, complete rows."""
-    areas = roc_area(roc_steps(_scored_by_all(rows, models, LABEL), ["model_no"]))
-    return _model_names(rows.sparkSession, models).join(areas, "model_no").drop("model_no")
+    scores = scores_by_saved_model(rows, saved_models)
+    return roc_area(roc_steps(scores, ["run_id", "model_name"]))
 
 
 def verdict_changes(log: DataFrame, model: ChurnModel) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that keep stored tables current, batch by batch: scores, labels and the run history."""
 
-from collections.abc import Iterator
-from datetime import date
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +19,17 @@ LABEL_SCHEMA = """prediction_id bigint, customerid bigint, scored_at timestamp,
     outcome_id bigint, label_source string, observed_at timestamp"""
 
 
-def batches_by(rows: DataFrame, period: Column) -> Iterator[tuple[date, DataFrame]]:
-    """Cut a backlog into calendar periods, oldest first.
+def batches_by(
+    rows: DataFrame, time: str, period_of: Callable[[str], Column]
+) -> Iterator[tuple[int, DataFrame]]:
+    """Cut a backlog into calendar periods, oldest first, each with its last time in microseconds.
 
     It is staged once in a folder per period, so that no batch has to scan all of it.
     """
-    dated = rows.withColumn("period", period).hint("rebalance", "period")
+    dated = rows.withColumn("period", period_of(time)).hint("rebalance", "period")
     staged = overwrite_partitions(dated, work_folder(rows.sparkSession, "backlog"), "period")
-    for (start,) in sorted(staged.select("period").distinct().collect()):
-        yield start, staged.where(F.col("period") == start).drop("period")
+    for start, last in sorted(staged.groupBy("period").agg(F.max(F.unix_micros(time))).collect()):
+        yield last, staged.where(F.col("period") == start).drop("period")
 
 
 def customer_score_table(spark: SparkSession, folder: str) -> BatchTable:
@@ -36,7 +37,7 @@ def customer_score_table(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, folder, SCORE_SCHEMA, merge_customer_scores)
 
 
-def upsert_scores(table: BatchTable, batch: str, log: DataFrame) -> None:
+def upsert_scores(table: BatchTable, batch: str | int, log: DataFrame) -> None:
     """Insert new customers and update known ones. A late row never replaces a newer score.
 
     Batches are ranges of ``logged_at``, which keeps all copies of a prediction in the same one.
@@ -45,11 +46,17 @@ def upsert_scores(table: BatchTable, batch: str, log: DataFrame) -> None:
 
 
 def upsert_scores_weekly(log: DataFrame, folder: str) -> DataFrame:
-    """Apply each week of a log that holds whole weeks, skipping those applied before."""
+    """Catch up with the log in one batch per week, and return the table.
+
+    A batch is named after its last ``logged_at``. The next run, after a stop or once the log has
+    grown, therefore reads only what was logged later, even in the middle of a week.
+    """
     table = customer_score_table(log.sparkSession, folder)
-    needed = log.select("customerid", "logged_at", *SCORE_COLUMNS)
-    for week, rows in batches_by(needed, utc_week("logged_at")):
-        upsert_scores(table, week.isoformat(), rows)
+    backlog = log.select("customerid", "logged_at", *SCORE_COLUMNS)
+    if applied := table.batches():
+        backlog = backlog.where(f"logged_at > timestamp_micros({int(applied[-1])})")
+    for last_logged, rows in batches_by(backlog, "logged_at", utc_week):
+        upsert_scores(table, last_logged, rows)
     return table.read()
 
 
@@ -70,6 +77,6 @@ def merge_reports(table: BatchTable, reports: DataFrame) -> None:
 
 def record_runs_monthly(runs: DataFrame, store: TrackingStore) -> DataFrame:
     """Append the runs that have ended, month by month, and return the stored history."""
-    for _, ended in batches_by(runs.dropna(subset=["ended_at"]), utc_month("ended_at")):
+    for _, ended in batches_by(runs.dropna(subset=["ended_at"]), "ended_at", utc_month):
         store.record_runs(ended)
     return store.runs()

@@ -22,7 +22,6 @@ from stayscope.queries.inputs import (
 )
 from stayscope.schema import CATEGORIES, FORM_LIMITS, LEVELS, RECORD, REQUEST_FIELDS
 from stayscope.session import work_folder
-from stayscope.sources.saved_models import load_models
 from stayscope.sources.tables import read_table
 
 _VIOLATION_SQL = {
@@ -156,7 +155,7 @@ VALIDATE_SERVED_INPUTS_SQL = f"""
 
 def score_with_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete test customer under every stored model, to compare them row by row."""
-    models = load_models(read_table(spark, data_dir, "saved_models"))
+    models = read_table(spark, data_dir, "saved_models")
     return compare_models(read_table(spark, data_dir, "churn_test"), models)
 
 

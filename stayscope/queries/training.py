@@ -28,7 +28,7 @@ from stayscope.queries.inputs import (
 )
 from stayscope.schema import ATTRIBUTES, FEATURES, LABEL
 from stayscope.session import side_by_side, work_folder
-from stayscope.sources.saved_models import load_models, model_table
+from stayscope.sources.saved_models import model_table
 from stayscope.sources.tables import read_table, small_table
 from stayscope.sources.tracking import TrackingStore
 
@@ -81,13 +81,12 @@ def evaluate_and_log_models(
     return evaluate_saved_models(saved_models, *_splits(spark, data_dir), folder, run_time)
 
 
-_TEST_SCORES_SQL = f"""
+EVALUATE_AND_LOG_MODELS_SQL = f"""
     WITH usable AS {USABLE_SQL},
     test AS (FROM usable WHERE split = 'test'),
     scores AS (
         SELECT *, {VERDICT_SQL}
-        FROM {probabilities_sql("test", "row_key", "(FROM saved_models)")})"""
-EVALUATE_AND_LOG_MODELS_SQL = f"""{_TEST_SCORES_SQL},
+        FROM {probabilities_sql("test", "row_key", "(FROM saved_models)")}),
     cells AS (
         SELECT run_id, model_name, {CELLS_SQL}
         FROM saved_models LEFT JOIN scores USING (run_id) LEFT JOIN test USING (row_key)
@@ -100,22 +99,10 @@ EVALUATE_AND_LOG_MODELS_SQL = f"""{_TEST_SCORES_SQL},
 
 def saved_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's exact AUC on the test split, which the monitoring record lacks."""
-    models = load_models(read_table(spark, data_dir, "saved_models"))
+    models = read_table(spark, data_dir, "saved_models")
     return area_per_model(usable_split(spark, data_dir, "test"), models)
 
 
-SAVED_MODEL_AUC_SQL = f"""{_TEST_SCORES_SQL},
-    ranked AS (
-        SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank
-        FROM scores JOIN test USING (row_key)
-        WINDOW rising AS (PARTITION BY run_id ORDER BY round(probability, 14)))
-    SELECT run_id, model_name,
-           count(*) FILTER (churn = 1) AS n_positive, count(*) FILTER (churn = 0) AS n_negative,
-           (sum(mid_rank * churn) - n_positive * (n_positive + 1) / 2)
-               / nullif(n_positive * n_negative, 0) AS auc
-    FROM ranked JOIN saved_models USING (run_id) GROUP BY run_id, model_name"""
-
-
 def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised coefficients of logistic regression at each strength of its grid."""
     family = FAMILIES["LogisticRegression"]

@@ -3,9 +3,11 @@
 Both kinds expect one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,6 +49,12 @@ def newest_per(*key: str) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
+class _Part(NamedTuple):
+    number: int
+    kind: str
+    batch: str
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table whose rows are inserted and updated by whole, named batches.
@@ -65,37 +73,50 @@ class BatchTable:
     snapshot_every: int = 20
 
     def read(self) -> DataFrame:
-        return self._merged(self._stored(files.finished_folders(self.spark, self.path)))
+        return self._merged(self._stored(self._parts()))
+
+    def batches(self) -> list[str]:
+        """The names of the applied batches, oldest first."""
+        return [part.batch for part in self._parts()]
 
     def apply(self, rows: DataFrame, batch: str | int | None = None) -> bool:
         """Apply a batch. If one of that name has been applied already, do nothing and say so."""
         name = uuid.uuid4().hex if batch is None else str(batch)
-        folders = files.finished_folders(self.spark, self.path)
-        if any(folder.split("-", 2)[2] == name for folder in folders):
+        if not re.fullmatch(r"[\w.-]+", name, re.ASCII):
+            raise ValueError(f"a batch name must be fit to name a folder: {name!r}")
+        parts = self._parts()
+        if any(part.batch == name for part in parts):
             return False
-        number = int(folders[-1].split("-")[0]) + 1 if folders else 1
+        number = parts[-1].number + 1 if parts else 1
         rows, kind = rows.select(*self._columns()), "changes"
         if self.merge and number % self.snapshot_every == 0:
             changes = rows.withColumn("batch_no", F.lit(number))
-            rows, kind = self._merged(self._stored(folders).unionByName(changes)), "snapshot"
+            rows, kind = self._merged(self._stored(parts).unionByName(changes)), "snapshot"
         (
             rows.withColumn("batch_no", F.lit(number))
             .write.mode("overwrite")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{number:09d}-{kind}-{name}")
+            .parquet(self._folder(_Part(number, kind, name)))
         )
         return True
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _stored(self, folders: list[str]) -> DataFrame:
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/{part.number:09d}-{part.kind}-{part.batch}"
+
+    def _parts(self) -> list[_Part]:
+        names = (name.split("-", 2) for name in files.finished_folders(self.spark, self.path))
+        return [_Part(int(number), kind, batch) for number, kind, batch in names]
+
+    def _stored(self, parts: list[_Part]) -> DataFrame:
         schema = f"{self.schema}, batch_no int"
-        if not folders:
+        if not parts:
             return small_table(self.spark, [], schema)
-        snapshots = [folder for folder in folders if folder.split("-")[1] == "snapshot"]
-        live = [folder for folder in folders if folder >= max(snapshots, default="")]
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in live))
+        oldest = max((part.number for part in parts if part.kind == "snapshot"), default=0)
+        live = [self._folder(part) for part in parts if part.number >= oldest]
+        return self.spark.read.schema(schema).parquet(*live)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return (self.merge(rows) if self.merge else rows).select(*self._columns())

@@ -1,10 +1,11 @@
 """Models as rows of a table: coefficients in ``terms`` and trees in ``nodes``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,8 +15,9 @@ from stayscope.operators.scaling import Scaler
 from stayscope.schema import FEATURES
 from stayscope.sources.tables import SCHEMAS
 
-# Loaded models are sent to every executor. This many nodes and terms are about 250 MB.
-MAX_LOADED_ENTRIES = 5_000_000
+# Loaded models are sent to every executor, so no more than this is loaded at once (about 100 MB).
+GROUP_NODES = 2_000_000
+GROUP_MODELS = 100
 
 _FEATURE_NUMBERS = {name: number for number, name in enumerate(FEATURES)}
 
@@ -39,10 +41,7 @@ def _read_trees(nodes: pa.StructArray) -> list[Tree]:
 
 
 def load_models(saved_models: DataFrame) -> list[ChurnModel]:
-    """The models in the given rows, in order of run id, unless they are too large to share."""
-    entries = saved_models.selectExpr("sum(size(nodes) + size(terms))").first()[0] or 0
-    if entries > MAX_LOADED_ENTRIES:
-        raise ValueError(f"{entries} model entries are too many to load at once; select fewer runs")
+    """The models in a few chosen rows, in order of run id."""
     stored = saved_models.toArrow().sort_by("run_id")
     models = []
     for row, nodes in zip(stored.drop_columns("nodes").to_pylist(), stored["nodes"]):
@@ -63,6 +62,22 @@ def load_models(saved_models: DataFrame) -> list[ChurnModel]:
     return models
 
 
+def model_groups(saved_models: DataFrame, max_nodes: int = GROUP_NODES) -> Iterator[list[ChurnModel]]:
+    """All models of a table of any size, loaded one group of bounded size at a time."""
+
+    def load(run_ids: list[str]) -> list[ChurnModel]:
+        return load_models(saved_models.where(F.col("run_id").isin(run_ids)))
+
+    group, nodes = [], 0
+    for run_id, size in saved_models.selectExpr("run_id", "size(nodes)").toLocalIterator():
+        if group and (nodes + size > max_nodes or len(group) == GROUP_MODELS):
+            yield load(group)
+            group, nodes = [], 0
+        group.append(run_id)
+        nodes += size
+    yield load(group)
+
+
 def _tree_nodes(tree_no: int, tree: Tree, node_type: pa.StructType) -> pa.StructArray:
     is_leaf = tree.feature == LEAF
     columns = [

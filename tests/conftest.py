@@ -15,6 +15,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.ui.showConsoleProgress": "false",
             # Small inputs stay spread over several partitions, as large ones would be.
             "spark.sql.shuffle.partitions": "8",

@@ -22,7 +22,8 @@ def _numbers(record: Column) -> Column:
     """A record's fields as doubles, null for any that is not a JSON number."""
 
     def number(field: Column) -> Column:
-        return F.when(~F.schema_of_variant(field).isin("STRING", "BOOLEAN"), field.try_cast("double"))
+        is_lookalike = F.schema_of_variant(field).isin("STRING", "BOOLEAN")
+        return F.when(~is_lookalike, field.try_cast("double"))
 
     return F.struct(*(number(record[name]).alias(name) for name in REQUEST_FIELDS))
 

@@ -66,9 +66,10 @@ def form_gender_code() -> Column:
     return F.expr("CASE gender WHEN 'Male' THEN 0 ELSE 1 END")
 
 
-def attribute_number(attribute: str) -> Column:
-    """An attribute as a double, categories by their code."""
-    return (level_code(attribute) if attribute in LEVELS else F.col(attribute)).cast("double")
+def attribute_numbers() -> list[Column]:
+    """The ten attributes as doubles, categories by their code."""
+    codes = [level_code(name).cast("double").alias(name) for name in LEVELS]
+    return [*(F.expr(f"double({name}) AS {name}") for name in NUMERIC), *codes]
 
 
 def feature_sql(feature: str) -> str:

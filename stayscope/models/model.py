@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.functions.values import attribute_number
+from stayscope.functions.values import attribute_numbers
 from stayscope.models.losses import sigmoid
 from stayscope.models.trees import Tree
 from stayscope.operators.scaling import Scaler
@@ -69,7 +69,7 @@ class ChurnModel:
 
 def attribute_vector() -> Column:
     """The ten attributes as a struct of doubles: the form in which rows reach Python tasks."""
-    return F.struct(*(attribute_number(name).alias(name) for name in ATTRIBUTES))
+    return F.struct(*attribute_numbers())
 
 
 def _formula(model: ChurnModel) -> Column:

@@ -30,7 +30,8 @@ def _bin_code(edges: dict[str, list[float]]) -> Column:
     def bin_of(attribute: str) -> Column:
         if attribute in LEVELS:
             return level_code(attribute)
-        return F.expr(" + ".join(["0", *(f"int({attribute} > {edge}D)" for edge in edges[attribute])]))
+        edges_below = " + ".join(f"int({attribute} > {edge}D)" for edge in edges[attribute])
+        return F.expr(edges_below or "0")
 
     digits = (bin_of(name).cast("long") * BINS**place for place, name in enumerate(ATTRIBUTES))
     return sum(digits).alias("bin_code")
@@ -78,7 +79,7 @@ class Baseline:
 
         This is a single aggregation, so it also runs on a stream.
         """
-        baseline = F.expr(f"array({', '.join(f'array{tuple(self.counts[name])}' for name in ATTRIBUTES)})")
+        baseline = F.array(*(F.expr(f"array{tuple(self.counts[name])}") for name in ATTRIBUTES))
 
         def term(before: Column, now: Column) -> Column:
             p = F.greatest(F.try_divide(before, F.lit(self.size)), F.lit(LEAST_SHARE))
@@ -97,7 +98,9 @@ class Baseline:
     def compare(self, rows: DataFrame) -> DataFrame:
         """One row per attribute for a whole table; the index is null if a side has no rows."""
         sizes = [(name, self.size) for name in ATTRIBUTES]
-        attributes = small_table(rows.sparkSession, sizes, "attribute_name string, n_baseline bigint")
+        attributes = small_table(
+            rows.sparkSession, sizes, "attribute_name string, n_baseline bigint"
+        )
         measured = self.stability(rows.select(self.bin_code()))
         return attributes.join(measured, "attribute_name", "left").fillna(0, ["n_current"])
 

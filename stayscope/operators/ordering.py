@@ -116,9 +116,10 @@ class OrderedGroups:
 
     def _with_figures(self, figures: dict[str, _Figure]) -> OrderedGroups:
         key = [*self.group, SLICE]
+        carried = [figure.carried.alias(name) for name, figure in figures.items()]
         summaries = self.sliced.groupBy(*key).agg(
             F.count(F.max(SLICE)).over(self._across.rowsBetween(*_ALL)).alias("slices"),
-            F.struct(*(figure.carried.alias(name) for name, figure in figures.items())).alias("carried"),
+            F.struct(*carried).alias("carried"),
         )
         # Only its first and last group can reach beyond a slice: at most two rows per slice.
         crossing = F.broadcast(summaries.where("slices > 1").drop("slices"))

@@ -76,10 +76,8 @@ def selection_gaps(runs: DataFrame) -> DataFrame:
 def leaderboards(runs: DataFrame) -> DataFrame:
     """The runs of every training job, placed by F1."""
     job = ["experiment", "job_name"]
-    entrants = (
-        tidy_metrics(runs.where(F.isnotnull("job_name") & is_finite("f1_score")))
-        .select("run_id", *job, "model_name", *METRICS)
-    )
+    measured = tidy_metrics(runs.where(F.isnotnull("job_name") & is_finite("f1_score")))
+    entrants = measured.select("run_id", *job, "model_name", *METRICS)
     ordered = in_order(entrants, job, ["-f1_score", "model_name IS NULL", "model_name", "run_id"])
     leaders = ordered.rows().groupBy(*job).agg(F.max("f1_score").alias("best_f1"))
     return (

@@ -13,7 +13,7 @@ from stayscope.models.model import ChurnModel, probability, probability_array
 from stayscope.operators.curves import roc_area, roc_steps
 from stayscope.operators.evaluation import confusion_cells
 from stayscope.operators.predictions import scored
-from stayscope.schema import ATTRIBUTES, LABEL
+from stayscope.schema import ATTRIBUTES
 from stayscope.session import checkpointed, spread_evenly
 from stayscope.sources.saved_models import GROUP_NODES, model_groups
 
@@ -115,7 +115,8 @@ def verdict_changes(log: DataFrame, model: ChurnModel) -> DataFrame:
     new_probability = probability(log.sparkSession, model).alias("new_probability")
     # Scoring comes first, so that removing copies shuffles one number instead of ten attributes.
     both = scored(log.where(is_complete()), "churn", new_probability)
-    classes = both.withColumns({"old": predicted_class(), "new": predicted_class("new_probability")})
+    old, new = predicted_class().alias("old"), predicted_class("new_probability").alias("new")
+    classes = both.select("*", old, new)
     return classes.groupBy("model_name").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count_if(old = new) AS n_same"),

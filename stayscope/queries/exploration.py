@@ -47,7 +47,8 @@ HEAD_ROWS_SQL = "FROM churn_train ORDER BY row_key LIMIT 5"
 
 def profile_raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Types, missing counts, statistics and box-plot figures of the raw training table."""
-    return explore(read_table(spark, data_dir, "churn_train"), work_folder(spark, "profile")).profile
+    customers = read_table(spark, data_dir, "churn_train")
+    return explore(customers, work_folder(spark, "profile")).profile
 
 
 _PRESENCE_SQL = " UNION ALL ".join(
@@ -121,7 +122,7 @@ CLEANING_AUDIT_SQL = f"""
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of each category, showing unknown levels and codes that flip between splits."""
+    """Each spelling of a category, showing unknown levels and codes that flip between splits."""
     return level_inventory(distinct_records(read_splits(spark, data_dir)))
 
 

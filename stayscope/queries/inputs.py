@@ -14,7 +14,9 @@ RECORD_SQL = ", ".join(RECORD)
 HAS_NUMBERS_SQL = " AND ".join(f"coalesce(isfinite({name}::DOUBLE), false)" for name in NUMERIC)
 KNOWN_LEVELS_SQL = " AND ".join(f"{name} IN {levels}" for name, levels in LEVELS.items())
 COMPLETE_SQL = f"{HAS_NUMBERS_SQL} AND {KNOWN_LEVELS_SQL}"
-FILLED_SQL = " AND ".join([HAS_NUMBERS_SQL, *(f"{name} IS NOT NULL" for name in (*LEVELS, "churn"))])
+FILLED_SQL = " AND ".join(
+    [HAS_NUMBERS_SQL, *(f"{name} IS NOT NULL" for name in (*LEVELS, "churn"))]
+)
 FEATURE_SQL = {name: name for name in NUMERIC} | {
     name: f"({category} = '{level}')::INT" for name, (category, level) in INDICATORS.items()
 }
@@ -73,7 +75,8 @@ def usable_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
 
 def model_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The run history and the saved models."""
-    return read_table(spark, data_dir, "experiment_runs"), read_table(spark, data_dir, "saved_models")
+    runs = read_table(spark, data_dir, "experiment_runs")
+    return runs, read_table(spark, data_dir, "saved_models")
 
 
 def production_model(spark: SparkSession, data_dir: str) -> ChurnModel:
@@ -122,7 +125,7 @@ VERDICT_SQL = """(probability > 0.5)::INT AS prediction,
 
 
 def stability_sql(current: str, by: str) -> str:
-    """The stability index per group of ``current`` rows and attribute, against the training rows."""
+    """The stability index per group of ``current`` rows and attribute, against training."""
     numbers = ", ".join(
         f"{code_sql(name) if name in LEVELS else name}::DOUBLE AS {name}" for name in ATTRIBUTES
     )

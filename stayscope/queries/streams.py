@@ -40,7 +40,8 @@ STREAM_CLEAN_CUSTOMERS_SQL = f"""
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reply per arriving request, from the model that was best at the start."""
-    requests, model = stream_table(spark, data_dir, "scoring_requests"), production_model(spark, data_dir)
+    model = production_model(spark, data_dir)
+    requests = stream_table(spark, data_dir, "scoring_requests")
     return serve_requests(requests, model, work_folder(spark, "live-replies")).finish()
 
 
@@ -86,7 +87,8 @@ STREAM_PREDICTION_DRIFT_SQL = f"""
 
 def stream_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live weekly drift of each deployed model's inputs from the training split."""
-    log, train = stream_table(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "churn_train")
+    log = stream_table(spark, data_dir, "prediction_log")
+    train = read_table(spark, data_dir, "churn_train")
     return track_feature_drift(log, train, work_folder(spark, "live-feature-drift")).finish()
 
 

@@ -62,7 +62,9 @@ def load_models(saved_models: DataFrame) -> list[ChurnModel]:
     return models
 
 
-def model_groups(saved_models: DataFrame, max_nodes: int = GROUP_NODES) -> Iterator[list[ChurnModel]]:
+def model_groups(saved_models: DataFrame, max_nodes: int = GROUP_NODES) -> Iterator[
+    list[ChurnModel]
+]:
     """All models of a table of any size, loaded one group of bounded size at a time."""
 
     def load(run_ids: list[str]) -> list[ChurnModel]:

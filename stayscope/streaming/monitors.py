@@ -24,7 +24,8 @@ def _labelled(log: DataFrame, *columns: str) -> DataFrame:
 
 
 def _window_cells(predictions: DataFrame, width: str, slide: str) -> DataFrame:
-    cells = predictions.groupBy("model_name", F.window("scored_at", width, slide)).agg(*cell_counts())
+    window = F.window("scored_at", width, slide)
+    cells = predictions.groupBy("model_name", window).agg(*cell_counts())
     return cells.select("model_name", F.col("window.start").alias("window_start"), *CELLS)
 
 
@@ -46,7 +47,8 @@ def track_quality(
     There is no watermark: a row corrects its window however late it comes.
     """
     predictions = thin_copies(_labelled(log)).dropDuplicates(["prediction_id"])
-    figures = _window_cells(predictions, width, width).select("*", *quality_metrics(), *churn_ratios())
+    cells = _window_cells(predictions, width, slide=width)
+    figures = cells.select("*", *quality_metrics(), *churn_ratios())
     return _maintain(figures, ["model_name", "window_start"], folder, "metrics", interval)
 
 
@@ -86,7 +88,9 @@ def track_churn_rate_drift(
     )
     drift = _maintain(figures, ["model_name", "window_start"], folder, "drift", interval)
     set_aside = start(
-        once_each(too_late), f"{folder}/too_late", "append", f"{folder}/too_late_checkpoint", interval
+        once_each(
+            too_late
+        ), f"{folder}/too_late", "append", f"{folder}/too_late_checkpoint", interval
     )
     return StreamJob([*drift.queries, set_aside], drift.read)
 
@@ -104,7 +108,9 @@ def track_feature_drift(
     baseline = Baseline.load(spark, baseline_path)
 
     week_start = utc_week("scored_at").alias("week_start")
-    coded = log.where(is_complete()).select("prediction_id", "model_name", week_start, baseline.bin_code())
+    coded = log.where(is_complete()).select(
+        "prediction_id", "model_name", week_start, baseline.bin_code()
+    )
     week = ["model_name", "week_start"]
     figures = baseline.stability(thin_copies(coded).dropDuplicates(["prediction_id"]), week)
     return _maintain(figures, [*week, "attribute_name"], folder, "drift", interval)

@@ -54,10 +54,9 @@ def match_outcomes(
         history.apply(new_predictions, batch_id)
 
         reopened = _near(matches.read(), "observed_at", new_predictions, "scored_at")
-        new_outcomes = arrivals.dropna(subset=["outcome_id"])
-        open_outcomes = checkpointed(
-            new_outcomes.select(*OUTCOME_COLUMNS).union(reopened.select(*OUTCOME_COLUMNS)).distinct()
-        )
+        new_outcomes = arrivals.dropna(subset=["outcome_id"]).select(*OUTCOME_COLUMNS)
+        affected = new_outcomes.union(reopened.select(*OUTCOME_COLUMNS))
+        open_outcomes = checkpointed(affected.distinct())
         candidates = _near(history.read(), "scored_at", open_outcomes, "observed_at")
         matches.apply(with_last_prediction(open_outcomes, candidates), batch_id)
 
@@ -65,4 +64,5 @@ def match_outcomes(
     both = predictions.select("customerid", *SCORE_COLUMNS).unionByName(
         valid_outcomes(reports), allowMissingColumns=True
     )
-    return StreamJob([start(both, advance, "append", f"{folder}/checkpoint", interval)], matches.read)
+    query = start(both, advance, "append", f"{folder}/checkpoint", interval)
+    return StreamJob([query], matches.read)

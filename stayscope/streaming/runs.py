@@ -16,15 +16,18 @@ _FAMILY = ["experiment", "model_name"]
 
 def track_best_runs(runs: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep each experiment's best run by recall per family, and mark the best of those."""
-    table = BatchTable(runs.sparkSession, f"{folder}/best_runs", BEST_RUN_SCHEMA, newest_per(*_FAMILY))
+    table = BatchTable(
+        runs.sparkSession, f"{folder}/best_runs", BEST_RUN_SCHEMA, newest_per(*_FAMILY)
+    )
 
     def with_champions(changes: DataFrame) -> DataFrame:
         # A new champion also changes the row of the old one, so whole experiments are rewritten.
         changes = checkpointed(changes)
-        rivals = table.read().join(changes, "experiment", "left_semi").join(changes, _FAMILY, "left_anti")
+        touched = table.read().join(changes, "experiment", "left_semi")
+        rivals = touched.join(changes, _FAMILY, "left_anti")
         families = changes.unionByName(rivals.drop("is_champion"))
-        champions = families.groupBy("experiment").agg(best_by("recall", "run_id").alias("champion"))
-        marked = families.join(champions, "experiment")
+        champion = best_by("recall", "run_id").alias("champion")
+        marked = families.join(families.groupBy("experiment").agg(champion), "experiment")
         return marked.withColumn("is_champion", F.expr("run_id = champion.run_id"))
 
     best = (

@@ -166,9 +166,10 @@ def _runs(draw: random.Random) -> list[dict]:
 
 def _metric_files(draw: random.Random) -> list[dict]:
     stamps = ["20250309_023000", "20250230_120000", "20250101_236000", "2025011_1200000", "x"]
+    endings = [".parquet", ".parquet", ".parquet.tmp"]
     rows = [
         {
-            "file_name": f"{number}/m_metrics_{draw.choice(stamps)}.parquet{draw.choice(['', '', '.tmp'])}",
+            "file_name": f"{number}/m_metrics_{draw.choice(stamps)}{draw.choice(endings)}",
             "run_date": draw.choice(["2025-03-08", "2025-03-09", "2025-04-01", "2025-3-9", ""]),
             "model_name": draw.choice(["AdaBoost", "XGBoost", f"Rare{number % 20}"]),
             "tp": draw.choice([None, number]),

@@ -108,9 +108,15 @@ def saved_probabilities(model: dict, rows: list[dict]) -> np.ndarray:
 def shapley(model: dict, row: dict, background: list[dict]) -> dict[str, float]:
     """Shapley values by building and scoring every mixed row."""
     n = len(ATTRIBUTES)
-    subsets = [frozenset(subset) for size in range(n + 1) for subset in combinations(ATTRIBUTES, size)]
-    mixed = [other | {name: row[name] for name in subset} for subset in subsets for other in background]
-    worth = dict(zip(subsets, saved_probabilities(model, mixed).reshape(len(subsets), -1).mean(axis=1)))
+    subsets = [
+        frozenset(subset) for size in range(n + 1) for subset in combinations(ATTRIBUTES, size)
+    ]
+    mixed = [
+        other | {name: row[name] for name in subset} for subset in subsets for other in background
+    ]
+    worth = dict(
+        zip(subsets, saved_probabilities(model, mixed).reshape(len(subsets), -1).mean(axis=1))
+    )
     return {
         name: sum(
             factorial(len(subset)) * factorial(n - len(subset) - 1) / factorial(n)

@@ -65,7 +65,9 @@ def random_customers(count: int, seed: int = 0) -> list[dict]:
 
 
 def keyed(rows) -> list[dict]:
-    return [{"row_key": 3 * number + 1, "customerid": number} | row for number, row in enumerate(rows)]
+    return [
+        {"row_key": 3 * number + 1, "customerid": number} | row for number, row in enumerate(rows)
+    ]
 
 
 def prediction(prediction_id: int, probability: float | None = 0.8, **changes) -> dict:
@@ -106,8 +108,8 @@ def record(**changes) -> dict:
 
 
 def request(request_id: int, *records, **changes) -> dict:
-    body = json.dumps({"inputs": records})
-    return {"request_id": request_id, "received_at": MONDAY, "caller": "form", "body": body} | changes
+    call = {"request_id": request_id, "received_at": MONDAY, "caller": "form"}
+    return call | {"body": json.dumps({"inputs": records})} | changes
 
 
 def saved_model(

@@ -8,6 +8,9 @@ from tests.awkward_tables import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Jobs this short never repay the JVM's optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,6 +18,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.python.unix.domain.socket.enabled": "true",
             "spark.ui.showConsoleProgress": "false",
             # Small inputs stay spread over several partitions, as large ones would be.

@@ -30,14 +30,18 @@ def test_sketched_quartiles(spark, data_dir):
     for row in rows:
         values = raw[raw.split == row.split][row.attribute_name].to_numpy(float)
         values = values[np.isfinite(values)]
-        assert (row.n_present, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert (row.n_present, row.min_value, row.max_value) == (
+            len(values), min(values), max(values)
+        )
         assert (row.mean_value, row.sd) == pytest.approx((values.mean(), values.std(ddof=1)))
         for estimate, share in ((row.q1, 0.25), (row.q2, 0.5), (row.q3, 0.75)):
             assert_near_rank(estimate, values, share, 0.001)
 
 
 def test_sketched_traffic(spark, data_dir):
-    weeks = run_sql(f"FROM {SCORED_SQL}", data_dir).to_pandas().groupby(["model_name", "week_start"])
+    weeks = run_sql(f"FROM {SCORED_SQL}", data_dir).to_pandas().groupby(
+        ["model_name", "week_start"]
+    )
     rows = serving_traffic_approx(spark, data_dir).collect()
     assert len(rows) == len(weeks)
     for row in rows:

@@ -53,7 +53,7 @@ def test_cleaning_merges_customers_and_keeps_unknown_levels(spark, tmp_path):
 
 def test_each_file_is_read_under_its_own_header(spark, tmp_path):
     backwards = "\r\n".join(",".join(line.split(",")[::-1]) for line in DIRTY_EXPORT.splitlines())
-    exports = {"a.csv": f"{HEADER}\n{GOOD_LINE}", "b.csv": f"﻿{backwards}", "c.csv": HEADER}
+    exports = {"a.csv": f"{HEADER}\n{GOOD_LINE}", "b.csv": f"\ufeff{backwards}", "c.csv": HEADER}
     assert clean(spark, tmp_path, exports).count() == 6
 
 

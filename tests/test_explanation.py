@@ -38,7 +38,9 @@ def test_exact_values_for_every_kind_of_model(spark, kind, extreme):
         own = [value for value in values if value.row_key == row["row_key"]]
         found = {value.attribute_name: value.shapley_value for value in own}
         assert found == pytest.approx(brute_force.shapley(MODELS[kind], row, rows), abs=1e-12)
-        assert (own[0].probability, own[0].base_value) == pytest.approx((probability, probabilities.mean()))
+        assert (own[0].probability, own[0].base_value) == pytest.approx(
+            (probability, probabilities.mean())
+        )
 
 
 @pytest.mark.parametrize("count", [1, 7, 100, 257])
@@ -75,18 +77,24 @@ def test_summary_and_reasons_follow_from_the_values(spark, awkward_dir):
         phi = own.shapley_value
         direction = np.cov(phi, own.attribute_value, bias=True)[0, 1]
         assert row.run_id == production_model(spark, awkward_dir).run_id == "boosted"
-        assert row[2:7] == pytest.approx((phi.abs().mean(), phi.mean(), phi.min(), phi.max(), direction))
+        assert row[2:7] == pytest.approx(
+            (phi.abs().mean(), phi.mean(), phi.min(), phi.max(), direction)
+        )
 
     reasons = defaultdict(list)
     pushing = values[(values.probability > 0.5) & (values.shapley_value.round(9) > 0)]
     for value in pushing.sort_values("shapley_value", ascending=False).itertuples():
-        reasons[value.row_key].append((value.row_key, len(reasons[value.row_key]) + 1, value.attribute_name))
+        reasons[value.row_key].append(
+            (value.row_key, len(reasons[value.row_key]) + 1, value.attribute_name)
+        )
     found = explanation.top_churn_reasons(spark, awkward_dir)
     expected = sorted(reason for listed in reasons.values() for reason in listed[:3])
     assert expected and rows_of(found, "row_key", "place", "attribute_name") == expected
 
 
-@pytest.mark.parametrize("query", [explanation.shapley_values_forest, explanation.shapley_values_approx])
+@pytest.mark.parametrize(
+    "query", [explanation.shapley_values_forest, explanation.shapley_values_approx]
+)
 def test_values_add_up_on_the_sample_tables(spark, small_dir, query):
     rows = query(spark, small_dir).toPandas().groupby("row_key")
     assert set(rows.size()) == {len(ATTRIBUTES)}

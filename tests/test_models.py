@@ -22,7 +22,11 @@ X, Y = brute_force.feature_matrix(ROWS), brute_force.labels(ROWS)
 
 @pytest.fixture(scope="module")
 def data(spark) -> TrainingSet:
-    dirt = [ROWS[0] | {"row_key": 9001}, customer(row_key=9002, age=None), customer(row_key=9003, churn=5)]
+    dirt = [
+        ROWS[0] | {"row_key": 9001},
+        customer(row_key=9002, age=None),
+        customer(row_key=9003, churn=5),
+    ]
     return TrainingSet.prepare(frame(spark, "churn_train", ROWS + dirt), folds=3)
 
 
@@ -42,7 +46,10 @@ def fold_of_each_row() -> np.ndarray:
 def test_logistic_coefficients_are_the_minimum(spark, tmp_path):
     rows = [row for row in ROWS if row["subscription_type"] != "Premium"]
     deliver(tmp_path, "churn_train", rows)
-    fitted = {(c, term): value for c, term, value in training.logistic_regression_fit(spark, str(tmp_path)).collect()}
+    fitted = {
+        (c, term): value
+        for c, term, value in training.logistic_regression_fit(spark, str(tmp_path)).collect()
+    }
     for c in ("0.1", "1", "10"):
         expected, _ = brute_force.fit_logistic(rows, float(c))
         found = [fitted[c, term] for term in (*FEATURES, "intercept")]
@@ -50,7 +57,8 @@ def test_logistic_coefficients_are_the_minimum(spark, tmp_path):
 
 
 def test_grid_search_refits_scaling_and_weights_in_each_fold(spark, data):
-    tuned, folds, rows = grid_search(FAMILIES["LogisticRegression"], data), fold_of_each_row(), np.array(ROWS)
+    tuned = grid_search(FAMILIES["LogisticRegression"], data)
+    folds, rows = fold_of_each_row(), np.array(ROWS)
     for trial in tuned.trials:
         for fold, f1 in enumerate(trial.f1_scores):
             _, score = brute_force.fit_logistic(rows[folds != fold], trial.params["C"])
@@ -75,7 +83,9 @@ def test_naive_bayes_copes_with_a_feature_that_is_constant_in_one_class(spark):
         variance = members.var(axis=0) + 1e-9
         densities = -(np.log(variance) + (z - members.mean(axis=0)) ** 2 / variance) / 2
         evidence.append(np.log(len(members)) + densities.sum(axis=1))
-    assert scores(spark, model, rows) == pytest.approx(logistic(evidence[1] - evidence[0]), abs=1e-11)
+    assert scores(spark, model, rows) == pytest.approx(
+        logistic(evidence[1] - evidence[0]), abs=1e-11
+    )
 
 
 def test_a_decision_tree_takes_the_best_gini_splits(spark, data):
@@ -118,7 +128,9 @@ def test_gradient_boosting_follows_its_definition(spark, data):
 def test_second_order_boosting_follows_its_definition(spark, data):
     def next_tree(g: np.ndarray, h: np.ndarray) -> list[np.ndarray]:
         return greedy_leaves(
-            X, 6, lambda node: g[node].sum() ** 2 / (h[node].sum() + 1), lambda side: h[side].sum() >= 1
+            X, 6, lambda node: g[node].sum() ** 2 / (h[node].sum() + 1), lambda side: h[
+                side
+            ].sum() >= 1
         )
 
     weight, margin = np.where(Y == 1, 1.13, 1), np.zeros(len(Y))
@@ -134,7 +146,11 @@ def test_second_order_boosting_follows_its_definition(spark, data):
 @pytest.mark.parametrize(
     ("family", "small", "large"),
     [
-        ("XGBoost", {"learning_rate": 0.1, "n_estimators": 2}, {"learning_rate": 0.3, "n_estimators": 3}),
+        (
+            "XGBoost",
+            {"learning_rate": 0.1, "n_estimators": 2},
+            {"learning_rate": 0.3, "n_estimators": 3},
+        ),
         ("AdaBoost", {"n_estimators": 2}, {"n_estimators": 5}),
         ("DecisionTree", {"max_depth": 2}, {"max_depth": 4}),
     ],
@@ -157,7 +173,8 @@ def test_a_held_out_fold_does_not_enter_a_boosted_fit(spark, data):
 
 @pytest.mark.parametrize("family", ["RandomForest", "XGBoost"])
 def test_a_fit_repeats_whatever_the_layout_of_the_input(spark, family):
-    tables = frame(spark, "churn_train", ROWS), frame(spark, "churn_train", ROWS[::-1]).repartition(5)
+    reshuffled = frame(spark, "churn_train", ROWS[::-1]).repartition(5)
+    tables = frame(spark, "churn_train", ROWS), reshuffled
     models = [FAMILIES[family].fit(TrainingSet.prepare(table), n_estimators=4) for table in tables]
     assert list(scores(spark, models[0])) == list(scores(spark, models[1]))
 
@@ -165,9 +182,13 @@ def test_a_fit_repeats_whatever_the_layout_of_the_input(spark, family):
 @pytest.mark.parametrize("family", FAMILIES)
 def test_separable_rows_and_extreme_inputs_give_real_probabilities(spark, family):
     rows = keyed(customer(age=age, churn=int(age > 40)) for age in range(20, 60))
-    model = FAMILIES[family].fit(TrainingSet.prepare(frame(spark, "churn_train", rows)), n_estimators=45)
+    model = FAMILIES[family].fit(
+        TrainingSet.prepare(frame(spark, "churn_train", rows)), n_estimators=45
+    )
     assert auc([row["churn"] for row in rows], scores(spark, model, rows)) == 1
-    extremes = keyed(customer(total_spend=1.7e308 * sign, age=sign * (2**31 - 1)) for sign in (1, -1))
+    extremes = keyed(
+        customer(total_spend=1.7e308 * sign, age=sign * (2**31 - 1)) for sign in (1, -1)
+    )
     assert all(0 <= score <= 1 for score in scores(spark, model, extremes))
 
 
@@ -191,10 +212,23 @@ def test_training_refuses_tables_that_it_cannot_learn_from(spark):
 def test_stored_models_score_by_their_definition_and_survive_a_round_trip(spark, stored):
     (model,) = load_models(frame(spark, "saved_models", [stored]))
     (again,) = load_models(model_table(spark, [model]))
-    assert scores(spark, model) == pytest.approx(brute_force.saved_probabilities(stored, ROWS), abs=1e-12)
+    assert scores(spark, model) == pytest.approx(
+        brute_force.saved_probabilities(stored, ROWS), abs=1e-12
+    )
     assert list(scores(spark, again)) == list(scores(spark, model))
 
 
+def test_the_area_of_each_stored_model_is_its_share_of_well_ordered_pairs(spark, tmp_path):
+    stored = [saved_model("a", "NaiveBayes"), saved_model("b", "XGBoost", trees=1, linear=False)]
+    deliver(tmp_path, "saved_models", stored)
+    deliver(tmp_path, "churn_test", [*ROWS, customer(row_key=9001, total_spend=np.nan)])
+    areas = [
+        area for _, area in rows_of(training.saved_model_auc(spark, str(tmp_path)), "run_id", "auc")
+    ]
+    expected = [auc(Y, brute_force.saved_probabilities(model, ROWS)) for model in stored]
+    assert areas == pytest.approx(expected, abs=1e-12)
+
+
 def test_a_saved_logistic_model_scores_raw_columns_as_before(spark, tmp_path):
     test = random_customers(50, seed=9)
     deliver(tmp_path, "churn_train", ROWS)

@@ -30,7 +30,15 @@ def test_running_figures_carry_across_slices(spark, entries):
         values = [rows[number][2] for number in ids]
         padded = [None, *values, None]
         expected += [
-            (ids[i], i + 1, len(ids), so_far, sum(values), max(values[:i], default=None), *padded[i : i + 3 : 2])
+            (
+                ids[i],
+                i + 1,
+                len(ids),
+                so_far,
+                sum(values),
+                max(values[:i], default=None),
+                *padded[i : i + 3 : 2],
+            )
             for i, so_far in enumerate(accumulate(values))
         ]
     parts = [
@@ -94,7 +102,9 @@ def test_as_of_join_finds_the_nearest_event(spark, direction, sign, asked, offer
         return max(reachable)[1] if reachable else None
 
     order = ("t", "id")
-    joined = as_of_join(table(asked), table(offered), "k", order, order, direction, timedelta(days=2))
+    joined = as_of_join(
+        table(asked), table(offered), "k", order, order, direction, timedelta(days=2)
+    )
     assert rows_of(joined.selectExpr("id", "match.id AS event")) == [
         (number, nearest(*entry)) for number, entry in enumerate(asked)
     ]

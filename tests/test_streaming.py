@@ -67,14 +67,17 @@ def test_restarts_lose_and_double_nothing(in_instalments, awkward_dir, job, tabl
 
 def test_each_request_is_answered_once(spark, in_instalments, awkward_dir):
     model = production_model(spark, awkward_dir)
-    replies = in_instalments(lambda requests, folder: serve_requests(requests, model, folder), "scoring_requests")
+    replies = in_instalments(
+        lambda requests, folder: serve_requests(requests, model, folder), "scoring_requests"
+    )
     assert_same_table(replies, run_sql(streams.STREAM_SCORE_REQUESTS_SQL, awkward_dir))
 
 
 def test_rows_that_are_too_late_go_to_the_side_table(spark, in_instalments, awkward_dir, tmp_path):
     drift = in_instalments(track_churn_rate_drift, "prediction_log", order="logged_at")
     assert_same_table(drift, run_sql(streams.STREAM_PREDICTION_DRIFT_SQL, awkward_dir))
-    too_late = f"SELECT prediction_id FROM {LABELLED_SQL} WHERE logged_at > scored_at + INTERVAL 48 HOUR"
+    too_late = f"""SELECT prediction_id FROM {LABELLED_SQL}
+                   WHERE logged_at > scored_at + INTERVAL 48 HOUR"""
     set_aside = spark.read.parquet(f"{tmp_path}/job/too_late").select("prediction_id")
     assert_same_table(set_aside, run_sql(too_late, awkward_dir))
 
@@ -82,15 +85,21 @@ def test_rows_that_are_too_late_go_to_the_side_table(spark, in_instalments, awkw
 def test_the_baseline_is_reused_after_a_restart(spark, in_instalments, awkward_dir):
     train = read_table(spark, awkward_dir, "churn_train")
     offered = iter([train, train.limit(5), train.limit(0)])
-    drift = in_instalments(lambda log, folder: track_feature_drift(log, next(offered), folder), "prediction_log")
+    drift = in_instalments(
+        lambda log, folder: track_feature_drift(log, next(offered), folder), "prediction_log"
+    )
     assert_same_table(drift, run_sql(streams.STREAM_FEATURE_DRIFT_SQL, awkward_dir))
 
 
 @pytest.mark.parametrize(("false_alarms", "drifted"), [(3, False), (4, True)])
 def test_a_gap_of_exactly_the_threshold_is_no_drift(spark, tmp_path, false_alarms, drifted):
-    log = [prediction(n, 0.9 if n < 30 + false_alarms else 0.1, churn=int(n < 30)) for n in range(60)]
+    log = [
+        prediction(n, 0.9 if n < 30 + false_alarms else 0.1, churn=int(n < 30)) for n in range(60)
+    ]
     deliver(tmp_path, "prediction_log", log)
-    job = track_churn_rate_drift(stream_table(spark, str(tmp_path), "prediction_log"), f"{tmp_path}/job")
+    job = track_churn_rate_drift(
+        stream_table(spark, str(tmp_path), "prediction_log"), f"{tmp_path}/job"
+    )
     assert rows_of(job.finish(), "n_rows", "drifted") == [(60, drifted)] * 7
 
 

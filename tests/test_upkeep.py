@@ -15,6 +15,7 @@ from stayscope.plans.upkeep import (
     label_table,
     merge_reports,
     upsert_scores,
+    upsert_scores_weekly,
 )
 from stayscope.sources.incremental import BatchTable, newest_per
 from stayscope.sources.tracking import TrackingStore
@@ -35,7 +36,9 @@ from tests.builders import (
 def test_snapshots_keep_the_rows_and_bound_what_a_read_opens(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint, v int", newest_per("id"), snapshot_every=3)
     for batch in range(7):
-        table.apply(spark.range(batch, batch + 2, numPartitions=1).withColumn("v", F.lit(batch)), batch)
+        table.apply(
+            spark.range(batch, batch + 2, numPartitions=1).withColumn("v", F.lit(batch)), batch
+        )
     assert rows_of(table.read()) == [(key, min(key, 6)) for key in range(8)]
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
 
@@ -50,12 +53,16 @@ def test_scores_survive_repeats_late_rows_and_a_stop(spark, tmp_path):
 
     table = customer_score_table(spark, str(tmp_path))
     first = log(prediction(1, 0.9, scored_at=at(days=2)), prediction(2, 0.5, scored_at=at(days=2)))
-    second = log(prediction(3, 0.7, logged_at=at(days=8)), prediction(4, customerid=2, scored_at=at(days=8)))
+    second = log(
+        prediction(3, 0.7, logged_at=at(days=8)), prediction(4, customerid=2, scored_at=at(days=8))
+    )
     for _ in range(2):
         upsert_scores(table, "first", first)
         assert current() == [(1, 2, "stay", 2, at(days=2))]
 
-    failing = second.repartition(2).withColumn("model_name", F.expr("string(raise_error('stopped'))"))
+    failing = second.repartition(2).withColumn(
+        "model_name", F.expr("string(raise_error('stopped'))")
+    )
     with pytest.raises(PySparkException):
         upsert_scores(table, "second", failing)
     assert current() == [(1, 2, "stay", 2, at(days=2))]
@@ -64,9 +71,20 @@ def test_scores_survive_repeats_late_rows_and_a_stop(spark, tmp_path):
     assert current() == [(1, 2, "stay", 3, at()), (2, 4, "churn", 1, at(days=8))]
 
 
+def test_catching_up_again_in_the_middle_of_a_week(spark, tmp_path):
+    log = [prediction(day, scored_at=at(days=day)) for day in range(10)]
+    for known in (3, 3, 10):
+        scores = upsert_scores_weekly(
+            frame(spark, "prediction_log", log[:known] * 2), str(tmp_path)
+        )
+        assert rows_of(scores, "prediction_id", "n_predictions") == [(known - 1, known)]
+
+
 def test_half_a_batch_is_invisible_and_written_again(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
-    writer = spark.range(50).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer = spark.range(50).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    )
     writer.parquet(f"{tmp_path}/000000001-changes-0")
     assert table.read().isEmpty()
     table.apply(spark.range(3), 0)
@@ -79,7 +97,9 @@ def test_later_reports_correct_filled_labels_but_never_logged_ones(spark, tmp_pa
         return rows_of(table.read(), "prediction_id", "churn", "outcome_id", "label_source")
 
     table = label_table(spark, str(tmp_path))
-    log = [prediction(1, churn=None), prediction(2, churn=0), prediction(3, churn=9, customerid=None)]
+    log = [
+        prediction(1, churn=None), prediction(2, churn=0), prediction(3, churn=9, customerid=None)
+    ]
     add_predictions(table, frame(spark, "prediction_log", log))
     others = [(2, 0, None, "log"), (3, None, None, "none")]
     assert merged(outcome(10, at(days=30, microseconds=1))) == [(1, None, None, "none"), *others]
@@ -103,7 +123,11 @@ def test_runs_are_recorded_once_and_their_params_found_by_name(spark, tmp_path):
 def test_late_metric_files_join_their_date(spark, tmp_path):
     def compact(*numbers):
         listed = [
-            {"file_name": f"m_metrics_20250301_0000{n:02d}.parquet", "run_date": "2025-03-01", "model_name": "m"}
+            {
+                "file_name": f"m_metrics_20250301_0000{n:02d}.parquet",
+                "run_date": "2025-03-01",
+                "model_name": "m",
+            }
             for n in numbers
         ]
         return compact_metric_files(frame(spark, "monitoring_logs", listed), str(tmp_path)).count()
@@ -116,12 +140,16 @@ def test_recomputing_a_day_replaces_that_day_only(spark, tmp_path):
     baseline = Baseline.fit(frame(spark, "churn_train", random_customers(50)))
     log = [prediction(n, scored_at=at(days=n % 2, hours=23)) for n in range(6)]
     update_daily_drift(frame(spark, "prediction_log", log[:2]), baseline, str(tmp_path))
-    drift = update_daily_drift(frame(spark, "prediction_log", log), baseline, str(tmp_path), date(2025, 3, 4))
-    assert rows_of(drift, "score_day", "n_current") == [(date(2025, 3, 3), 1)] * 10 + [(date(2025, 3, 4), 3)] * 10
+    drift = update_daily_drift(
+        frame(spark, "prediction_log", log), baseline, str(tmp_path), date(2025, 3, 4)
+    )
+    kept, replaced = [(date(2025, 3, 3), 1)] * 10, [(date(2025, 3, 4), 3)] * 10
+    assert rows_of(drift, "score_day", "n_current") == kept + replaced
 
 
 def test_scoring_overwrites_its_table_and_quarantines_failing_rows(spark, tmp_path):
-    history = frame(spark, "experiment_runs", [run("a")]), frame(spark, "saved_models", [saved_model("a", "XGBoost", trees=2)])
+    models = frame(spark, "saved_models", [saved_model("a", "XGBoost", trees=2)])
+    history = frame(spark, "experiment_runs", [run("a")]), models
     folders = f"{tmp_path}/scores", f"{tmp_path}/quarantine"
     rows = frame(spark, "churn_test", keyed([customer(), customer(age=17, gender=None, tenure=72)]))
     for _ in range(2):

@@ -2,22 +2,28 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.models.families import FAMILIES, Family
+from stayscope.operators.cleaning import usable_rows
+from stayscope.operators.drift import Baseline
+from stayscope.operators.monitoring import metric_series
 from stayscope.plans.etl import SplitLocations, clean_exports, ingest_exports
 from stayscope.plans.explanation import explain_experiment
 from stayscope.plans.exploration import explore
+from stayscope.plans.monitoring import compact_metric_files, update_daily_drift
 from stayscope.plans.retraining import retrain
 from stayscope.plans.scoring import answer_requests, score_table
 from stayscope.plans.selection import load_best_model, select_best
 from stayscope.plans.training import DEFAULT_EXPERIMENT, evaluate_saved_models, train_families
+from stayscope.plans.upkeep import record_runs_monthly, update_labels, upsert_scores_weekly
 from stayscope.queries.catalogue import all_queries
 from stayscope.schema import METRICS, SPLITS
 from stayscope.session import build_session
 from stayscope.sources.exports import export_lines, read_csv
+from stayscope.sources.monitoring_log import LOG_KEY, MonitoringLog, read_metric_files
 from stayscope.sources.tables import overwrite_table, read_table, stack_splits, stream_table
 from stayscope.sources.tracking import TrackingStore
 from stayscope.streaming import customers, monitors, outcomes, runs, serving
@@ -131,6 +137,30 @@ def _watch(spark: SparkSession, options: Options) -> DataFrame:
     return job(*inputs, options.output, interval=options.interval).finish()
 
 
+def _catch_up(spark: SparkSession, options: Options) -> DataFrame:
+    """Bring a stored table up to date in batches."""
+    job, tables = _CATCH_UPS[options.job]
+    return job(*(read_table(spark, options.data_dir, name) for name in tables), options.output)
+
+
+def _drift(spark: SparkSession, options: Options) -> DataFrame:
+    """Measure the drift of served inputs from the training table, for all days or for one."""
+    baseline = Baseline.fit(usable_rows(spark.read.parquet(options.train)))
+    log = spark.read.parquet(options.log)
+    return update_daily_drift(log, baseline, options.output, options.day)
+
+
+def _compact(spark: SparkSession, options: Options) -> DataFrame:
+    """Gather loose one-row metric files into one table."""
+    return compact_metric_files(read_metric_files(spark, options.files), options.output)
+
+
+def _series(spark: SparkSession, options: Options) -> DataFrame:
+    """Show each family's metrics by date from a monitoring log, newest first."""
+    series = metric_series(MonitoringLog(spark, options.monitoring).read(), LOG_KEY)
+    return series.orderBy(series.run_date.desc(), "model_name")
+
+
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
     result = all_queries()[options.name].run(spark, options.data_dir)
@@ -146,6 +176,11 @@ _WATCHES = {
     "outcomes": (outcomes.match_outcomes, ["prediction_log", "churn_outcomes"], []),
     "best-runs": (runs.track_best_runs, ["experiment_runs"], []),
 }
+_CATCH_UPS = {
+    "scores": (upsert_scores_weekly, ["prediction_log"]),
+    "labels": (update_labels, ["prediction_log", "churn_outcomes"]),
+    "runs": (record_runs_monthly, ["experiment_runs"]),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -153,7 +188,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *required: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+        title = run.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(title, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for name in required:
             added.add_argument(f"--{name}", required=True)
@@ -171,6 +207,10 @@ def _parser() -> argparse.ArgumentParser:
     chain = command(_retrain, "monitoring", "tracking", "experiment")
     serve = command(_serve, "data-dir", "tracking", "output")
     watch = command(_watch, "data-dir", "output")
+    catch_up = command(_catch_up, "data-dir", "output")
+    drift = command(_drift, "train", "log", "output")
+    command(_compact, "files", "output")
+    command(_series, "monitoring")
     query = command(_query, "data-dir")
 
     for each in (etl, chain):
@@ -188,6 +228,8 @@ def _parser() -> argparse.ArgumentParser:
     select.add_argument("--experiment")
     select.add_argument("--metric", choices=METRICS, default="recall")
     watch.add_argument("job", choices=_WATCHES)
+    catch_up.add_argument("job", choices=_CATCH_UPS)
+    drift.add_argument("--day", type=date.fromisoformat, help="YYYY-MM-DD")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output")
     return parser

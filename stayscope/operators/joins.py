@@ -1,6 +1,5 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal
 
@@ -11,24 +10,29 @@ from stayscope.operators.ordering import in_order
 from stayscope.session import checkpointed
 
 BROADCAST_BYTES = 32 * 2**20
-SALTS = 256
+BUSY_KEYS = 10_000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: list[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
+    busy_keys: int = BUSY_KEYS,
 ) -> DataFrame:
-    """Left-join distinct rows to a table with one row per key, whose size is not known ahead.
+    """Left-join rows to a table with one row per key, whose size is not known ahead.
 
-    The lookup is measured, and broadcast if it is small. Otherwise each key's rows are spread over
-    salts, and its lookup row goes to those salts that occur.
+    The lookup is measured, and broadcast if it is small. Otherwise only its entries for the busiest
+    keys are. Each other key then has less than 1 / ``busy_keys`` of the rows and is shuffled.
     """
     lookup = checkpointed(lookup)
     size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     if size <= broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(key), "left")
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
-    spread = salted.select(*key, "salt").distinct().join(lookup.hint("merge"), list(key))
-    return salted.join(spread.hint("merge"), [*key, "salt"], "left").drop("salt")
+        return rows.join(F.broadcast(lookup), key, "left")
+    busiest = rows.groupBy(*key).count().orderBy(F.desc("count"), *key).limit(busy_keys)
+    busy = F.broadcast(checkpointed(busiest.select(*key).join(lookup, key, "left")))
+    others = rows.join(busy, key, "left_anti").join(lookup.hint("merge"), key, "left")
+    return rows.join(busy, key).unionByName(others)
 
 
 def as_of_join(

@@ -79,11 +79,10 @@ def leaderboards(runs: DataFrame) -> DataFrame:
     measured = tidy_metrics(runs.where(F.isnotnull("job_name") & is_finite("f1_score")))
     entrants = measured.select("run_id", *job, "model_name", *METRICS)
     ordered = in_order(entrants, job, ["-f1_score", "model_name IS NULL", "model_name", "run_id"])
-    leaders = ordered.rows().groupBy(*job).agg(F.max("f1_score").alias("best_f1"))
     return (
         ordered.numbered()
+        .greatest_before("f1_score", "best_f1")
         .rows()
-        .join(leaders, job)
         .selectExpr(
             "run_id",
             *job,
@@ -91,7 +90,7 @@ def leaderboards(runs: DataFrame) -> DataFrame:
             "model_name",
             *METRICS,
             "int(group_size) AS n_models",
-            "best_f1 - f1_score AS f1_behind",
+            "zeroifnull(best_f1 - f1_score) AS f1_behind",
         )
     )
 

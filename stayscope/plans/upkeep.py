@@ -75,8 +75,20 @@ def merge_reports(table: BatchTable, reports: DataFrame) -> None:
     table.apply(label_changes(table.read(), reports))
 
 
-def record_runs_monthly(runs: DataFrame, store: TrackingStore) -> DataFrame:
+def update_labels(log: DataFrame, reports: DataFrame, folder: str) -> DataFrame:
+    """Add new predictions, merge the reports, and return the label table.
+
+    Reports can be given again at no risk, which is how a prediction logged late gets its label.
+    """
+    table = label_table(log.sparkSession, folder)
+    add_predictions(table, log)
+    merge_reports(table, reports)
+    return table.read()
+
+
+def record_runs_monthly(runs: DataFrame, tracking_folder: str) -> DataFrame:
     """Append the runs that have ended, month by month, and return the stored history."""
+    store = TrackingStore(runs.sparkSession, tracking_folder)
     for _, ended in batches_by(runs.dropna(subset=["ended_at"]), "ended_at", utc_month):
         store.record_runs(ended)
     return store.runs()

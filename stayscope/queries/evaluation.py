@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.functions.times import utc_day, utc_week
 from stayscope.operators import curves, evaluation
 from stayscope.operators.predictions import labelled
-from stayscope.plans.upkeep import add_predictions, label_table, merge_reports
+from stayscope.plans.upkeep import update_labels
 from stayscope.queries.inputs import (
     CELLS_SQL,
     LABELLED_SQL,
@@ -191,10 +191,9 @@ ROLLING_SERVED_METRICS_SQL = f"""
 
 def merge_late_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions with their unknown labels filled from later outcome reports."""
-    table = label_table(spark, work_folder(spark, "labels"))
-    add_predictions(table, read_table(spark, data_dir, "prediction_log"))
-    merge_reports(table, read_table(spark, data_dir, "churn_outcomes"))
-    return table.read().drop("observed_at")
+    log = read_table(spark, data_dir, "prediction_log")
+    reports = read_table(spark, data_dir, "churn_outcomes")
+    return update_labels(log, reports, work_folder(spark, "labels")).drop("observed_at")
 
 
 MERGE_LATE_LABELS_SQL = f"""

@@ -9,7 +9,6 @@ from stayscope.queries.inputs import BY_RECALL_SQL, RUNS_SQL
 from stayscope.schema import METRICS
 from stayscope.session import work_folder
 from stayscope.sources.tables import read_table
-from stayscope.sources.tracking import TrackingStore
 
 
 def select_best_run(spark: SparkSession, data_dir: str, experiment: str | None = None) -> DataFrame:
@@ -26,8 +25,8 @@ SELECT_BEST_RUN_SQL = f"""
 
 def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the ended runs month by month in a run table, and return it as stored."""
-    store = TrackingStore(spark, work_folder(spark, "tracking"))
-    stored = record_runs_monthly(read_table(spark, data_dir, "experiment_runs"), store)
+    runs = read_table(spark, data_dir, "experiment_runs")
+    stored = record_runs_monthly(runs, work_folder(spark, "tracking"))
     settings = "transform(array_sort(map_keys(params)), param -> param || '=' || params[param])"
     return stored.selectExpr(
         *("run_id", "experiment", "run_status", "started_at", "ended_at", "model_name"),

@@ -1,6 +1,5 @@
 """Sessions, the cluster's shared folder, and running several Spark jobs side by side."""
 
-import io
 import tempfile
 import threading
 import uuid
@@ -10,11 +9,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import Broadcast, inheritable_thread_target
+from pyspark import Broadcast, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.sources import files
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -24,6 +21,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Unlike the default type, this one has statistics, so that time filters skip whole files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM interprets longer methods, which is slower than giving up whole-stage compilation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression makes building a plan several times slower.
@@ -77,12 +77,13 @@ def ship_package(spark: SparkSession) -> None:
         if any(name.endswith(_ARCHIVE_NAME) for name in spark.sparkContext.listFiles):
             return
         package = Path(__file__).parent
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        # Spark keeps this folder for the session and serves its files to executors, new ones too.
+        path = Path(SparkFiles.getRootDirectory()) / "outgoing" / _ARCHIVE_NAME
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        path = f"{work_folder(spark, 'package')}/{_ARCHIVE_NAME}"
-        spark.sparkContext.addPyFile(files.write_bytes(spark, path, content.getvalue()))
+        spark.sparkContext.addPyFile(str(path))
 
 
 def share_with_tasks(spark: SparkSession, value: Item) -> Broadcast[Item]:

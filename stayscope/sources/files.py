@@ -23,14 +23,3 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     file_system, pattern = _locate(spark, f"{path}/*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
-
-
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
-    """Create a new file and return its full address."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-    return file_system.makeQualified(location).toString()

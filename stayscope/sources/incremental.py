@@ -18,7 +18,9 @@ from stayscope.sources import files
 from stayscope.sources.tables import small_table
 
 ROWS_PER_TASK = 1_000_000
-FOLDERS_PER_TASK = 20
+FOLDERS_PER_TASK = 10
+
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def append_new(
@@ -50,20 +52,26 @@ def newest_per(*key: str) -> Callable[[DataFrame], DataFrame]:
 
 
 class _Part(NamedTuple):
+    path: str
     number: int
     kind: str
     batch: str
 
 
+def _since_snapshot(parts: list[_Part]) -> list[_Part]:
+    oldest = max((part.number for part in parts if part.kind == "snapshot"), default=0)
+    return [part for part in parts if part.number >= oldest]
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table whose rows are inserted and updated by whole, named batches.
 
-    A batch writes only its own rows, to a folder that counts once Spark has marked it complete.
-    Readers never see half a batch, and nothing that they can see is ever rewritten. ``merge``
-    folds the rows of several batches, which carry a rising ``batch_no``, into the current ones.
-    Every ``snapshot_every``-th batch stores the merged table, so a read opens few folders; older
-    ones are left to the storage's retention rules. Without ``merge``, batches simply add rows.
+    A batch writes only its own rows, one per key, to a folder that counts once Spark has marked it
+    complete. Readers never see half a batch, and nothing is ever rewritten. ``merge`` folds the
+    rows of several batches, which carry a rising ``batch_no``, into the current ones. Every
+    ``snapshot_every``-th batch stores the merged table, so a read opens few folders; the data files
+    of older ones may then be expired. Without ``merge``, batches simply add rows.
     """
 
     spark: SparkSession
@@ -73,7 +81,9 @@ class BatchTable:
     snapshot_every: int = 20
 
     def read(self) -> DataFrame:
-        return self._merged(self._stored(self._parts()))
+        live = _since_snapshot(self._parts())
+        rows = self._stored(live)
+        return (self.merge(rows) if self.merge and len(live) > 1 else rows).select(*self._columns())
 
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""
@@ -88,35 +98,27 @@ class BatchTable:
         if any(part.batch == name for part in parts):
             return False
         number = parts[-1].number + 1 if parts else 1
-        rows, kind = rows.select(*self._columns()), "changes"
-        if self.merge and number % self.snapshot_every == 0:
-            changes = rows.withColumn("batch_no", F.lit(number))
-            rows, kind = self._merged(self._stored(parts).unionByName(changes)), "snapshot"
-        (
-            rows.withColumn("batch_no", F.lit(number))
-            .write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(self._folder(_Part(number, kind, name)))
-        )
+        kind = "snapshot" if self.merge and number % self.snapshot_every == 0 else "changes"
+        numbered = [*self._columns(), F.lit(number).alias("batch_no")]
+        if kind == "snapshot":
+            rows = self.merge(self._stored(_since_snapshot(parts)).union(rows.select(*numbered)))
+        # Each attempt has a folder of its own, so the remains of a stopped one do no harm.
+        folder = f"{self.path}/{number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{name}"
+        rows.select(*numbered).write.option(_MARK_COMPLETE, "true").parquet(folder)
         return True
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _folder(self, part: _Part) -> str:
-        return f"{self.path}/{part.number:09d}-{part.kind}-{part.batch}"
-
     def _parts(self) -> list[_Part]:
-        names = (name.split("-", 2) for name in files.finished_folders(self.spark, self.path))
-        return [_Part(int(number), kind, batch) for number, kind, batch in names]
+        parts = []
+        for folder in files.finished_folders(self.spark, self.path):
+            number, kind, _, batch = folder.split("-", 3)
+            parts.append(_Part(f"{self.path}/{folder}", int(number), kind, batch))
+        return parts
 
     def _stored(self, parts: list[_Part]) -> DataFrame:
         schema = f"{self.schema}, batch_no int"
         if not parts:
             return small_table(self.spark, [], schema)
-        oldest = max((part.number for part in parts if part.kind == "snapshot"), default=0)
-        live = [self._folder(part) for part in parts if part.number >= oldest]
-        return self.spark.read.schema(schema).parquet(*live)
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return (self.merge(rows) if self.merge else rows).select(*self._columns())
+        return self.spark.read.schema(schema).parquet(*(part.path for part in parts))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stayscope.functions.metrics import has_probability
+from stayscope.operators.joins import join_lookup
 from stayscope.operators.outcomes import (
     HORIZON,
     OUTCOME_COLUMNS,
@@ -31,8 +32,9 @@ def _near(stored: DataFrame, stored_time: str, arrivals: DataFrame, arrival_time
         return stored.limit(0)
     reach = int(HORIZON.total_seconds())
     span = f"timestamp_seconds({first - reach}) AND timestamp_seconds({last + reach})"
-    customers = arrivals.select("customerid").distinct()
-    return stored.where(f"{stored_time} BETWEEN {span}").join(customers, "customerid", "left_semi")
+    customers = arrivals.selectExpr("customerid", "true AS has_arrival").distinct()
+    in_span = stored.where(f"{stored_time} BETWEEN {span}")
+    return join_lookup(in_span, customers, ["customerid"]).where("has_arrival").drop("has_arrival")
 
 
 def match_outcomes(

@@ -8,8 +8,11 @@ from tests.awkward_tables import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# Jobs this short never repay the JVM's optimising compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Jobs this short never repay the JVM's optimising compiler or a heap that grows in steps.
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-Xms3g -XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")

@@ -77,9 +77,9 @@ def test_quantiles_are_exact(spark, values):
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark):
     rows = spark.range(500).selectExpr("id", "IF(id % 3 = 0, 0, id % 40) AS k")
     lookup = spark.range(30).selectExpr("id AS k", "-id AS found")
-    salted = join_lookup(rows, lookup, ["k"], broadcast_bytes=0)
-    assert rows_of(salted) == rows_of(join_lookup(rows, lookup, ["k"]))
-    assert rows_of(salted) == rows_of(rows.join(lookup, "k", "left"))
+    in_parts = join_lookup(rows, lookup, ["k"], broadcast_bytes=0, busy_keys=3)
+    assert rows_of(in_parts) == rows_of(join_lookup(rows, lookup, ["k"]))
+    assert rows_of(in_parts) == rows_of(rows.join(lookup, "k", "left"))
 
 
 timelines = st.lists(st.tuples(st.sampled_from([1, 1, 2, None]), st.integers(0, 9)), max_size=30)

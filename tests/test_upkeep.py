@@ -85,7 +85,7 @@ def test_half_a_batch_is_invisible_and_written_again(spark, tmp_path):
     writer = spark.range(50).write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
     )
-    writer.parquet(f"{tmp_path}/000000001-changes-0")
+    writer.parquet(f"{tmp_path}/000000001-changes-stopped-0")
     assert table.read().isEmpty()
     table.apply(spark.range(3), 0)
     assert table.read().count() == 3

@@ -58,7 +58,7 @@ def customer_scores(log: DataFrame) -> DataFrame:
 
 
 def riskiest_customers(log: DataFrame, per_segment: int = 50) -> DataFrame:
-    """The likeliest churners of each subscription and contract, judged by their latest score."""
+    """The likeliest churners of each subscription and contract, going by their latest score."""
     segment = ["subscription_type", "contract_length"]
     latest = (
         log.where(has_probability())

@@ -1,4 +1,4 @@
-"""Queries that judge the deployed models by their logged predictions."""
+"""Queries that measure the deployed models by their logged predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -104,7 +104,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEANING_AUDIT_SQL = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT split,
                CASE WHEN NOT ({FILLED_SQL}) THEN 'missing'
                     WHEN row_number() OVER (PARTITION BY split, {RECORD_SQL}) > 1 THEN 'repeat'
@@ -118,7 +118,7 @@ CLEANING_AUDIT_SQL = f"""
            count(*) FILTER (fate = 'level') AS n_unknown_level,
            count(*) FILTER (fate = 'label') AS n_bad_label,
            count(*) FILTER (fate = 'usable') AS n_usable
-    FROM judged GROUP BY split"""
+    FROM checked GROUP BY split"""
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,7 +192,7 @@ def newton_boosting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def trained_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's share of split gain in the five tree families, at their first grid points."""
     data = _training_set(spark, data_dir)
-    names = ["DecisionTree", "RandomForest", "AdaBoost", "GradientBoosting", "XGBoost"]
+    names = ["XGBoost", "GradientBoosting", "RandomForest", "AdaBoost", "DecisionTree"]
     models = side_by_side(spark, lambda name: replace(FAMILIES[name].fit(data), run_id=name), names)
     importances = feature_importances(model_table(spark, models))
     return importances.select("model_name", "feature", "importance", "place")

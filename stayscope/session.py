@@ -103,13 +103,12 @@ def spread_evenly(rows: DataFrame, key: str) -> DataFrame:
 
 
 def side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 3
 ) -> list[Result]:
-    """Submit the Spark jobs of a few items at once, so that short stages share the cluster.
+    """Work on a few items at a time, so that their short stages share the cluster.
 
     Results keep the order of the items. A failure is raised after the other items have finished.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.metrics import cell_counts, churn_ratios, has_probability, quality_metrics
@@ -72,7 +72,7 @@ def track_churn_rate_drift(
         F.unix_micros("scored_at") + allowed_delay // timedelta(microseconds=1)
     )
 
-    def once_each(condition) -> DataFrame:
+    def once_each(condition: Column) -> DataFrame:
         rows = thin_copies(_labelled(log, "logged_at").where(condition))
         if log_disorder:
             rows = rows.withWatermark("logged_at", log_disorder)
@@ -87,10 +87,9 @@ def track_churn_rate_drift(
         F.expr(f"abs(fp - fn) > {threshold}BD * (tp + fp + tn + fn) AS drifted"),
     )
     drift = _maintain(figures, ["model_name", "window_start"], folder, "drift", interval)
+    side_table = f"{folder}/too_late"
     set_aside = start(
-        once_each(
-            too_late
-        ), f"{folder}/too_late", "append", f"{folder}/too_late_checkpoint", interval
+        once_each(too_late), side_table, "append", f"{side_table}_checkpoint", interval
     )
     return StreamJob([*drift.queries, set_aside], drift.read)
 

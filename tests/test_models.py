@@ -128,9 +128,10 @@ def test_gradient_boosting_follows_its_definition(spark, data):
 def test_second_order_boosting_follows_its_definition(spark, data):
     def next_tree(g: np.ndarray, h: np.ndarray) -> list[np.ndarray]:
         return greedy_leaves(
-            X, 6, lambda node: g[node].sum() ** 2 / (h[node].sum() + 1), lambda side: h[
-                side
-            ].sum() >= 1
+            X,
+            depth=6,
+            quality=lambda node: g[node].sum() ** 2 / (h[node].sum() + 1),
+            allowed=lambda side: h[side].sum() >= 1,
         )
 
     weight, margin = np.where(Y == 1, 1.13, 1), np.zeros(len(Y))

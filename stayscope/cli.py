@@ -22,7 +22,7 @@ from stayscope.plans.upkeep import record_runs_monthly, update_labels, upsert_sc
 from stayscope.queries.catalogue import all_queries
 from stayscope.schema import METRICS, SPLITS
 from stayscope.session import build_session
-from stayscope.sources.exports import export_lines, read_csv
+from stayscope.sources.exports import csv_lines, read_csv
 from stayscope.sources.monitoring_log import LOG_KEY, MonitoringLog, read_metric_files
 from stayscope.sources.tables import overwrite_table, read_table, stack_splits, stream_table
 from stayscope.sources.tracking import TrackingStore
@@ -51,7 +51,7 @@ def _etl(spark: SparkSession, options: Options) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Load CSV exports into the typed raw layer, and show what was quarantined."""
-    lines = export_lines(spark, {options.split: options.exports})
+    lines = stack_splits({options.split: csv_lines(spark, options.exports)})
     return ingest_exports(lines, options.output, options.quarantine).quarantined
 
 
@@ -107,7 +107,7 @@ def _answer(spark: SparkSession, options: Options) -> DataFrame:
 def _explain(spark: SparkSession, options: Options) -> DataFrame:
     """Rank the attributes by their impact under the best model."""
     test = spark.read.parquet(options.test)
-    return explain_experiment(*_history(spark, options), test, options.output)
+    return explain_experiment(*_history(spark, options), test, options.output, options.exact)
 
 
 def _retrain(spark: SparkSession, options: Options) -> DataFrame:
@@ -225,6 +225,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--split", required=True, choices=SPLITS)
     profile.add_argument("--csv", action="store_true", help="the table is CSV, not Parquet")
     train.add_argument("--job-name", help="give the name of a stopped job to resume it")
+    explain.add_argument(
+        "--estimate", dest="exact", action="store_false", help="trade accuracy for speed"
+    )
     select.add_argument("--experiment")
     select.add_argument("--metric", choices=METRICS, default="recall")
     watch.add_argument("job", choices=_WATCHES)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.values import is_finite
-from stayscope.operators.ordering import in_order
+from stayscope.operators.ordering import OrderedGroups, in_order
 
 
 def long_numbers(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -15,13 +15,15 @@ def long_numbers(table: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return numbers.unpivot(list(keep), None, "column_name", "value").where(is_finite("value"))
 
 
-def ranked_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's distinct values with their count ``n``, ``n_so_far`` and ``n_total``.
-
-    A value fills the one-based positions ``n_so_far - n + 1`` to ``n_so_far`` of its column.
-    """
+def value_counts(table: DataFrame, columns: Sequence[str]) -> OrderedGroups:
+    """Each column's distinct values in rising order, with their count ``n``."""
     counts = long_numbers(table, columns).groupBy("column_name", "value").agg(F.expr("count(*) n"))
-    return in_order(counts, ["column_name"], ["value"]).running_totals("n").rows()
+    return in_order(counts, ["column_name"], ["value"])
+
+
+def ranked(counts: OrderedGroups) -> DataFrame:
+    """A value fills the one-based positions ``n_so_far - n + 1`` to ``n_so_far`` of ``n_total``."""
+    return counts.running_totals("n").rows()
 
 
 def interpolated_quantile(share: float) -> Column:
@@ -38,5 +40,6 @@ def equal_count_edges(
     """Per column, the distinct values at the positions ceil(k * n / bins) for 0 < k < bins."""
     on_edge = f"""least(n_so_far * {bins} DIV n_total, {bins - 1})
                   > (n_so_far - n) * {bins} DIV n_total"""
-    found = ranked_values(table, columns).where(on_edge).select("column_name", "value").collect()
+    values = ranked(value_counts(table, columns))
+    found = values.where(on_edge).select("column_name", "value").collect()
     return {name: sorted(value for column, value in found if column == name) for name in columns}

@@ -17,14 +17,15 @@ from stayscope.queries.inputs import (
     stability_sql,
 )
 from stayscope.queries.monitoring import SERVED_INPUTS_SQL
-from stayscope.queries.serving import SCORE_JSON_REQUESTS_SQL
+from stayscope.queries.serving import SCORE_CUSTOMERS_WITH_BEST_SQL, SCORE_JSON_REQUESTS_SQL
+from stayscope.schema import RECORD
 from stayscope.session import work_folder
 from stayscope.sources.tables import read_table, stream_table
 from stayscope.streaming.customers import clean_customers
 from stayscope.streaming.monitors import track_churn_rate_drift, track_feature_drift, track_quality
 from stayscope.streaming.outcomes import match_outcomes
 from stayscope.streaming.runs import track_best_runs
-from stayscope.streaming.serving import serve_requests
+from stayscope.streaming.serving import score_arrivals, serve_requests
 
 
 def stream_clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,17 @@ STREAM_SCORE_REQUESTS_SQL = f"""
     FROM ({SCORE_JSON_REQUESTS_SQL}) GROUP BY request_id"""
 
 
+def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test customers scored from their raw columns as they arrive."""
+    model = production_model(spark, data_dir)
+    customers = stream_table(spark, data_dir, "churn_test")
+    scores = score_arrivals(customers, model, work_folder(spark, "live-scores")).finish()
+    return scores.drop(*RECORD)
+
+
+SCORE_STREAM_SQL = SCORE_CUSTOMERS_WITH_BEST_SQL
+
+
 def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live quality of each deployed model in six-hour windows."""
     log = stream_table(spark, data_dir, "prediction_log")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stayscope.schema import ATTRIBUTES, CUSTOMER_TYPES, SPLITS
+from stayscope.schema import ATTRIBUTES, CUSTOMER_TYPES, SPLITS, require_columns
 from stayscope.session import side_by_side
 from stayscope.sources import files
 
@@ -48,8 +48,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables. The declared schema saves a job that would read file footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One of the input tables under its declared schema."""
+    path, schema = table_path(data_dir, name), StructType.fromDDL(SCHEMAS[name])
+    # Spark would silently fill a column that the files lack with nulls.
+    require_columns(spark.read.parquet(path), schema.names)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_table(

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from stayscope.operators.cleaning import filled_records
 from stayscope.operators.encoding import with_form_codes
-from stayscope.sources.tables import read_if_written
-from stayscope.streaming.runtime import StreamJob, start, thin_copies
+from stayscope.streaming.runtime import StreamJob, append_to, thin_copies
 
 
 def clean_customers(customers: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
@@ -18,6 +17,4 @@ def clean_customers(customers: DataFrame, folder: str, interval: str | None = No
     records = filled_records(customers).withColumn("total_spend", F.col("total_spend") + 0.0)
     coded = with_form_codes(thin_copies(records).dropDuplicates())
     processed = coded.withColumn("gender_index", F.col("gender_index").cast("double"))
-    path, schema = f"{folder}/processed", processed.schema.toDDL()
-    query = start(processed, path, "append", f"{folder}/checkpoint", interval)
-    return StreamJob([query], lambda: read_if_written(customers.sparkSession, path, schema))
+    return append_to(processed, folder, "processed", interval)

@@ -15,7 +15,7 @@ from stayscope.operators.predictions import SCORE_COLUMNS
 from stayscope.schema import CELLS, LABEL
 from stayscope.sources import files
 from stayscope.sources.incremental import BatchTable, newest_per
-from stayscope.streaming.runtime import StreamJob, into, start, thin_copies
+from stayscope.streaming.runtime import StreamJob, append_to, into, start, thin_copies
 
 
 def _labelled(log: DataFrame, *columns: str) -> DataFrame:
@@ -87,11 +87,8 @@ def track_churn_rate_drift(
         F.expr(f"abs(fp - fn) > {threshold}BD * (tp + fp + tn + fn) AS drifted"),
     )
     drift = _maintain(figures, ["model_name", "window_start"], folder, "drift", interval)
-    side_table = f"{folder}/too_late"
-    set_aside = start(
-        once_each(too_late), side_table, "append", f"{side_table}_checkpoint", interval
-    )
-    return StreamJob([*drift.queries, set_aside], drift.read)
+    set_aside = append_to(once_each(too_late), folder, "too_late", interval)
+    return StreamJob([*drift.queries, *set_aside.queries], drift.read)
 
 
 def track_feature_drift(

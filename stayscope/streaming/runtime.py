@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.sources.incremental import BatchTable
+from stayscope.sources.tables import read_if_written
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,6 +67,13 @@ def start(
         settings.unset(STATE_STORE)
 
 
+def append_to(stream: DataFrame, folder: str, name: str, interval: str | None) -> StreamJob:
+    """Append a stream to the Parquet table ``name`` in a job's folder."""
+    path, schema = f"{folder}/{name}", stream.schema.toDDL()
+    query = start(stream, path, "append", f"{path}_checkpoint", interval)
+    return StreamJob([query], lambda: read_if_written(stream.sparkSession, path, schema))
+
+
 def into(
     table: BatchTable, transform: Callable[[DataFrame], DataFrame] = lambda batch: batch
 ) -> Callable[[DataFrame, int], None]:

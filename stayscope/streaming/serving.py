@@ -1,11 +1,12 @@
-"""Answering scoring requests as they arrive."""
+"""Scoring customers and answering requests as they arrive."""
 
 from pyspark.sql import DataFrame
 
 from stayscope.models.model import ChurnModel
 from stayscope.operators.requests import request_replies
+from stayscope.operators.scoring import score_customers
 from stayscope.sources.incremental import BatchTable
-from stayscope.streaming.runtime import StreamJob, into, start, thin_copies
+from stayscope.streaming.runtime import StreamJob, append_to, into, start, thin_copies
 
 REPLY_SCHEMA = "request_id bigint, n_records int, success boolean, error string, predictions string"
 
@@ -19,3 +20,10 @@ def serve_requests(
     answer = into(replies, lambda batch: request_replies(batch, model))
     query = start(unanswered, answer, "append", f"{folder}/checkpoint", interval)
     return StreamJob([query], replies.read)
+
+
+def score_arrivals(
+    customers: DataFrame, model: ChurnModel, folder: str, interval: str | None = None
+) -> StreamJob:
+    """Append each arriving customer row with its score, or with the attributes that fail."""
+    return append_to(score_customers(customers, model), folder, "scores", interval)

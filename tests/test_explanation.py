@@ -102,6 +102,14 @@ def test_values_add_up_on_the_sample_tables(spark, small_dir, query):
     assert np.abs(rows.shapley_value.sum() - deviation).max() < 1e-12
 
 
+def test_no_rows_give_no_values_but_rows_need_a_background(spark):
+    (model,) = load_models(frame(spark, "saved_models", [MODELS["linear"]]))
+    nothing = frame(spark, "churn_test", keyed([customer(age=None)]))
+    assert explain_rows(model, nothing).isEmpty()
+    with pytest.raises(ValueError, match="background"):
+        explain_rows(model, frame(spark, "churn_test", keyed([customer()])), baseline=nothing)
+
+
 def test_explaining_needs_an_experiment_with_a_model(spark, awkward_dir, tmp_path):
     history, test = model_history(spark, awkward_dir), read_table(spark, awkward_dir, "churn_test")
     with pytest.raises(ValueError, match="needs both"):

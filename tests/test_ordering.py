@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from stayscope.operators.joins import as_of_join, join_lookup
 from stayscope.operators.ordering import SLICE, block_number, in_order
-from stayscope.operators.quantiles import equal_count_edges, interpolated_quantile, ranked_values
+from stayscope.operators.quantiles import (
+    equal_count_edges,
+    interpolated_quantile,
+    ranked,
+    value_counts,
+)
 from stayscope.sources.tables import small_table
 from tests.builders import at, rows_of
 
@@ -68,7 +73,8 @@ def test_blocks_are_those_of_ntile(spark, blocks):
 def test_quantiles_are_exact(spark, values):
     rows = [(value,) for value in [*values, None, np.nan, np.inf]]
     table = small_table(spark, rows, "x double")
-    found = ranked_values(table, ["x"]).agg(*map(interpolated_quantile, [0.25, 0.5, 0.75])).first()
+    positions = ranked(value_counts(table, ["x"]))
+    found = positions.agg(*map(interpolated_quantile, [0.25, 0.5, 0.75])).first()
     assert list(found) == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]))
     deciles = {sorted(values)[-(-k * len(values) // 10) - 1] for k in range(1, 10)}
     assert equal_count_edges(table, ["x"], 10) == {"x": sorted(deciles)}

@@ -112,7 +112,7 @@ def _explain(spark: SparkSession, options: Options) -> DataFrame:
 
 def _retrain(spark: SparkSession, options: Options) -> DataFrame:
     """Clean, train, promote and score in one go."""
-    return retrain(
+    scores = retrain(
         spark,
         _locations(options),
         options.monitoring,
@@ -120,6 +120,7 @@ def _retrain(spark: SparkSession, options: Options) -> DataFrame:
         options.experiment,
         families=_families(options),
     )
+    return overwrite_table(scores, options.output)
 
 
 def _serve(spark: SparkSession, options: Options) -> DataFrame:
@@ -204,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     score = command(_score, "customers", "tracking", "output", "quarantine")
     answer = command(_answer, "requests", "tracking", "output")
     explain = command(_explain, "test", "tracking", "output")
-    chain = command(_retrain, "monitoring", "tracking", "experiment")
+    chain = command(_retrain, "monitoring", "tracking", "experiment", "output")
     serve = command(_serve, "data-dir", "tracking", "output")
     watch = command(_watch, "data-dir", "output")
     catch_up = command(_catch_up, "data-dir", "output")

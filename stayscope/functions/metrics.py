@@ -7,6 +7,7 @@ CUTOFF = 0.5
 
 
 def has_probability() -> Column:
+    """True for a score from 0 to 1. Spark orders NaN above every number, so it fails too."""
     return F.expr("probability >= 0 AND probability <= 1")
 
 
@@ -16,6 +17,7 @@ def predicted_class(probability: str = "probability") -> Column:
 
 
 def verdict(probability: str = "probability") -> Column:
+    """The predicted class in words, 'churn' or 'stay'; null without a probability."""
     return F.expr(f"elt(1 + int({probability} > {CUTOFF}D), 'stay', 'churn')")
 
 

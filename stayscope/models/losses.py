@@ -20,6 +20,8 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
 
 
 class Loss:
+    """The defaults of all losses. Both sides of a split need a B of ``least_child_weight``."""
+
     l2 = 0.0
     least_child_weight = 1.0
 

@@ -98,9 +98,8 @@ class Baseline:
     def compare(self, rows: DataFrame) -> DataFrame:
         """One row per attribute for a whole table; the index is null if a side has no rows."""
         sizes = [(name, self.size) for name in ATTRIBUTES]
-        attributes = small_table(
-            rows.sparkSession, sizes, "attribute_name string, n_baseline bigint"
-        )
+        schema = "attribute_name string, n_baseline bigint"
+        attributes = small_table(rows.sparkSession, sizes, schema)
         measured = self.stability(rows.select(self.bin_code()))
         return attributes.join(measured, "attribute_name", "left").fillna(0, ["n_current"])
 

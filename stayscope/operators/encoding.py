@@ -91,6 +91,7 @@ def balanced_weights(class_sizes: Sequence[float]) -> list[float]:
 
 
 def class_weight(weights: Sequence[float]) -> Column:
+    """A row's weight, given those of stayers and of churners."""
     return F.when(F.col(LABEL) == 1, float(weights[1])).otherwise(float(weights[0]))
 
 

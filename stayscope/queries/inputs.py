@@ -80,6 +80,7 @@ def model_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def production_model(spark: SparkSession, data_dir: str) -> ChurnModel:
+    """The saved model of the production experiment's best run by recall."""
     return load_best_model(*model_history(spark, data_dir), PRODUCTION_EXPERIMENT)
 
 

@@ -186,6 +186,9 @@ _CATCH_UPS = {
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stayscope", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *required: str) -> argparse.ArgumentParser:
@@ -242,4 +245,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     options = _parser().parse_args(arguments)
-    options.run(SparkSession.getActiveSession() or build_session(), options).show(truncate=False)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
+    options.run(spark, options).show(truncate=False)

@@ -7,6 +7,7 @@ import pytest
 
 from stayscope.models.families import FAMILIES
 from stayscope.models.training_set import Fit, TrainingSet
+from stayscope.models.trees import LEAF
 from stayscope.models.tuning import grid_search
 from stayscope.operators.scoring import with_scores
 from stayscope.queries import training
@@ -18,16 +19,17 @@ from tests.builders import customer, deliver, frame, keyed, random_customers, ro
 
 ROWS = random_customers(400)
 X, Y = brute_force.feature_matrix(ROWS), brute_force.labels(ROWS)
+UNUSABLE = [
+    ROWS[0] | {"row_key": 9001},
+    customer(row_key=9002, age=None),
+    customer(row_key=9003, churn=5),
+    customer(row_key=9004, gender="male"),
+]
 
 
 @pytest.fixture(scope="module")
 def data(spark) -> TrainingSet:
-    dirt = [
-        ROWS[0] | {"row_key": 9001},
-        customer(row_key=9002, age=None),
-        customer(row_key=9003, churn=5),
-    ]
-    return TrainingSet.prepare(frame(spark, "churn_train", ROWS + dirt), folds=3)
+    return TrainingSet.prepare(frame(spark, "churn_train", ROWS + UNUSABLE), folds=3)
 
 
 def scores(spark, model, rows=ROWS) -> np.ndarray:
@@ -68,6 +70,19 @@ def test_grid_search_refits_scaling_and_weights_in_each_fold(spark, data):
     assert scores(spark, tuned.model) == pytest.approx(score(ROWS), abs=1e-4)
 
 
+def test_the_tuning_report_shows_every_fold_and_marks_the_best_setting(spark, tmp_path):
+    deliver(tmp_path, "churn_train", ROWS + UNUSABLE)
+    report = training.logistic_grid_search(spark, str(tmp_path)).collect()
+    folds, rows = fold_of_each_row(), np.array(ROWS)
+    best = max(report, key=lambda row: (row.mean_f1, -float(row.c_setting)))
+    assert len(report) == 9
+    for row in report:
+        held_out = folds == row.fold
+        _, score = brute_force.fit_logistic(rows[~held_out], float(row.c_setting))
+        assert row.f1_score == pytest.approx(brute_force.f1(Y[held_out], score(rows[held_out])))
+        assert (row.n_held_out, row.chosen) == (held_out.sum(), row.c_setting == best.c_setting)
+
+
 def test_the_first_grid_point_wins_a_tie(data):
     indifferent = replace(FAMILIES["NaiveBayes"], grid={"unused": ("first", "second")})
     assert grid_search(indifferent, data).best.params == {"unused": "first"}
@@ -96,6 +111,23 @@ def test_a_decision_tree_takes_the_best_gini_splits(spark, data):
     assert scores(spark, model) == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_trees_gains_add_up_to_the_impurity_that_it_removes(data):
+    quality = gini_quality(Y, balanced(Y))
+    removed = sum(map(quality, greedy_leaves(X, 3, quality))) - quality(np.ones(len(Y), dtype=bool))
+    (tree,) = FAMILIES["DecisionTree"].fit(data, max_depth=3).trees
+    assert tree.gain[tree.feature != LEAF].sum() == pytest.approx(removed)
+
+
+def test_every_tree_family_credits_the_one_feature_that_decides(spark, tmp_path):
+    rows = [row | {"churn": int(row["tenure"] > 20)} for row in ROWS]
+    deliver(tmp_path, "churn_train", rows + UNUSABLE[1:])
+    shares = training.trained_feature_importance(spark, str(tmp_path)).toPandas()
+    assert len(shares) == 5 * len(FEATURES)
+    assert list(shares.groupby("model_name").importance.sum()) == pytest.approx([1] * 5)
+    assert list(shares[shares.place == 1].feature) == ["tenure"] * 5
+    assert shares.importance.min() == 0
+
+
 def test_an_unlimited_tree_learns_its_rows_by_heart(spark, data):
     assert list(scores(spark, FAMILIES["DecisionTree"].fit(data, max_depth=None))) == list(Y)
 

@@ -95,11 +95,12 @@ def share_with_tasks(spark: SparkSession, value: Item) -> Broadcast[Item]:
 def spread_evenly(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows out to all cores by a unique key, ahead of work that is heavy for their size.
 
-    Left alone, Spark would merge such small rows into a few long tasks.
+    Left alone, Spark would merge such small rows into a few long tasks. Rows that already come in
+    enough partitions are not moved. Finding that out runs any shuffle that is still pending in
+    their plan, so pass rows that are stored.
     """
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
 
 
 def side_by_side(

@@ -26,7 +26,7 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def _local_roots(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``size`` links at a time, each node and the lowest-ranked node that they connect it to."""
+    """For ``size`` links at a time, each node and the lowest-ranked one connected to it."""
     for links in in_tables_of(batches, size):
         ends = np.append(links["left"].to_numpy(), links["right"].to_numpy())
         ranks = np.append(links["left_rank"].to_numpy(), links["right_rank"].to_numpy())
@@ -58,7 +58,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
             .agg(F.expr(f"sort_array(collect_set((xxhash64({seed}, root), root))).root AS roots"))
         )
         passes.append(found.selectExpr("node", "roots[0] AS root"))
-        links = found.selectExpr("roots[0] AS left", "explode(roots) AS right").where("left != right")
+        to_each_root = found.selectExpr("roots[0] AS left", "explode(roots) AS right")
+        links = to_each_root.where("left != right")
 
     labels = passes.pop() if passes else links.selectExpr("left AS node", "right AS root")
     for earlier in reversed(passes):

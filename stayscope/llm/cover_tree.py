@@ -30,7 +30,7 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
 
 
 def _net(points: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, float]]:
-    """Groups and their radii. Each lies within reach of its first point; those lie further apart."""
+    """Groups with their radii: each is within reach of its first point, and those are not."""
     left = np.arange(len(points))
     while len(left):
         distances = _lengths(points - points[0])
@@ -125,7 +125,9 @@ class DualTreeSearch:
         """The most that any query of each group can score with any vector under each node."""
         ours, theirs = self.queries.starts[groups], self.data.starts[nodes]
         our_norms, their_norms = self.query_norms[ours], self.data_norms[theirs]
-        reach = np.outer(our_norms + self.queries.radii[groups], their_norms + self.data.radii[nodes])
+        reach = np.outer(
+            our_norms + self.queries.radii[groups], their_norms + self.data.radii[nodes]
+        )
         between_centres = self.query_points[ours] @ self.data_points[theirs].T
         return between_centres + reach * (1 + _SLACK) - np.outer(our_norms, their_norms)
 

@@ -90,7 +90,9 @@ class Element:
 
 @lru_cache(maxsize=4096)
 def _read_markup(tag: str, attribute_text: str, in_article: bool) -> Markup:
-    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
+    attributes = {
+        name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)
+    }
     words = set()
     for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         parts = {part.lower() for part in _NAME_WORD.findall(name)}
@@ -111,7 +113,7 @@ def _read_markup(tag: str, attribute_text: str, in_article: bool) -> Markup:
 
 
 class _TreeBuilder:
-    """Inline elements leave no trace unless they hide their text. Unclosed ones end with their parent."""
+    """Inline elements matter only if they hide text. Unclosed elements end with their parent."""
 
     def __init__(self) -> None:
         self.open = [Element(Markup("body"))]

@@ -5,10 +5,10 @@ fingerprints below it agree as a mask and a pattern, and each level down adds bi
 accumulate on the way down, and two nodes that already differ too much are dropped with everything
 below them (Tang et al., 2015).
 
-To spread the search, the bits are cut into blocks. Close fingerprints agree on all but a few blocks,
-so the index is built once for each choice of agreeing blocks, the key, and sorted by key first. Spark
-cuts the sorted order into pages of bounded size, however many fingerprints share a key. The top
-nodes of the pages are compared in a join, and the levels below them inside tasks.
+To spread the search, the bits are cut into blocks. Close fingerprints agree on all but a few
+blocks, so the index is built once for each choice of agreeing blocks, the key, and sorted by key
+first. Spark cuts the sorted order into pages of bounded size, however many fingerprints share a
+key. The top nodes of the pages are compared in a join, and the levels below them inside tasks.
 """
 
 import math
@@ -107,7 +107,8 @@ def with_gray_rank(fingerprints: DataFrame) -> DataFrame:
 def _cut_pages(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entries in in_tables_of(batches, size):
         masks, starts = np.unique(entries["key_mask"].to_numpy(), return_index=True)
-        for key_mask, members in zip(masks, np.split(entries["fingerprint"].to_numpy(), starts[1:])):
+        by_mask = np.split(entries["fingerprint"].to_numpy(), starts[1:])
+        for key_mask, members in zip(masks, by_mask):
             top = build_levels(members, len(members))[-1]
             page = {
                 "key_mask": [key_mask],
@@ -177,10 +178,11 @@ def link_fingerprints(
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
     ship_package(fingerprints.sparkSession)
     pages = build_pages(fingerprints.select("fingerprint"), max_distance, page_size)
+    others = pages.selectExpr("page AS other_page", "members AS others")
     across = (
         _neighbouring_pages(pages, max_distance)
         .join(pages.hint("merge"), "page")
-        .join(pages.selectExpr("page AS other_page", "members AS others").hint("merge"), "other_page")
+        .join(others.hint("merge"), "other_page")
         .select("key_mask", "members", "others")
     )
     searches = pages.selectExpr("key_mask", "members", "X'' AS others").unionByName(across)

@@ -48,9 +48,10 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float
     """Learn one wrapper per host from the ``url`` and whole ``html`` of all its pages.
 
     A row has the ``host``, its number of ``pages``, its ``reference`` tree, and for each of its
-    common ``slots`` the mean prose below it and the hashes of its constant texts. A text is constant
-    if ``constant_share`` of the pages with that slot have it there, and at least ``min_pages`` do.
-    Copies of a page count once. Hosts with fewer pages, and pages without a host, get no wrapper.
+    common ``slots`` the mean prose below it and the hashes of its constant texts. A text is
+    constant if ``constant_share`` of the pages with that slot have it there, and at least
+    ``min_pages`` do. Copies of a page count once. Hosts with fewer pages, and pages without a host,
+    get no wrapper.
     """
     hosted = pages.select(site_of("url")[0].alias("host"), "html").dropna()
     outlines = checkpointed(
@@ -63,7 +64,9 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float
         outlines.groupBy("host", "shape")
         .count()
         .groupBy("host")
-        .agg(F.expr("sum(count) AS pages"), F.expr("max_by(shape, (count, md5(shape))) AS reference"))
+        .agg(
+            F.expr("sum(count) AS pages"), F.expr("max_by(shape, (count, md5(shape))) AS reference")
+        )
         .where(F.col("pages") >= min_pages)
     )
     paired = join_lookup(outlines, references, ["host"]).where("reference IS NOT NULL")
@@ -90,7 +93,9 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float
         .where(F.col("n") >= F.col("pages") * COMMON_SLOT_SHARE)
         .withColumn("constants", F.expr(f"sort_array(filter(texts, seen -> {is_constant}).text)"))
         .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "mean_prose", "constants"))).alias("slots"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("slot", "mean_prose", "constants"))).alias("slots")
+        )
     )
     return references.join(slots, "host")
 

@@ -94,7 +94,7 @@ def _read(texts: Texts, owners: np.ndarray, starts: np.ndarray, length: int) ->
 def _training_batches(
     excerpts: Texts, labels: np.ndarray, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Random stretches of excerpts. A quarter switch to another one on the way, as mixed texts do."""
+    """Random stretches of excerpts. A quarter switch to another on the way, like mixed texts."""
     length, count = TRAINING_SHAPE
     slack = np.maximum(np.diff(excerpts.offsets) - length, 0)
     rarity = 1 / np.bincount(labels)[labels]
@@ -168,7 +168,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
 
 def language_runs(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_runs``, the byte ranges of each language in a text; none if it is null or empty."""
+    """Add ``lang_runs``, the byte ranges of each language. A null or empty text has none."""
     schema = "lang_runs array<struct<start: bigint, end: bigint, lang: string>>"
     return with_computed(docs, lambda values: [model.runs(values)], schema, utf8_bytes(text))
 

@@ -25,7 +25,7 @@ def repetition_rates(
     size: Column | None = None,
     budget: float | None = None,
 ) -> DataFrame:
-    """Per ``source``: the ``supply`` that it holds, its ``target_share``, and the ``rate`` to get it.
+    """Per ``source``: its ``supply``, its ``target_share``, and the ``rate`` that meets it.
 
     Shares follow ``weights``, where a source that is not named gets nothing. Without weights they
     follow the supply raised to ``exponent``, which lifts small sources. ``size`` measures a

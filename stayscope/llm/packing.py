@@ -48,10 +48,10 @@ def pack_pieces(
 ) -> DataFrame:
     """Give every row of ``token_pieces`` a ``sequence_id`` and its gapless ``offset`` there.
 
-    ``certified`` tells that the sequence is full, or that the ``partition`` which packed it last met
-    its lower bound. At most ``exchanges`` repackings follow the first; they never add a sequence,
-    and stop when one saves none. Repeated rows are each placed, pieces of equal length are taken by
-    ``doc_id``, which may be null, and other columns are dropped.
+    ``certified`` tells that the sequence is full, or that the ``partition`` which packed it last
+    met its lower bound. At most ``exchanges`` repackings follow the first; they never add a
+    sequence, and stop when one saves none. Repeated rows are each placed, pieces of equal length
+    are taken by ``doc_id``, which may be null, and other columns are dropped.
     """
     ship_package(pieces.sparkSession)
     # Each piece starts in a sequence of its own, so even equal pieces spread over all partitions.
@@ -81,7 +81,9 @@ def pack_pieces(
         settled.append(packed.where("certified"))
         pending, before = packed.where("NOT certified"), sequences
         after, waiting, sequences = packed.selectExpr(
-            "count_if(offset = 0)", "count_if(NOT certified)", "count_if(offset = 0 AND NOT certified)"
+            "count_if(offset = 0)",
+            "count_if(NOT certified)",
+            "count_if(offset = 0 AND NOT certified)",
         ).first()
         if after == before:
             break

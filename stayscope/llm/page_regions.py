@@ -1,7 +1,8 @@
 """Reading one page through the wrapper of its host.
 
-The wrapper removes the template. Adverts, teasers and comments vary from page to page as the article
-does, so the article is then taken to be the region that holds most of the host's varying prose.
+The wrapper removes the template. Adverts, teasers and comments vary from page to page as the
+article does, so the article is then taken to be the region that holds most of the host's varying
+prose.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ LINK_LIST_SHARE = 0.7
 
 
 class Wrapper(NamedTuple):
-    """A host's reference shape, the mean prose under each slot, and its (slot, text hash) constants."""
+    """A host's reference shape, the mean prose under each slot, and its (slot, hash) constants."""
 
     reference: str | None
     mean_prose: dict[int, float]
@@ -32,7 +33,7 @@ class Wrapper(NamedTuple):
 
 
 class Page:
-    """A parsed page. ``furniture`` holds the elements that its markup sets apart from the article."""
+    """A parsed page. ``furniture`` holds what its markup sets apart from the article."""
 
     def __init__(self, html: bytes):
         self.root = parse_html(html.decode(errors="replace"))
@@ -51,7 +52,7 @@ class Page:
         return totals
 
     def _find_furniture(self) -> set[Element]:
-        """Declared furniture, unless it wraps the page, as a page-wide form or an unclosed menu does."""
+        """Declared furniture, unless it wraps the page like a page-wide form or unclosed menu."""
         prose = self._totals(lambda element: sum(block.prose for block in element.blocks))
         marks = self._totals(
             lambda element: element.markup.tag in ("h1", "main") and not element.markup.is_furniture
@@ -89,7 +90,9 @@ class Page:
             constant = self.prose[element] - own[element]
             weights[element] += max(wrapper.mean_prose.get(slot, self.prose[element]) - constant, 0)
 
-        headlines = {element for element in varying if element.markup.tag == "h1" and varying[element]}
+        headlines = {
+            element for element in varying if element.markup.tag == "h1" and varying[element]
+        }
         region = self._main_region(weights, headlines)
         chars = self._totals(lambda element: sum(len(block.text) for block in varying[element]))
 
@@ -107,7 +110,7 @@ class Page:
         return "\n".join(block.text for block in blocks)
 
     def _main_region(self, weights: dict[Element, float], headlines: set[Element]) -> Element:
-        """Go down into the weightiest child for as long as that leaves nothing of the article behind."""
+        """Go down into the weightiest child while that leaves nothing of the article behind."""
         has_headline = self._totals(headlines.__contains__)
         has_article = self._totals(lambda element: element.markup.is_article)
 

@@ -36,7 +36,7 @@ PRIOR_VOTES = 50
 RELIABILITY_RANGE = (0.55, 0.99)
 EXAMPLES_PER_PATTERN = 64
 
-_SPANS_SCHEMA = "pii_spans array<struct<kind: string, start: bigint, end: bigint, is_base: boolean>>"
+_SPAN_TYPE = "struct<kind: string, start: bigint, end: bigint, is_base: boolean>"
 
 
 def _log_odds(chance: float | np.ndarray) -> np.ndarray:
@@ -148,14 +148,15 @@ def fit_pii_model(docs: DataFrame, max_examples: int = 2048) -> PiiModel:
 def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Add the ``pii_spans`` of each whole ``text``, replacing a column of that name.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and ``is_base``. Only
-    base spans of different kinds can overlap. A null or empty text has none, and repeated rows stay.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and ``is_base``.
+    Only base spans of different kinds can overlap. A null or empty text has none, and repeated rows
+    stay.
     """
 
     def find(values: pa.Array) -> list[list]:
         return [[model.spans(text) for text in _decoded(values)]]
 
-    return with_computed(docs, find, _SPANS_SCHEMA, utf8_bytes("text"))
+    return with_computed(docs, find, f"pii_spans array<{_SPAN_TYPE}>", utf8_bytes("text"))
 
 
 def _redacted(text: str, spans: list[Candidate]) -> str:

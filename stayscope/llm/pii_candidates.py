@@ -42,6 +42,10 @@ def _is_card(value: str) -> bool:
     return 16 <= len(digits) <= 19 and passes_luhn(digits)
 
 
+def _is_phone(value: str) -> bool:
+    return 8 <= len(digits_of(value)) <= 15
+
+
 # Possessive repeats and look-behinds keep the search linear without changing what it finds.
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _EMAIL = re.compile(rf"{_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -49,7 +53,7 @@ _EMAIL_AFTER_GAP = re.compile(f"(?<!{_MAILBOX}){_EMAIL.pattern}")
 _CHECKED_PATTERNS = (
     ("ip", re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _has_octets),
     ("card", re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
-    ("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda value: 8 <= len(digits_of(value)) <= 15),
+    ("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 )
 
 _AT, _DOT = r"(?: ?[\[(](?i:at)[\])] ?| @ )", r"(?: ?[\[(](?i:dot)[\])] ?| dot )"

@@ -24,7 +24,9 @@ SURNAMES = _words(
     weber williams wilson wright"""
 )
 # Last words of street addresses, and of names that are not a person's.
-STREET_WORDS = _words("avenue ave boulevard blvd court drive lane place road rd square st street way")
+STREET_WORDS = _words(
+    "avenue ave boulevard blvd court drive lane place road rd square st street way"
+)
 INSTITUTION_WORDS = _words(
     """airport bank bridge center centre church city college company county foundation group
     hospital hotel inc institute library ltd museum park river school station university"""
@@ -32,20 +34,26 @@ INSTITUTION_WORDS = _words(
 TOP_LEVEL_DOMAINS = _words("com org net edu gov info io uk de fr es eu ca us")
 
 # Leading characters of the major card networks' numbers and of widely used access tokens.
-CARD_PREFIXES = ("4", "51", "52", "53", "54", "55", "34", "37", "30", "36", "38", "35", "6011", "65")
+CARD_PREFIXES = (
+    "4", "51", "52", "53", "54", "55", "34", "37", "30", "36", "38", "35", "6011", "65"
+)
 TOKEN_PREFIXES = ("akia", "aiza", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
 
 # Words shortly before a span that announce its kind.
 CUES = {
     "email": _words("email mail mailto contact write reach correo courriel kontakt"),
     "ip": _words("ip ipv4 ipv6 address host server client login"),
-    "card": _words("card credit debit visa mastercard amex payment karte kreditkarte carte tarjeta"),
+    "card": _words(
+        "card credit debit visa mastercard amex payment karte kreditkarte carte tarjeta"
+    ),
     "phone": _words("phone telephone tel call mobile cell fax dial telefon téléphone teléfono"),
     "national_id": _words("ssn social security taxpayer"),
     "iban": _words("iban account bank transfer konto compte cuenta"),
     "secret": _words("token key secret password passwd bearer apikey credential passwort clave"),
     "address": _words("address lives live living resides ship deliver adresse dirección"),
-    "name": _words("mr mrs ms miss dr prof dear name named signed herr frau mme monsieur señor sra"),
+    "name": _words(
+        "mr mrs ms miss dr prof dear name named signed herr frau mme monsieur señor sra"
+    ),
 }
 # Words that announce a number or code of a thing rather than of a person.
 COUNTER_CUES = _words(

@@ -21,7 +21,9 @@ _TELLING_LAYOUTS = {
     "email": re.compile(r".*[@\[(].*"),
     "ip": re.compile(r"[23fF]\w{3}:.*"),
     "card": re.compile(r"[0-9]{4}[ .-].*"),
-    "phone": re.compile(r"(1.)?(\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}|0[1-9](.\d\d){4}"),
+    "phone": re.compile(
+        r"(1.)?(\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}|0[1-9](.\d\d){4}"
+    ),
     "national_id": re.compile(".*"),
     "secret": re.compile(r"[A-Z]{4}[A-Z0-9]{16}|[a-z_]{2,8}[_-][A-Za-z0-9]{20,}"),
     "address": re.compile(".*"),
@@ -29,7 +31,7 @@ _TELLING_LAYOUTS = {
 
 
 class Mention(NamedTuple):
-    """A candidate as the labelers see it: its text, the lower-case words around it, its neighbours."""
+    """A candidate with its text, the lower-case words around it, and the adjacent characters."""
 
     kind: str
     is_base: bool
@@ -145,7 +147,7 @@ def votes_on(mention: Mention) -> list[int]:
 
 
 def span_features(mention: Mention, votes: list[int]) -> list[int]:
-    """The classifier's active features: one per vote cast, then hashed traits of span and context."""
+    """The active features: one per vote cast, then hashed traits of the span and its context."""
     shape = _RUNS.sub(r"\1", mention.value.translate(_SHAPES))
     traits = [
         f"shape {shape}",

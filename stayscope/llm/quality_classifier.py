@@ -120,10 +120,10 @@ def _shrunk(good: Column, n: Column, parent: Column, strength: float) -> Column:
 def pool_evidence(scored: DataFrame, good_share: float, threshold: float = 0.5) -> DataFrame:
     """Combine each document's ``evidence`` with that of the others of its ``host`` and ``path``.
 
-    ``scored`` also has ``doc_id``, and ``good_share`` is the prior under which a text alone is read.
-    Returns ``doc_id``, ``host``, ``path``, the chance by the text alone as ``text_quality``, the
-    shrunken shares ``host_quality`` and ``path_quality`` among the other documents, the resulting
-    ``quality``, and ``kept`` if that reaches the threshold.
+    ``scored`` also has ``doc_id``, and ``good_share`` is the prior under which a text alone is
+    read. Returns ``doc_id``, ``host``, ``path``, the chance by the text alone as ``text_quality``,
+    the shrunken shares ``host_quality`` and ``path_quality`` among the other documents, the
+    resulting ``quality``, and ``kept`` if that reaches the threshold.
     """
     scored = checkpointed(
         scored.select(

@@ -63,7 +63,7 @@ class Stage(NamedTuple):
 
 @dataclass(frozen=True)
 class Cascade:
-    """Rules in the order to run them, and the measures of ``Texts`` to report for every document."""
+    """Rules in running order, and the measures of ``Texts`` to report for every document."""
 
     stages: tuple[Stage, ...]
     reported: tuple[str, ...] = ()

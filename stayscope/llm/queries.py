@@ -70,7 +70,8 @@ WITH vectors AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 )
 SELECT asked.vec_id AS query_id,
-       row_number() OVER (PARTITION BY asked.vec_id ORDER BY best.score DESC, best.vec_id)::INT AS rank,
+       row_number() OVER (PARTITION BY asked.vec_id
+                          ORDER BY best.score DESC, best.vec_id)::INT AS rank,
        best.vec_id, best.score
 FROM vectors asked, LATERAL (
     SELECT vec_id, list_inner_product(asked.vector, vector)::BIGINT AS score
@@ -87,7 +88,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document once all passages of 200 bytes that occur twice are cut out."""
+    """What is left of every document without the passages of 200 bytes that occur twice."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
     n_bytes = F.length(utf8_bytes("text")).cast("bigint")
     return repeats.remove_repeats(docs, repeats.index_repeats(docs)).select(
@@ -108,7 +109,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's spans of personal data, with counts and a digest of its base spans."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
     found = pii.find_pii(docs, pii.fit_pii_model(docs))
-    counts = [f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS]
+    counts = [
+        f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS
+    ]
     return found.withColumn("base", F.expr("filter(pii_spans, span -> span.is_base)")).select(
         "doc_id",
         *map(F.expr, counts),

@@ -116,13 +116,18 @@ def _suffix_starts(block: pa.Table, window: int) -> Iterator[tuple[int, int]]:
 
 
 def _scan_block(window: int, block: pa.Table) -> pa.Table:
-    contents, digests, copies = (block[name].to_pylist() for name in ("content", "segment", "copies"))
+    contents, digests, copies = (
+        block[name].to_pylist() for name in ("content", "segment", "copies")
+    )
     suffixes = suffix_array.enhanced_suffix_array(contents, _suffix_starts(block, window), window)
     all_suffixes, all_repeats = [], []
     for entries, repeats in suffix_array.interval_trees(suffixes, copies):
         longest = suffix_array.longest_repeats(len(entries), repeats)
         all_suffixes.append(
-            [(digests[entry.string], entry.offset, length) for entry, length in zip(entries, longest)]
+            [
+                (digests[entry.string], entry.offset, length)
+                for entry, length in zip(entries, longest)
+            ]
         )
         all_repeats.append(repeats)
     return pa.table({"suffixes": all_suffixes, "repeats": all_repeats}, _TREE)
@@ -137,7 +142,9 @@ def _join_by_document(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def _shared_segments(docs: DataFrame, window: int, gram: int) -> DataFrame:
     """Every occurrence of a segment whose key is not alone in the corpus, with its bytes."""
-    texts = docs.select("doc_id", F.hash("text").alias("version"), utf8_bytes("text").alias("content"))
+    texts = docs.select(
+        "doc_id", F.hash("text").alias("version"), utf8_bytes("text").alias("content")
+    )
     schema = f"doc_id {texts.dtypes[0][1]}, version int, {_SEGMENT_SCHEMA}"
     # The lone keys are looked for, not the shared ones: that needs no join on keys, however common.
     lone = (
@@ -187,7 +194,7 @@ class RepeatIndex:
 
         def hull(ranges: DataFrame) -> DataFrame:
             # A segment is shorter than two windows, so all repeats within it overlap.
-            return ranges.groupBy("segment").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+            return ranges.groupBy("segment").agg(F.expr("min(low) low"), F.expr("max(high) high"))
 
         suffixes = self.trees.selectExpr("inline(suffixes)").where("longest > 0")
         covered = hull(suffixes.selectExpr("segment", "offset AS low", "offset + longest AS high"))
@@ -206,8 +213,7 @@ class RepeatIndex:
         )
 
     def groups(self) -> DataFrame:
-        """One row per occurrence of a repeat: ``group_id``, ``length``, ``n_occurrences``, ``doc_id``
-        and the byte at which it starts, ``start``.
+        """Per occurrence: ``group_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start``.
 
         A group lists all occurrences of its passage, and the passage goes on across segments for as
         long as they stay the same. Where it runs into a stretch of more than the minimum length
@@ -227,7 +233,9 @@ class RepeatIndex:
         places = (
             members.join(self.occurrences, "segment")
             .selectExpr("*", "explode(sequence(0L, times - 1)) AS turn")
-            .selectExpr("group_id", "length", *_DOCUMENT, "start + offset + turn * windows AS start")
+            .selectExpr(
+                "group_id", "length", *_DOCUMENT, "start + offset + turn * windows AS start"
+            )
         )
         return _join_across_segments(staged(places, "repeat-occurrences"))
 
@@ -235,13 +243,11 @@ class RepeatIndex:
 def _join_across_segments(places: DataFrame) -> DataFrame:
     """Merge overlapping groups whose occurrences are the same but for a common shift."""
     firsts = places.groupBy("group_id").agg(F.min(F.struct(*_DOCUMENT, "start")).alias("first"))
+    shifted = F.expr("xxhash64(doc_id, version, start - first.start)").cast("decimal(28)")
     layouts = (
         join_lookup(places, firsts, ["group_id"])
         .groupBy("group_id", "length", "first")
-        .agg(
-            F.count("*").alias("n_occurrences"),
-            F.expr("sum(cast(xxhash64(doc_id, version, start - first.start) AS decimal(28)))").alias("layout"),
-        )
+        .agg(F.count("*").alias("n_occurrences"), F.sum(shifted).alias("layout"))
         .selectExpr("group_id", "n_occurrences", "layout", "first.*", "first.start + length AS end")
     )
     chain = ["layout", "n_occurrences", *_DOCUMENT]
@@ -251,7 +257,9 @@ def _join_across_segments(places: DataFrame) -> DataFrame:
         layouts.withColumn("after_gap", F.col("start") > reached)
         .withColumn("passage", F.count_if("after_gap").over(along))
         .groupBy(*chain, "passage")
-        .agg(F.expr("min_by(group_id, start) AS group_id"), F.expr("max(end) - min(start) AS length"))
+        .agg(
+            F.expr("min_by(group_id, start) AS group_id"), F.expr("max(end) - min(start) AS length")
+        )
         .select("group_id", "length", "n_occurrences")
     )
     whole = join_lookup(places.drop("length"), passages, ["group_id"]).where("length IS NOT NULL")
@@ -320,9 +328,9 @@ def _cut_out(contents: pa.Array, starts: pa.Array, ends: pa.Array) -> list[list]
 def remove_repeats(docs: DataFrame, index: RepeatIndex) -> DataFrame:
     """Cut every occurrence of every repeat, the first included, out of the indexed documents.
 
-    Adds the maximal ``removed_spans`` as byte ranges, and the ``kept_bytes`` outside them, replacing
-    columns of these names. A cut can split a character, so decode leniently. A null text keeps no
-    bytes, and every row stays.
+    Adds the maximal ``removed_spans`` as byte ranges, and the ``kept_bytes`` outside them,
+    replacing columns of these names. A cut can split a character, so decode leniently. A null text
+    keeps no bytes, and every row stays.
     """
     ranges = (
         index.covered_ranges()

@@ -64,7 +64,9 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
     return with_computed(
-        docs, lambda values: [simhash(values, shingle_words)], "fingerprint bigint", utf8_bytes("text")
+        docs, lambda values: [
+            simhash(values, shingle_words)
+        ], "fingerprint bigint", utf8_bytes("text")
     )
 
 
@@ -73,7 +75,8 @@ def group_fingerprints(
 ) -> DataFrame:
     """Add as ``leader`` the least ``member`` that a chain of close fingerprints leads to.
 
-    ``stored`` has ``member``, of any type that sorts, and ``fingerprint``. It is read several times.
+    ``stored`` has ``member``, of any type that sorts, and ``fingerprint``. It is read several
+    times.
     """
     distinct = checkpointed(
         stored.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("n"))

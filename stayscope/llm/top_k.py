@@ -56,7 +56,9 @@ def _index(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
     return usable.groupBy("block").applyInArrow(_build_tree, "block int, tree binary"), blocks
 
 
-def _search(k: int, skip_own_id: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(
+    k: int, skip_own_id: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for pair in zip(*batch.columns):
             queries, data = (pickle.loads(tree.as_buffer()) for tree in pair)

@@ -20,9 +20,10 @@ _LOW_HALF = np.uint64(2**32 - 1)
 
 
 class Segments(NamedTuple):
-    """Per segment: its text, its start there, its number of windows, and its anchor's place and hash.
+    """Per segment: its text, start and number of windows, and its anchor's place and hash.
 
-    In a periodic text, one entry stands for ``times`` equal segments that lie ``windows`` bytes apart.
+    In a periodic text, one entry stands for ``times`` equal segments that lie ``windows`` bytes
+    apart.
     """
 
     owner: np.ndarray

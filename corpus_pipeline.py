@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and count ``n_chars`` anew. Every row stays, and null stays null."""
+    """Replace personal data by tags and count ``n_chars`` anew. All rows and null texts stay."""
     docs = _documents(docs)
     redacted = pii.redact_pii(docs, pii.fit_pii_model(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))

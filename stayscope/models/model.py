@@ -25,6 +25,15 @@ _INDICATOR_CODES = [LEVELS[category].index(level) for category, level in INDICAT
 # Standardised values are held within this bound, so that squares and sums stay finite.
 _FARTHEST = 1e100
 
+# Models are held by the application and by every executor; this many nodes take about 400 MB.
+MAX_NODES = 8_000_000
+
+
+def require_shareable(nodes: int) -> None:
+    """Fail before trees of so many nodes are collected or broadcast."""
+    if nodes > MAX_NODES:
+        raise ValueError(f"{nodes} tree nodes exceed the limit of {MAX_NODES}; lower max_depth")
+
 
 def _no_weights() -> np.ndarray:
     return np.zeros(len(FEATURES))
@@ -48,6 +57,10 @@ class ChurnModel:
     trees: Sequence[Tree] = ()
     run_id: str = ""
 
+    @property
+    def nodes(self) -> int:
+        return sum(len(tree.feature) for tree in self.trees)
+
     def standardise(self, attributes: np.ndarray) -> np.ndarray:
         """The feature matrix for a matrix of attributes, with categories given by code."""
         features = attributes.take(FEATURE_ATTRIBUTE, axis=1)
@@ -100,6 +113,7 @@ def probability_array(spark: SparkSession, models: Sequence[ChurnModel]) -> Colu
     Thousands of nodes are too many to compile into an expression, so batches are routed through
     the trees with NumPy. Executors receive the models once, not with every task.
     """
+    require_shareable(sum(model.nodes for model in models))
     shared = share_with_tasks(spark, list(models))
 
     @F.pandas_udf("array<double>")

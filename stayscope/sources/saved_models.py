@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stayscope.models.model import ChurnModel
+from stayscope.models.model import MAX_NODES, ChurnModel
 from stayscope.models.trees import LEAF, Tree
 from stayscope.operators.scaling import Scaler
 from stayscope.schema import FEATURES
@@ -41,8 +41,9 @@ def _read_trees(nodes: pa.StructArray) -> list[Tree]:
 
 
 def load_models(saved_models: DataFrame) -> list[ChurnModel]:
-    """The models in a few chosen rows, in order of run id."""
-    stored = saved_models.toArrow().sort_by("run_id")
+    """The models in a few chosen rows, in order of run id. An oversized one fails in its task."""
+    fits = F.assert_true(F.size("nodes") <= MAX_NODES, f"a model has more than {MAX_NODES} nodes")
+    stored = saved_models.where(fits.isNull()).toArrow().sort_by("run_id")
     models = []
     for row, nodes in zip(stored.drop_columns("nodes").to_pylist(), stored["nodes"]):
         terms = {term.pop("feature"): list(term.values()) for term in row["terms"]}

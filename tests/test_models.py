@@ -271,6 +271,13 @@ def test_a_saved_logistic_model_scores_raw_columns_as_before(spark, tmp_path):
     assert before == pytest.approx(brute_force.fit_logistic(ROWS, 1)[1](test), abs=1e-4)
 
 
+@pytest.fixture(scope="module")
+def logistic_auc(spark, medium_dir):
+    labels = spark.read.parquet(f"{medium_dir}/churn_test.parquet")
+    scores = training.model_roundtrip(spark, medium_dir).join(labels, "row_key")
+    return auc(*np.array(rows_of(scores, "churn", "probability_after")).T)
+
+
 @pytest.mark.parametrize(
     ("query", "least_auc"),
     [
@@ -281,9 +288,15 @@ def test_a_saved_logistic_model_scores_raw_columns_as_before(spark, tmp_path):
         (training.newton_boosting_scores, 0.82),
     ],
 )
-def test_full_size_models_rank_held_out_customers_well(spark, medium_dir, query, least_auc):
+def test_full_size_models_rank_held_out_customers_well(
+    spark, medium_dir, logistic_auc, query, least_auc
+):
     churn, probability, prediction = np.array(
         rows_of(query(spark, medium_dir), "churn", "probability", "prediction")
     ).T
     assert auc(churn, probability) >= least_auc
     assert list(prediction) == list(probability > 0.5)
+    if query is not training.decision_tree_scores:
+        assert auc(churn, probability) > logistic_auc
+    if query is training.gradient_boosting_scores:
+        assert -np.log(np.where(churn, probability, 1 - probability)).mean() < 0.5

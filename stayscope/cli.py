@@ -10,23 +10,38 @@ from stayscope.models.families import FAMILIES, Family
 from stayscope.operators.cleaning import usable_rows
 from stayscope.operators.drift import Baseline
 from stayscope.operators.monitoring import metric_series
+from stayscope.operators.runs import SELECTION_METRIC
+from stayscope.operators.what_if import response_curves
 from stayscope.plans.etl import SplitLocations, clean_exports, ingest_exports
-from stayscope.plans.explanation import explain_experiment
+from stayscope.plans.explanation import explain_coded_table, explain_experiment
 from stayscope.plans.exploration import explore
-from stayscope.plans.monitoring import compact_metric_files, update_daily_drift
+from stayscope.plans.features import encode_by_index, write_feature_layer
+from stayscope.plans.monitoring import compact_metric_files, monitor_weekly, update_daily_drift
 from stayscope.plans.retraining import retrain
 from stayscope.plans.scoring import answer_requests, score_table
 from stayscope.plans.selection import load_best_model, select_best
-from stayscope.plans.training import DEFAULT_EXPERIMENT, evaluate_saved_models, train_families
+from stayscope.plans.training import (
+    DEFAULT_EXPERIMENT,
+    evaluate_saved_models,
+    train_families,
+    train_from_features,
+)
 from stayscope.plans.upkeep import record_runs_monthly, update_labels, upsert_scores_weekly
 from stayscope.queries.catalogue import all_queries
 from stayscope.schema import METRICS, SPLITS
 from stayscope.session import build_session
 from stayscope.sources.exports import csv_lines, read_csv
 from stayscope.sources.monitoring_log import LOG_KEY, MonitoringLog, read_metric_files
-from stayscope.sources.tables import overwrite_table, read_table, stack_splits, stream_table
+from stayscope.sources.tables import (
+    overwrite_splits,
+    overwrite_table,
+    read_table,
+    stack_splits,
+    stream_table,
+)
 from stayscope.sources.tracking import TrackingStore
 from stayscope.streaming import customers, monitors, outcomes, runs, serving
+from stayscope.streaming.runtime import thin_copies
 
 Options = argparse.Namespace
 
@@ -40,13 +55,32 @@ def _families(options: Options) -> list[Family]:
 
 
 def _history(spark: SparkSession, options: Options) -> tuple[DataFrame, DataFrame, str]:
+    """The runs of the experiment, the model of its best run, and its name."""
     store = TrackingStore(spark, options.tracking)
-    return store.runs(options.experiment), store.saved_models(), options.experiment
+    best = store.saved_models(options.experiment, best_by=SELECTION_METRIC)
+    return store.runs(options.experiment), best, options.experiment
+
+
+def _stream(spark: SparkSession, options: Options, name: str) -> DataFrame:
+    stream = stream_table(spark, options.data_dir, name)
+    return thin_copies(stream) if options.thin_copies else stream
 
 
 def _etl(spark: SparkSession, options: Options) -> DataFrame:
     """Clean and encode the CSV exports of both splits."""
-    return stack_splits(clean_exports(spark, _locations(options)))
+    export_format = "multiline" if options.multi_line else "csv"
+    return stack_splits(clean_exports(spark, _locations(options), export_format))
+
+
+def _features(spark: SparkSession, options: Options) -> DataFrame:
+    """Write the one-hot table and the coded table of both splits, with the gender codes."""
+    both = stack_splits({split: spark.read.parquet(getattr(options, split)) for split in SPLITS})
+    coded, one_hot = (
+        {split: f"{options.output}/{layer}/{split}" for split in SPLITS}
+        for layer in ("coded", "one_hot")
+    )
+    overwrite_splits(encode_by_index(both, f"{options.output}/gender_codes"), coded)
+    return stack_splits(write_feature_layer(both, one_hot, f"{options.output}/quarantine"))
 
 
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
@@ -57,28 +91,26 @@ def _ingest(spark: SparkSession, options: Options) -> DataFrame:
 
 def _profile(spark: SparkSession, options: Options) -> DataFrame:
     """Profile every column of a table."""
-    table = read_csv(spark, options.table) if options.csv else spark.read.parquet(options.table)
+    if options.csv:
+        table = read_csv(spark, options.table, multi_line=options.multi_line)
+    else:
+        table = spark.read.parquet(options.table)
     return explore(table, options.output).profile
 
 
 def _train(spark: SparkSession, options: Options) -> DataFrame:
     """Tune, test, save and log the classifier families."""
-    return train_families(
-        spark.read.parquet(options.train),
-        spark.read.parquet(options.test),
-        options.monitoring,
-        options.tracking,
-        options.experiment,
-        options.job_name,
-        _families(options),
-    )
+    folders = options.monitoring, options.tracking
+    job = *folders, options.experiment, options.job_name, _families(options)
+    if options.one_hot:
+        return train_from_features(spark, options.train, options.test, *job)
+    return train_families(spark.read.parquet(options.train), spark.read.parquet(options.test), *job)
 
 
 def _evaluate(spark: SparkSession, options: Options) -> DataFrame:
     """Test an experiment's saved models again and log the results."""
-    history, saved_models, _ = _history(spark, options)
     return evaluate_saved_models(
-        saved_models.join(history, "run_id", "left_semi"),
+        TrackingStore(spark, options.tracking).saved_models(options.experiment),
         spark.read.parquet(options.train),
         spark.read.parquet(options.test),
         options.monitoring,
@@ -110,6 +142,19 @@ def _explain(spark: SparkSession, options: Options) -> DataFrame:
     return explain_experiment(*_history(spark, options), test, options.output, options.exact)
 
 
+def _explain_coded(spark: SparkSession, options: Options) -> DataFrame:
+    """Score and explain every row of a coded table with the best model."""
+    coded, codes = spark.read.parquet(options.coded), spark.read.parquet(options.gender_codes)
+    return explain_coded_table(coded, codes, *_history(spark, options), options.output)
+
+
+def _what_if(spark: SparkSession, options: Options) -> DataFrame:
+    """Show how the best model responds as each input moves through its settings."""
+    model = load_best_model(*_history(spark, options))
+    curves = response_curves(usable_rows(spark.read.parquet(options.test)), model)
+    return overwrite_table(curves, options.output)
+
+
 def _retrain(spark: SparkSession, options: Options) -> DataFrame:
     """Clean, train, promote and score in one go."""
     scores = retrain(
@@ -126,14 +171,14 @@ def _retrain(spark: SparkSession, options: Options) -> DataFrame:
 def _serve(spark: SparkSession, options: Options) -> DataFrame:
     """Answer JSON requests as they arrive."""
     model = load_best_model(*_history(spark, options))
-    requests = stream_table(spark, options.data_dir, "scoring_requests")
+    requests = _stream(spark, options, "scoring_requests")
     return serving.serve_requests(requests, model, options.output, options.interval).finish()
 
 
 def _watch(spark: SparkSession, options: Options) -> DataFrame:
     """Keep a table up to date as rows arrive."""
     job, streamed, fixed = _WATCHES[options.job]
-    inputs = [stream_table(spark, options.data_dir, name) for name in streamed]
+    inputs = [_stream(spark, options, name) for name in streamed]
     inputs += [read_table(spark, options.data_dir, name) for name in fixed]
     return job(*inputs, options.output, interval=options.interval).finish()
 
@@ -180,6 +225,7 @@ _WATCHES = {
 _CATCH_UPS = {
     "scores": (upsert_scores_weekly, ["prediction_log"]),
     "labels": (update_labels, ["prediction_log", "churn_outcomes"]),
+    "monitoring": (monitor_weekly, ["prediction_log", "churn_outcomes", "churn_train"]),
     "runs": (record_runs_monthly, ["experiment_runs"]),
 }
 
@@ -201,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
 
     etl = command(_etl)
     ingest = command(_ingest, "exports", "output", "quarantine")
+    command(_features, "train", "test", "output")
     profile = command(_profile, "table", "output")
     train = command(_train, "train", "test", "monitoring", "tracking")
     evaluate = command(_evaluate, "train", "test", "monitoring", "tracking")
@@ -208,6 +255,8 @@ def _parser() -> argparse.ArgumentParser:
     score = command(_score, "customers", "tracking", "output", "quarantine")
     answer = command(_answer, "requests", "tracking", "output")
     explain = command(_explain, "test", "tracking", "output")
+    explain_coded = command(_explain_coded, "coded", "gender-codes", "tracking", "output")
+    what_if = command(_what_if, "test", "tracking", "output")
     chain = command(_retrain, "monitoring", "tracking", "experiment", "output")
     serve = command(_serve, "data-dir", "tracking", "output")
     watch = command(_watch, "data-dir", "output")
@@ -222,10 +271,18 @@ def _parser() -> argparse.ArgumentParser:
             each.add_argument(f"--{split}", nargs=2, required=True, metavar=("EXPORTS", "OUTPUT"))
     for each in (train, chain):
         each.add_argument("--families", nargs="+", choices=FAMILIES, default=list(FAMILIES))
-    for each in (train, evaluate, score, answer, explain, serve):
+    for each in (train, evaluate, score, answer, explain, explain_coded, what_if, serve):
         each.add_argument("--experiment", default=DEFAULT_EXPERIMENT)
     for each in (serve, watch):
         each.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+        each.add_argument(
+            "--thin-copies", action="store_true", help="for floods of one repeated row"
+        )
+    for each in (etl, profile):
+        each.add_argument(
+            "--multi-line", action="store_true", help="quoted fields hold line breaks"
+        )
+    train.add_argument("--one-hot", action="store_true", help="the tables hold the 15 features")
     ingest.add_argument("--split", required=True, choices=SPLITS)
     profile.add_argument("--csv", action="store_true", help="the table is CSV, not Parquet")
     train.add_argument("--job-name", help="give the name of a stopped job to resume it")

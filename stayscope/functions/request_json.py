@@ -7,7 +7,8 @@ from stayscope.functions.values import within_sql
 from stayscope.schema import CUSTOMER_TYPES, FORM_LIMITS, LEVELS, REQUEST_FIELDS
 
 # Fields are parsed as variants, which keep apart the number 35 and the string "35".
-RECORDS_TYPE = f"array<struct<{', '.join(f'{name}: variant' for name in REQUEST_FIELDS)}>>"
+RECORD_TYPE = f"struct<{', '.join(f'{name}: variant' for name in REQUEST_FIELDS)}>"
+RECORDS_TYPE = f"array<{RECORD_TYPE}>"
 REQUEST_SCHEMA = f"inputs {RECORDS_TYPE}"
 
 FIELD_LIMITS = {
@@ -35,7 +36,10 @@ def request_records(body: str) -> Column:
     by_schema = F.from_json(body, REQUEST_SCHEMA, _STRICT_JSON)["inputs"]
     # The schema rejects a whole list for one stray element; a variant cast nulls only that one.
     by_element = F.try_variant_get(F.try_parse_json(body), "$.inputs", RECORDS_TYPE)
-    return F.when(is_one_value, F.transform(F.coalesce(by_schema, by_element), _numbers))
+    # A variant in turn refuses a repeated key; then each element's text is parsed by itself.
+    texts = F.from_json(body, "inputs array<string>", _STRICT_JSON)["inputs"]
+    by_text = F.transform(texts, lambda text: F.from_json(text, RECORD_TYPE, _STRICT_JSON))
+    return F.when(is_one_value, F.transform(F.coalesce(by_schema, by_element, by_text), _numbers))
 
 
 def first_invalid_field() -> Column:

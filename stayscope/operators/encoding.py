@@ -2,35 +2,61 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.request_json import request_body
-from stayscope.functions.values import feature_columns, form_gender_code, has_numbers, level_code
+from stayscope.functions.values import (
+    feature_columns,
+    form_gender_code,
+    has_numbers,
+    level_code,
+    level_name,
+)
 from stayscope.operators.cleaning import split_column
 from stayscope.operators.joins import join_lookup
 from stayscope.operators.ordering import block_number, in_order
-from stayscope.schema import CATEGORIES, LABEL, RECORD, require_columns
+from stayscope.schema import (
+    CATEGORIES,
+    FEATURES,
+    INDICATORS,
+    LABEL,
+    LEVELS,
+    RECORD,
+    REQUEST_FIELDS,
+    require_columns,
+)
+from stayscope.session import checkpointed
 
 FOLDS = 3
 
 # The fixed weight of a churner where classes are not balanced by their counts.
 CHURNER_WEIGHT = 1.13
 
+# Up to this many spellings are ranked in a single task.
+FEW_SPELLINGS = 10_000
+
 
 def frequency_codes(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Number a column's values from 0 by falling frequency, ties in text order.
 
-    Free text can have any number of spellings, so they are ranked like any large table.
+    Free text can have any number of spellings; if there are many, they are ranked in slices.
     """
-    counts = rows.groupBy(*by, column).agg(F.expr("count(*) n_rows"), F.expr("1L AS levels"))
-    ranked = in_order(counts, by, ["-n_rows", column]).running_totals("n_rows", "levels").rows()
+    counts = checkpointed(rows.groupBy(*by, column).agg(F.expr("count(*) AS n_rows")))
+    order = ["-n_rows", column]
+    if counts.coalesce(1).limit(FEW_SPELLINGS + 1).count() > FEW_SPELLINGS:
+        ranked = in_order(counts, by, order).running_totals("n_rows").numbered().rows()
+    else:
+        group = Window.partitionBy(*by)
+        position = F.row_number().over(group.orderBy(*map(F.expr, order)))
+        figures = {"n_rows_total": F.sum("n_rows").over(group), "position": position}
+        ranked = counts.coalesce(1).withColumns(figures)
     return ranked.selectExpr(
         *by,
         column,
         "n_rows",
         "n_rows / n_rows_total AS share",
-        "int(levels_so_far - 1) AS frequency_code",
+        "int(position - 1) AS frequency_code",
     )
 
 
@@ -85,6 +111,31 @@ def feature_table(rows: DataFrame) -> DataFrame:
     return rows.select(*split_column(rows), "row_key", *feature_columns(), LABEL)
 
 
+def from_features(features: DataFrame) -> DataFrame:
+    """Undo ``feature_table``. A category is null unless just one of its indicators is set."""
+    require_columns(features, [*FEATURES, LABEL])
+
+    def level_of(category: str) -> Column:
+        own = {name: level for name, (owner, level) in INDICATORS.items() if owner == category}
+        levels = [F.when(F.col(name) == 1, level) for name, level in own.items()]
+        return F.when(sum(map(F.abs, own)) == 1, F.coalesce(*levels))
+
+    return features.withColumns({name: level_of(name) for name in CATEGORIES}).drop(*INDICATORS)
+
+
+def from_codes(coded: DataFrame, gender_codes: DataFrame) -> DataFrame:
+    """Turn the three codes of a coded table back into levels; null where one names no known level.
+
+    Gender codes were learned from the data, so they are read through the saved ``gender_codes``.
+    """
+    require_columns(coded, REQUEST_FIELDS)
+    known = gender_codes.where(F.col("gender").isin(*LEVELS["gender"])).collect()
+    genders = [F.when(F.col("gender_index") == row.gender_index, row.gender) for row in known]
+    levels = {name: level_name(name) for name in CATEGORIES}
+    levels["gender"] = F.coalesce(*genders, F.lit(None).cast("string"))
+    return coded.withColumns(levels).drop(*(f"{name}_index" for name in CATEGORIES))
+
+
 def balanced_weights(class_sizes: Sequence[float]) -> list[float]:
     """The row weight of each class that gives both classes half of the total weight."""
     return [sum(class_sizes) / (2 * size) if size else 0.0 for size in class_sizes]

@@ -9,7 +9,7 @@ row per slice carries over what happened in the others.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -38,29 +38,31 @@ def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Ord
     """
     ranged = rows.repartitionByRange(*group, *map(F.expr, order))
     # Range bounds come from a sample, so the slices are stored before they are read twice.
-    stored = checkpointed(ranged.withColumn(SLICE, F.spark_partition_id()))
-    # Hashing slice numbers would give some tasks three slices and others none.
-    one_per_task = stored.repartitionById(max(stored.rdd.getNumPartitions(), 1), SLICE)
-    return OrderedGroups(stored, one_per_task, group, order)
+    return OrderedGroups(
+        checkpointed(ranged.withColumn(SLICE, F.spark_partition_id())), group, order
+    )
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Sliced rows. Each method adds columns, and ``rows`` returns the plain table.
-
-    ``sliced`` and ``partitioned`` hold the same rows; only windows need the second's partitioning.
-    """
+    """Sliced rows. Methods ask for figures of their columns, and ``rows`` adds all at once."""
 
     sliced: DataFrame
-    partitioned: DataFrame
     group: Sequence[str]
     order: Sequence[str]
+    figures: dict[str, _Figure] = field(default_factory=dict)
 
     def rows(self) -> DataFrame:
-        return self.sliced.drop(SLICE)
+        return self._evaluated().drop(SLICE)
 
-    def with_column(self, name: str, value: Column) -> OrderedGroups:
-        return self._holding(self.partitioned.withColumn(name, value))
+    def numbered_where(self, condition: str) -> DataFrame:
+        """The rows whose figures meet a condition, with their ``position`` among those, from 1."""
+        chosen = self._evaluated().where(condition)
+        chosen = checkpointed(chosen.withColumn("position", F.row_number().over(self._within)))
+        before = F.sum(F.count("*")).over(self._across.rowsBetween(*_EARLIER)).alias("before")
+        joined = chosen.join(self._crossing(chosen, [before]), [*self.group, SLICE], "left")
+        position = F.col("position") + F.zeroifnull("carried.before")
+        return joined.withColumn("position", position).drop(SLICE, "carried")
 
     def running_totals(self, *counts: str) -> OrderedGroups:
         """Add ``<count>_so_far``, this row included, and the group's ``<count>_total``."""
@@ -115,24 +117,33 @@ class OrderedGroups:
         return self._with_figures(figures)
 
     def _with_figures(self, figures: dict[str, _Figure]) -> OrderedGroups:
-        key = [*self.group, SLICE]
-        carried = [figure.carried.alias(name) for name, figure in figures.items()]
-        summaries = self.sliced.groupBy(*key).agg(
+        return replace(self, figures=self.figures | figures)
+
+    def _crossing(self, sliced: DataFrame, carried: list[Column]) -> DataFrame:
+        """For groups with several slices, what the others carry into each."""
+        summaries = sliced.groupBy(*self.group, SLICE).agg(
             F.count(F.max(SLICE)).over(self._across.rowsBetween(*_ALL)).alias("slices"),
             F.struct(*carried).alias("carried"),
         )
         # Only its first and last group can reach beyond a slice: at most two rows per slice.
-        crossing = F.broadcast(summaries.where("slices > 1").drop("slices"))
-        nearby = {name: figure.nearby for name, figure in figures.items()}
+        return F.broadcast(summaries.where("slices > 1").drop("slices"))
+
+    def _evaluated(self) -> DataFrame:
+        if not self.figures:
+            return self.sliced
+        carried = [figure.carried.alias(name) for name, figure in self.figures.items()]
+        nearby = {name: figure.nearby for name, figure in self.figures.items()}
         combined = {
             name: figure.combine(F.col(name), F.col(f"carried.{name}"))
-            for name, figure in figures.items()
+            for name, figure in self.figures.items()
         }
-        joined = self.partitioned.withColumns(nearby).join(crossing, key, "left")
-        return self._holding(joined.withColumns(combined).drop("carried"))
-
-    def _holding(self, partitioned: DataFrame) -> OrderedGroups:
-        return replace(self, sliced=partitioned, partitioned=partitioned)
+        # Hashing slice numbers would give some tasks three slices and others none.
+        one_per_task = self.sliced.repartitionById(
+            max(self.sliced.rdd.getNumPartitions(), 1), SLICE
+        )
+        crossing = self._crossing(self.sliced, carried)
+        joined = one_per_task.withColumns(nearby).join(crossing, [*self.group, SLICE], "left")
+        return joined.withColumns(combined).drop("carried")
 
 
 def block_number(blocks: int) -> Column:

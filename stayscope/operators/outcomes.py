@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.metrics import predicted_class
 from stayscope.functions.values import has_label
-from stayscope.operators.joins import as_of_join
+from stayscope.operators.joins import as_of_join, join_lookup
 from stayscope.operators.predictions import once_each
 
 # A prediction speaks about what the customer does within this time.
@@ -23,10 +23,16 @@ def valid_outcomes(reports: DataFrame) -> DataFrame:
     return reports.where(has_label()).dropna(subset=["customerid"]).select(*OUTCOME_COLUMNS)
 
 
-def logged_labels(log: DataFrame) -> DataFrame:
+def of_customers(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The rows whose customer is among those of the arrivals."""
+    customers = arrivals.selectExpr("customerid", "true AS has_arrival").distinct()
+    return join_lookup(rows, customers, ["customerid"]).where("has_arrival").drop("has_arrival")
+
+
+def logged_labels(log: DataFrame, *carried: str) -> DataFrame:
     """Each prediction once, with the label that the log itself knows, if any."""
     label = F.when(has_label(), F.col("churn")).alias("churn")
-    return once_each(log, "customerid", "scored_at", label).selectExpr(
+    return once_each(log, "customerid", "scored_at", label, *carried).selectExpr(
         "*",
         "bigint(NULL) AS outcome_id",
         "IF(churn IS NULL, 'none', 'log') AS label_source",
@@ -53,11 +59,9 @@ def label_changes(labels: DataFrame, reports: DataFrame) -> DataFrame:
         observed_at IS NULL
         OR match.observed_at < observed_at
         OR match.observed_at = observed_at AND match.outcome_id > outcome_id)"""
-    return matched.where(is_better).selectExpr(
-        *("prediction_id", "customerid", "scored_at", "match.churn", "match.outcome_id"),
-        "'outcome' AS label_source",
-        "match.observed_at",
-    )
+    taken = {name: F.col(f"match.{name}") for name in ("churn", "outcome_id", "observed_at")}
+    changed = matched.where(is_better).withColumns(taken | {"label_source": F.lit("outcome")})
+    return changed.drop("match")
 
 
 def with_last_prediction(outcomes: DataFrame, predictions: DataFrame) -> DataFrame:

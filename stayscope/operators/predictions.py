@@ -49,11 +49,10 @@ def merge_customer_scores(scores: DataFrame) -> DataFrame:
     )
 
 
-def customer_scores(log: DataFrame) -> DataFrame:
-    """Each customer's latest score, with how often and since when they have been scored."""
-    single = scored(log.dropna(subset=["customerid"]), "customerid", "scored_at")
+def customer_scores(predictions: DataFrame) -> DataFrame:
+    """Per customer, the latest of distinct predictions, their number and the first time."""
     return merge_customer_scores(
-        single.selectExpr("*", "1L AS n_predictions", "scored_at AS first_scored_at")
+        predictions.selectExpr("*", "1L AS n_predictions", "scored_at AS first_scored_at")
     )
 
 

@@ -35,11 +35,13 @@ def interpolated_quantile(share: float) -> Column:
 
 
 def equal_count_edges(
-    table: DataFrame, columns: Sequence[str], bins: int
+    table: DataFrame, columns: Sequence[str], bins: int, distinct: bool = True
 ) -> dict[str, list[float]]:
-    """Per column, the distinct values at the positions ceil(k * n / bins) for 0 < k < bins."""
-    on_edge = f"""least(n_so_far * {bins} DIV n_total, {bins - 1})
-                  > (n_so_far - n) * {bins} DIV n_total"""
-    values = ranked(value_counts(table, columns))
-    found = values.where(on_edge).select("column_name", "value").collect()
-    return {name: sorted(value for column, value in found if column == name) for name in columns}
+    """Per column, the values at the positions ceil(k * n / bins) for 0 < k < bins."""
+    times = f"""least(n_so_far * {bins} DIV n_total, {bins - 1})
+                - (n_so_far - n) * {bins} DIV n_total AS times"""
+    values = ranked(value_counts(table, columns)).selectExpr("column_name", "value", times)
+    edges = {name: [] for name in columns}
+    for name, value, count in sorted(values.where("times > 0").collect()):
+        edges[name] += [value] * (1 if distinct else count)
+    return edges

@@ -30,14 +30,18 @@ def model_uri() -> Column:
     return F.expr("'runs:/' || run_id || '/' || model_name AS model_uri")
 
 
-def best_by(metric: str, *columns: str) -> Column:
-    """An aggregate: the given columns of the run with the highest metric.
+def standing(metric: str) -> Column:
+    """Sorts runs from the highest metric down.
 
     A missing metric ranks last. Ties go to the latest start, then the lowest run id.
     """
     shortfall = F.coalesce(-finite(metric), F.lit(float("inf")))
-    rank = F.struct(shortfall, F.expr("-unix_micros(started_at)"), "run_id")
-    return F.min_by(F.struct(*columns), rank)
+    return F.struct(shortfall, F.expr("-unix_micros(started_at)"), "run_id")
+
+
+def best_by(metric: str, *columns: str) -> Column:
+    """An aggregate: the given columns of the run that stands first by the metric."""
+    return F.min_by(F.struct(*columns), standing(metric))
 
 
 def best_runs(runs: DataFrame, metric: str = SELECTION_METRIC) -> DataFrame:

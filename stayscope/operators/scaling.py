@@ -16,6 +16,9 @@ from stayscope.sources.tables import overwrite_table, small_table
 
 SCALER_SCHEMA = "feature string, center double, spread double"
 
+# Squares of numbers up to this size can be summed over any table without overflowing.
+LARGEST_VALUE = 1e140
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -51,10 +54,16 @@ def feature_moments(rows: DataFrame, by: Sequence[str] = ()) -> dict[tuple, Mome
         F.array(*(F.avg(name) for name in FEATURES)),
         F.array(*(F.var_pop(name) for name in FEATURES)),
     )
-    return {
+    moments = {
         tuple(key): Moments(size, np.array(mean), np.array(variance))
         for *key, size, mean, variance in sorted(groups.collect())
+        if size
     }
+    for part in moments.values():
+        for name, reach in zip(FEATURES, np.abs(part.mean) + np.sqrt(part.variance)):
+            if not reach < LARGEST_VALUE:
+                raise OverflowError(f"{name} holds values too large to standardise")
+    return moments
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.metrics import CUTOFF, predicted_class, ratio, verdict
 from stayscope.functions.values import form_refuses, form_violation, is_complete
 from stayscope.models.model import ChurnModel, probability, probability_array
-from stayscope.operators.curves import roc_area, roc_steps
+from stayscope.operators.curves import roc_area, roc_points, roc_steps
 from stayscope.operators.evaluation import confusion_cells
 from stayscope.operators.predictions import scored
 from stayscope.schema import ATTRIBUTES
@@ -100,16 +100,31 @@ def compare_models(customers: DataFrame, saved_models: DataFrame) -> DataFrame:
 
 def cells_per_model(rows: DataFrame, saved_models: DataFrame) -> DataFrame:
     """The confusion cells of every model on labelled, complete rows."""
-    cells = confusion_cells(scores_by_saved_model(rows, saved_models), ["run_id"])
+    cells = confusion_cells(scores_by_saved_model(checkpointed(rows), saved_models), ["run_id"])
     return saved_models.select("run_id", "model_name").join(cells, "run_id", "left").fillna(0)
 
 
 def area_per_model(rows: DataFrame, saved_models: DataFrame) -> DataFrame:
     """The exact area under the ROC curve of every model on labelled, complete rows."""
-    scores = scores_by_saved_model(rows, saved_models)
+    scores = scores_by_saved_model(checkpointed(rows), saved_models)
     return roc_area(roc_steps(scores, ["run_id", "model_name"]))
 
 
+def curve_per_model(rows: DataFrame, saved_models: DataFrame, decimals: int = 9) -> DataFrame:
+    """The exact ROC points of every model on labelled, complete rows; without rows, the origin.
+
+    Probabilities are rounded, so that rows which differ only by the order of a sum share a point.
+    """
+    rows, model = checkpointed(rows), ["run_id", "model_name"]
+    scores = scores_by_saved_model(rows, saved_models)
+    rounded = scores.withColumn("probability", F.round("probability", decimals))
+    points = roc_points(roc_steps(rounded, model))
+    if rows.isEmpty():
+        origins = saved_models.selectExpr(*model, "0L AS point_no", "0L AS fp", "0L AS tp")
+        points = points.unionByName(origins, allowMissingColumns=True)
+    return points.select("run_id", "point_no", "model_name", "threshold", "fp", "tp", "fpr", "tpr")
+
+
 def verdict_changes(log: DataFrame, model: ChurnModel) -> DataFrame:
     """Per deployed model, how its logged verdicts would change under another model."""
     new_probability = probability(log.sparkSession, model).alias("new_probability")

@@ -1,36 +1,119 @@
 """Jobs that maintain the tables behind the dashboards."""
 
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.functions.times import metric_file_time, utc_day
+from stayscope.functions.metrics import cell_counts, has_probability, quality_metrics
+from stayscope.functions.times import metric_file_time, utc_day, utc_week
 from stayscope.functions.values import is_complete
+from stayscope.operators.cleaning import usable_rows
 from stayscope.operators.drift import Baseline
 from stayscope.operators.monitoring import tidy_records
 from stayscope.operators.predictions import once_each
-from stayscope.sources.incremental import append_new
-from stayscope.sources.tables import MONITORING_SCHEMA, overwrite_partitions, read_if_written
+from stayscope.plans.upkeep import LabelStore, batches_by
+from stayscope.session import checkpointed
+from stayscope.sources import files
+from stayscope.sources.incremental import BatchTable, newest_per
+from stayscope.sources.partitioned import PartitionedTable
+from stayscope.sources.tables import (
+    CELL_SCHEMA,
+    METRIC_SCHEMA,
+    MONITORING_SCHEMA,
+    overwrite_partitions,
+)
 
 COMPACTED_SCHEMA = f"file_name string, written_at timestamp, {MONITORING_SCHEMA}"
+DAILY_RECORD_SCHEMA = f"""model_name string, score_day date, n_scored bigint, n_labelled bigint,
+    {CELL_SCHEMA}, {METRIC_SCHEMA}, actual_ratio double, predicted_ratio double, max_psi double"""
+DAILY_DRIFT_SCHEMA = """model_name string, score_day date, attribute_name string,
+    n_current bigint, psi double"""
+_MODEL_DAY = ["model_name", "score_day"]
 
 
 def compact_metric_files(metric_files: DataFrame, folder: str) -> DataFrame:
     """Gather one-row metric files into a table divided by date, and return that table.
 
-    A run adds one file to each date that has new records and rewrites nothing, so neither late
-    files nor a stop can lose what is already there.
+    Late files are added to their date, which is rewritten once it has more than a few files.
     """
+    spark = metric_files.sparkSession
+    table = PartitionedTable(spark, folder, COMPACTED_SCHEMA, "run_date", ["file_name"])
+    table.append_new(
+        tidy_records(metric_files).withColumn("written_at", metric_file_time("file_name"))
+    )
+    # Spark reads the partition of an empty string back as null.
+    return table.read().fillna("", ["run_date"])
 
-    def stored() -> DataFrame:
-        table = read_if_written(metric_files.sparkSession, folder, COMPACTED_SCHEMA)
-        # Spark reads the partition of an empty string back as null.
-        return table.fillna("", ["run_date"])
 
-    records = tidy_records(metric_files).withColumn("written_at", metric_file_time("file_name"))
-    append_new(records, stored(), ["file_name"], folder, "run_date")
-    return stored()
+def kept_baseline(train: DataFrame, folder: str) -> Baseline:
+    """A job's baseline, saved at its first start since what the job stores counts these bins."""
+    spark, path = train.sparkSession, f"{folder}/baseline"
+    if not files.is_finished(spark, path):
+        Baseline.fit(usable_rows(train)).save(spark, path)
+    return Baseline.load(spark, path)
+
+
+@dataclass(frozen=True)
+class ModelMonitor:
+    """Each deployed model's daily quality and input drift, kept current in a folder."""
+
+    spark: SparkSession
+    folder: str
+    baseline: Baseline
+
+    @property
+    def records(self) -> BatchTable:
+        """The table for dashboards, with a row per model and day."""
+        merge = newest_per(*_MODEL_DAY)
+        return BatchTable(self.spark, f"{self.folder}/records", DAILY_RECORD_SCHEMA, merge)
+
+    @property
+    def drift(self) -> BatchTable:
+        """The stability index of each attribute behind a record's ``max_psi``."""
+        merge = newest_per(*_MODEL_DAY, "attribute_name")
+        return BatchTable(self.spark, f"{self.folder}/drift", DAILY_DRIFT_SCHEMA, merge)
+
+    def apply(self, log: DataFrame, reports: DataFrame) -> None:
+        """Label, measure and store one batch of predictions and outcome reports.
+
+        The days within reach of the batch are restated from their stored predictions rather than
+        added to. Late rows and corrections are thus exact, and no batch counts twice.
+        """
+        carried = ("model_name string", "probability double", "bin_code bigint")
+        store = LabelStore(self.spark, self.folder, carried)
+        bin_code = F.when(is_complete(), self.baseline.bin_code())
+        weeks = store.merge(log.where(has_probability()).withColumn("bin_code", bin_code), reports)
+        served = store.labels.read(weeks).withColumn("score_day", utc_day("scored_at"))
+
+        drift = checkpointed(
+            self.baseline.stability(served.dropna(subset=["bin_code"]), _MODEL_DAY)
+        )
+        self.drift.apply(drift)
+        cells = served.groupBy(*_MODEL_DAY).agg(
+            F.count("*").alias("n_scored"), F.count("churn").alias("n_labelled"), *cell_counts()
+        )
+        quality = cells.select(
+            "*",
+            *quality_metrics(),
+            F.expr("try_divide(tp + fn, n_labelled) AS actual_ratio"),
+            F.expr("try_divide(tp + fp, n_labelled) AS predicted_ratio"),
+        )
+        worst = drift.groupBy(*_MODEL_DAY).agg(F.max("psi").alias("max_psi"))
+        self.records.apply(quality.join(worst, _MODEL_DAY, "left"))
+
+
+def monitor_weekly(log: DataFrame, reports: DataFrame, train: DataFrame, folder: str) -> DataFrame:
+    """Apply a backlog in one batch per week of arrival, and return the daily records."""
+    monitor = ModelMonitor(log.sparkSession, folder, kept_baseline(train, folder))
+    with (
+        batches_by(log, "logged_at", utc_week) as logged,
+        batches_by(reports, "received_at", utc_week) as received,
+    ):
+        for week in sorted({*logged, *received}):
+            monitor.apply(logged.get(week, log.limit(0)), received.get(week, reports.limit(0)))
+    return monitor.records.read()
 
 
 def update_daily_drift(

@@ -1,15 +1,26 @@
 """Jobs that keep stored tables current, batch by batch: scores, labels and the run history."""
 
+import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.functions.times import utc_month, utc_week
-from stayscope.operators.outcomes import label_changes, logged_labels
-from stayscope.operators.predictions import SCORE_COLUMNS, customer_scores, merge_customer_scores
-from stayscope.session import work_folder
-from stayscope.sources.incremental import BatchTable, newest_per
+from stayscope.operators.outcomes import label_changes, logged_labels, of_customers, valid_outcomes
+from stayscope.operators.predictions import (
+    SCORE_COLUMNS,
+    customer_scores,
+    merge_customer_scores,
+    scored,
+)
+from stayscope.session import checkpointed
+from stayscope.sources import files, history
+from stayscope.sources.incremental import BatchTable
+from stayscope.sources.partitioned import PartitionedTable
 from stayscope.sources.tables import overwrite_partitions
 from stayscope.sources.tracking import TrackingStore
 
@@ -19,76 +30,118 @@ LABEL_SCHEMA = """prediction_id bigint, customerid bigint, scored_at timestamp,
     outcome_id bigint, label_source string, observed_at timestamp"""
 
 
+def _values_of(rows: DataFrame, column: str) -> list:
+    """The distinct values of a column that names a period or a batch."""
+    return sorted(value for (value,) in rows.select(column).distinct().collect())
+
+
+@contextmanager
 def batches_by(
     rows: DataFrame, time: str, period_of: Callable[[str], Column]
-) -> Iterator[tuple[int, DataFrame]]:
-    """Cut a backlog into calendar periods, oldest first, each with its last time in microseconds.
+) -> Iterator[dict[date, DataFrame]]:
+    """Cut a backlog into calendar periods, oldest first.
 
-    It is staged once in a folder per period, so that no batch has to scan all of it.
+    For the length of the block it is staged in a folder per period, so no batch scans all of it.
     """
     dated = rows.withColumn("period", period_of(time)).hint("rebalance", "period")
-    staged = overwrite_partitions(dated, work_folder(rows.sparkSession, "backlog"), "period")
-    for start, last in sorted(staged.groupBy("period").agg(F.max(F.unix_micros(time))).collect()):
-        yield last, staged.where(F.col("period") == start).drop("period")
+    with files.scratch_folder(rows.sparkSession, "backlog") as folder:
+        staged = overwrite_partitions(dated, folder, "period")
+        yield {
+            start: staged.where(F.col("period") == start).drop("period")
+            for start in _values_of(staged, "period")
+        }
 
 
 def customer_score_table(spark: SparkSession, folder: str) -> BatchTable:
     """Each customer's current score."""
-    return BatchTable(spark, folder, SCORE_SCHEMA, merge_customer_scores)
+    return BatchTable(spark, f"{folder}/scores", SCORE_SCHEMA, merge_customer_scores)
 
 
-def upsert_scores(table: BatchTable, batch: str | int, log: DataFrame) -> None:
+def upsert_scores(log: DataFrame, folder: str) -> None:
     """Insert new customers and update known ones. A late row never replaces a newer score.
 
-    Batches are ranges of ``logged_at``, which keeps all copies of a prediction in the same one.
+    Batches may overlap and come in any order: the ids that a batch counts are noted under its name
+    first, and the note holds from the moment at which the batch itself is complete.
     """
-    table.apply(customer_scores(log), batch)
+    table = customer_score_table(log.sparkSession, folder)
+    schema, key = "prediction_id bigint, batch string", ("prediction_id", "batch")
+    counted = history.weekly_table(table.spark, f"{folder}/counted", schema, *key)
+    log = history.with_week(log.dropna(subset=["customerid"]), "logged_at")
+    counted.restore()
+    notes = counted.read(_values_of(log, "week"))
+    valid_notes = notes.where(F.col("batch").isin(table.applied(_values_of(notes, "batch"))))
+    arrivals = scored(log, "customerid", "scored_at", "week")
+    new = checkpointed(arrivals.join(valid_notes, "prediction_id", "left_anti"))
+    if not new.isEmpty():
+        batch = uuid.uuid4().hex
+        counted.append_new(new.withColumn("batch", F.lit(batch)))
+        table.apply(customer_scores(new), batch)
 
 
 def upsert_scores_weekly(log: DataFrame, folder: str) -> DataFrame:
-    """Catch up with the log in one batch per week, and return the table.
-
-    A batch is named after its last ``logged_at``. The next run, after a stop or once the log has
-    grown, therefore reads only what was logged later, even in the middle of a week.
-    """
-    table = customer_score_table(log.sparkSession, folder)
+    """Apply a backlog in one batch per week of ``logged_at``, and return the table."""
     backlog = log.select("customerid", "logged_at", *SCORE_COLUMNS)
-    if applied := table.batches():
-        backlog = backlog.where(f"logged_at > timestamp_micros({int(applied[-1])})")
-    for last_logged, rows in batches_by(backlog, "logged_at", utc_week):
-        upsert_scores(table, last_logged, rows)
-    return table.read()
+    with batches_by(backlog, "logged_at", utc_week) as weeks:
+        for rows in weeks.values():
+            upsert_scores(rows, folder)
+    return customer_score_table(log.sparkSession, folder).read()
 
 
-def label_table(spark: SparkSession, folder: str) -> BatchTable:
-    """One row per prediction, with its label and where that came from."""
-    return BatchTable(spark, folder, LABEL_SCHEMA, newest_per("prediction_id"))
-
-
-def add_predictions(table: BatchTable, log: DataFrame) -> None:
-    """Add the predictions that the label table does not hold yet."""
-    table.apply(logged_labels(log).join(table.read(), "prediction_id", "left_anti"))
+@dataclass(frozen=True)
+class LabelStore:
+    """Each prediction with its label and where that came from, next to all valid reports.
 
+    ``carried`` declares further columns of the log to store, each like 'model_name string'.
+    """
 
-def merge_reports(table: BatchTable, reports: DataFrame) -> None:
-    """Fill or correct labels from outcome reports. Only the rows that change are written."""
-    table.apply(label_changes(table.read(), reports))
+    spark: SparkSession
+    folder: str
+    carried: tuple[str, ...] = ()
+
+    @property
+    def labels(self) -> PartitionedTable:
+        schema = ", ".join([LABEL_SCHEMA, *self.carried])
+        return history.weekly_table(self.spark, f"{self.folder}/labels", schema, "prediction_id")
+
+    def merge(self, log: DataFrame, reports: DataFrame) -> set[date]:
+        """Apply a batch of both, and return the weeks of ``scored_at`` that it can have changed.
+
+        Reports are kept, so one that comes before its prediction still labels it. Only the new
+        predictions, and those of reported customers within the horizon, are matched.
+        """
+        report_table = history.report_table(self.spark, self.folder)
+        reports = history.with_week(valid_outcomes(reports), "observed_at")
+        reported_weeks = history.horizon_before(report_table.append_new(reports.distinct()))
+
+        self.labels.restore()
+        log = history.with_week(log, "scored_at")
+        scored_weeks = _values_of(log, "week")
+        arrivals = logged_labels(log, "week", *(column.split()[0] for column in self.carried))
+        new = checkpointed(
+            arrivals.join(self.labels.read(scored_weeks), "prediction_id", "left_anti")
+        )
+        unsettled = self.labels.read(reported_weeks).where("label_source != 'log'")
+
+        weeks = reported_weeks.union(scored_weeks)
+        known = report_table.read(history.horizon_after(weeks))
+        changes = checkpointed(
+            label_changes(new.unionByName(of_customers(unsettled, reports)), known)
+        )
+        self.labels.upsert(changes.unionByName(new.join(changes, "prediction_id", "left_anti")))
+        return weeks
 
 
 def update_labels(log: DataFrame, reports: DataFrame, folder: str) -> DataFrame:
-    """Add new predictions, merge the reports, and return the label table.
-
-    Reports can be given again at no risk, which is how a prediction logged late gets its label.
-    """
-    table = label_table(log.sparkSession, folder)
-    add_predictions(table, log)
-    merge_reports(table, reports)
-    return table.read()
+    """Add new predictions, fill and correct labels from the reports, and return the label table."""
+    store = LabelStore(log.sparkSession, folder)
+    store.merge(log, reports)
+    return store.labels.read().drop("week")
 
 
 def record_runs_monthly(runs: DataFrame, tracking_folder: str) -> DataFrame:
     """Append the runs that have ended, month by month, and return the stored history."""
     store = TrackingStore(runs.sparkSession, tracking_folder)
-    for _, ended in batches_by(runs.dropna(subset=["ended_at"]), "ended_at", utc_month):
-        store.record_runs(ended)
+    with batches_by(runs.dropna(subset=["ended_at"]), "ended_at", utc_month) as months:
+        for ended in months.values():
+            store.record_runs(ended)
     return store.runs()

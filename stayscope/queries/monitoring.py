@@ -6,9 +6,12 @@ from stayscope.functions.times import utc_week
 from stayscope.operators.drift import Baseline, weekly_score_drift
 from stayscope.operators.monitoring import churn_rate_gaps, metric_series
 from stayscope.operators.predictions import scored, traffic_sketch
-from stayscope.plans.monitoring import compact_metric_files, update_daily_drift
+from stayscope.plans.monitoring import compact_metric_files, monitor_weekly, update_daily_drift
+from stayscope.queries.evaluation import MERGE_LATE_LABELS_SQL
 from stayscope.queries.inputs import (
+    CELLS_SQL,
     COMPLETE_SQL,
+    METRICS_SQL,
     PREDICTIONS_SQL,
     SCORED_SQL,
     USABLE_SQL,
@@ -100,6 +103,27 @@ FEATURE_DRIFT_DAILY_SQL = f"""
     SELECT * EXCLUDE (n_baseline) FROM ({stability_sql(SERVED_INPUTS_SQL, "score_day")})"""
 
 
+def monitor_deployed_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deployed model's daily quality and input drift, kept up through weekly batches."""
+    names = ("prediction_log", "churn_outcomes", "churn_train")
+    tables = [read_table(spark, data_dir, name) for name in names]
+    return monitor_weekly(*tables, work_folder(spark, "monitor"))
+
+
+MONITOR_DEPLOYED_MODELS_SQL = f"""
+    WITH cells AS (
+        SELECT model_name, score_day, count(*) AS n_scored, count(churn) AS n_labelled, {CELLS_SQL}
+        FROM (SELECT * EXCLUDE (churn) FROM {SCORED_SQL})
+        JOIN ({MERGE_LATE_LABELS_SQL}) USING (prediction_id) GROUP BY ALL),
+    drift AS (
+        SELECT model_name, score_day, max(psi) AS max_psi
+        FROM ({stability_sql(f"(FROM {SCORED_SQL} WHERE {COMPLETE_SQL})", "model_name, score_day")})
+        GROUP BY ALL)
+    SELECT cells.*, {METRICS_SQL}, (tp + fn) / nullif(n_labelled, 0) AS actual_ratio,
+           (tp + fp) / nullif(n_labelled, 0) AS predicted_ratio, max_psi
+    FROM cells LEFT JOIN drift USING (model_name, score_day)"""
+
+
 def score_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's scores against those of the week before."""
     return weekly_score_drift(_weekly_scores(spark, data_dir), ["model_name"])

@@ -12,9 +12,10 @@ from stayscope.models.training_set import Fit, TrainingSet
 from stayscope.models.tuning import grid_search
 from stayscope.operators.encoding import FOLDS
 from stayscope.operators.importance import feature_importances
-from stayscope.operators.scoring import area_per_model, with_scores
+from stayscope.operators.scoring import area_per_model, curve_per_model, with_scores
+from stayscope.plans.features import write_feature_layer
 from stayscope.plans.retraining import retrain
-from stayscope.plans.training import evaluate_saved_models, train_families
+from stayscope.plans.training import evaluate_saved_models, train_families, train_from_features
 from stayscope.queries.features import STANDARD_SCALE_SQL
 from stayscope.queries.ingestion import export_locations
 from stayscope.queries.inputs import (
@@ -26,10 +27,10 @@ from stayscope.queries.inputs import (
     probabilities_sql,
     usable_split,
 )
-from stayscope.schema import ATTRIBUTES, FEATURES, LABEL
+from stayscope.schema import ATTRIBUTES, FEATURES, LABEL, SPLITS
 from stayscope.session import side_by_side, work_folder
 from stayscope.sources.saved_models import model_table
-from stayscope.sources.tables import read_table, small_table
+from stayscope.sources.tables import read_splits, read_table, small_table
 from stayscope.sources.tracking import TrackingStore
 
 EVALUATION_TIME = datetime(2025, 5, 26, 6, tzinfo=UTC)
@@ -60,6 +61,14 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_families(*_splits(spark, data_dir), f"{folder}/monitoring", f"{folder}/tracking")
 
 
+def train_from_feature_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the model-ready layer, train all families from it, and return every fold's score."""
+    folder = work_folder(spark, "layer-training")
+    layer = {split: f"{folder}/{split}" for split in SPLITS}
+    write_feature_layer(read_splits(spark, data_dir), layer, f"{folder}/quarantine")
+    return train_from_features(spark, *layer.values(), f"{folder}/monitoring", f"{folder}/tracking")
+
+
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw exports to the test scores of the newly promoted model."""
     folder = work_folder(spark, "retraining")
@@ -103,6 +112,12 @@ def saved_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_per_model(usable_split(spark, data_dir, "test"), models)
 
 
+def saved_model_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored model's exact ROC points on the test split."""
+    models = read_table(spark, data_dir, "saved_models")
+    return curve_per_model(usable_split(spark, data_dir, "test"), models)
+
+
 def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised coefficients of logistic regression at each strength of its grid."""
     family = FAMILIES["LogisticRegression"]

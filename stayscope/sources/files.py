@@ -1,10 +1,15 @@
 """The few file operations that Spark's readers lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from stayscope.session import work_folder
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,8 +23,36 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names of the subfolders that a Spark write has completed."""
-    file_system, pattern = _locate(spark, f"{path}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write has completed the folder."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder, from one listing that crosses over to Python as one string."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    statuses = file_system.listStatus(location)
+    entries = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(entries).mkString("\0")
+    return sorted(entry.rpartition("/")[2] for entry in listed.split("\0") if entry)
+
+
+def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files lie below a folder, and their bytes."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder that all executors share, which is removed when the block ends."""
+    path = work_folder(spark, purpose)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)

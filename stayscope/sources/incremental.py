@@ -1,11 +1,8 @@
-"""Parquet tables that jobs extend batch by batch, and that survive a stop at any point.
-
-Both kinds expect one writer at a time.
-"""
+"""Parquet tables that change by whole batches, so that a reader never sees half of one."""
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,31 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayscope.session import checkpointed
 from stayscope.sources import files
-from stayscope.sources.tables import small_table
-
-ROWS_PER_TASK = 1_000_000
-FOLDERS_PER_TASK = 10
-
-_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
-
-def append_new(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], path: str, partition_by: str
-) -> None:
-    """Append the rows whose key is not among the ``stored`` ones.
-
-    A repeated or interrupted batch therefore adds only what is still missing. A small partition
-    gets about one file, and a large one is spread over many tasks.
-    """
-    new = checkpointed(rows.join(stored.select(*key), list(key), "left_anti"))
-    size, folders = new.select(F.count("*"), F.approx_count_distinct(partition_by)).first()
-    if size:
-        # Opening a file is slow, so many tiny partitions need tasks just as many rows do.
-        tasks = 1 + max(size // ROWS_PER_TASK, folders // FOLDERS_PER_TASK)
-        spread = new.repartitionByRange(tasks, partition_by, *key)
-        spread.write.mode("append").partitionBy(partition_by).parquet(path)
+from stayscope.sources.tables import MARK_COMPLETE, small_table
 
 
 def newest_per(*key: str) -> Callable[[DataFrame], DataFrame]:
@@ -58,11 +32,6 @@ class _Part(NamedTuple):
     batch: str
 
 
-def _since_snapshot(parts: list[_Part]) -> list[_Part]:
-    oldest = max((part.number for part in parts if part.kind == "snapshot"), default=0)
-    return [part for part in parts if part.number >= oldest]
-
-
 @dataclass(frozen=True)
 class BatchTable:
     """A table whose rows are inserted and updated by whole, named batches.
@@ -71,7 +40,8 @@ class BatchTable:
     complete. Readers never see half a batch, and nothing is ever rewritten. ``merge`` folds the
     rows of several batches, which carry a rising ``batch_no``, into the current ones. Every
     ``snapshot_every``-th batch stores the merged table, so a read opens few folders; the data files
-    of older ones may then be expired. Without ``merge``, batches simply add rows.
+    of older ones may then be expired. Without ``merge``, batches simply add rows. There may be one
+    writer at a time.
     """
 
     spark: SparkSession
@@ -81,42 +51,53 @@ class BatchTable:
     snapshot_every: int = 20
 
     def read(self) -> DataFrame:
-        live = _since_snapshot(self._parts())
+        live = self._live_parts()
         rows = self._stored(live)
         return (self.merge(rows) if self.merge and len(live) > 1 else rows).select(*self._columns())
 
-    def batches(self) -> list[str]:
-        """The names of the applied batches, oldest first."""
-        return [part.batch for part in self._parts()]
+    def applied(self, batches: Collection[str]) -> list[str]:
+        """Those of the named batches that have been applied."""
+        attempts = [part for part in self._attempts() if part.batch in batches]
+        return [part.batch for part in attempts if files.is_finished(self.spark, part.path)]
 
     def apply(self, rows: DataFrame, batch: str | int | None = None) -> bool:
         """Apply a batch. If one of that name has been applied already, do nothing and say so."""
         name = uuid.uuid4().hex if batch is None else str(batch)
         if not re.fullmatch(r"[\w.-]+", name, re.ASCII):
             raise ValueError(f"a batch name must be fit to name a folder: {name!r}")
-        parts = self._parts()
-        if any(part.batch == name for part in parts):
+        if self.applied([name]):
             return False
+        parts = self._live_parts()
         number = parts[-1].number + 1 if parts else 1
         kind = "snapshot" if self.merge and number % self.snapshot_every == 0 else "changes"
         numbered = [*self._columns(), F.lit(number).alias("batch_no")]
         if kind == "snapshot":
-            rows = self.merge(self._stored(_since_snapshot(parts)).union(rows.select(*numbered)))
+            rows = self.merge(self._stored(parts).union(rows.select(*numbered)))
         # Each attempt has a folder of its own, so the remains of a stopped one do no harm.
         folder = f"{self.path}/{number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{name}"
-        rows.select(*numbered).write.option(_MARK_COMPLETE, "true").parquet(folder)
+        rows.select(*numbered).write.option(MARK_COMPLETE, "true").parquet(folder)
         return True
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _parts(self) -> list[_Part]:
+    def _attempts(self) -> list[_Part]:
         parts = []
-        for folder in files.finished_folders(self.spark, self.path):
-            number, kind, _, batch = folder.split("-", 3)
-            parts.append(_Part(f"{self.path}/{folder}", int(number), kind, batch))
+        for folder in files.names_in(self.spark, self.path):
+            if found := re.fullmatch(r"(\d+)-(\w+)-\w+-(.+)", folder):
+                parts.append(_Part(f"{self.path}/{folder}", int(found[1]), found[2], found[3]))
         return parts
 
+    def _live_parts(self) -> list[_Part]:
+        """The last snapshot and the complete batches after it. No older folder is opened."""
+        live = []
+        for part in reversed(self._attempts()):
+            if files.is_finished(self.spark, part.path):
+                live.append(part)
+                if part.kind == "snapshot":
+                    break
+        return live[::-1]
+
     def _stored(self, parts: list[_Part]) -> DataFrame:
         schema = f"{self.schema}, batch_no int"
         if not parts:

@@ -21,6 +21,12 @@ MONITORING_SCHEMA = f"""run_date string, model_name string, {METRIC_SCHEMA}, {CE
     actual_ratio double, predicted_ratio double,
     test_sample_size bigint, train_sample_size bigint"""
 
+# A backlog is worked off in micro-batches of at most this size, each of which saves its progress.
+BYTES_PER_BATCH = 8 * 2**30
+
+# The writer option that decides whether a finished folder gets its _SUCCESS file.
+MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 SCHEMAS = {
     "customer_csv_lines": "file_name string, line_no bigint, split string, line_text string",
     "churn_train": f"row_key bigint, {CUSTOMER_SCHEMA}",
@@ -56,16 +62,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """One of the input tables as a stream of its files, those there now and those to come."""
     path = table_path(data_dir, name)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)
 
 

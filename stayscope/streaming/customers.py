@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayscope.operators.cleaning import filled_records
 from stayscope.operators.encoding import with_form_codes
-from stayscope.streaming.runtime import StreamJob, append_to, thin_copies
+from stayscope.streaming.runtime import StreamJob, append_to
 
 
 def clean_customers(customers: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
@@ -15,6 +15,6 @@ def clean_customers(customers: DataFrame, folder: str, interval: str | None = No
     """
     # State compares keys by their bytes; adding zero turns -0.0 into 0.0.
     records = filled_records(customers).withColumn("total_spend", F.col("total_spend") + 0.0)
-    coded = with_form_codes(thin_copies(records).dropDuplicates())
+    coded = with_form_codes(records.dropDuplicates())
     processed = coded.withColumn("gender_index", F.col("gender_index").cast("double"))
     return append_to(processed, folder, "processed", interval)

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from stayscope.functions.metrics import cell_counts, churn_ratios, has_probability, quality_metrics
 from stayscope.functions.times import utc_week
 from stayscope.functions.values import has_label, is_complete
-from stayscope.operators.cleaning import usable_rows
-from stayscope.operators.drift import Baseline
 from stayscope.operators.monitoring import DRIFT_THRESHOLD
 from stayscope.operators.predictions import SCORE_COLUMNS
+from stayscope.plans.monitoring import kept_baseline
 from stayscope.schema import CELLS, LABEL
-from stayscope.sources import files
 from stayscope.sources.incremental import BatchTable, newest_per
-from stayscope.streaming.runtime import StreamJob, append_to, into, start, thin_copies
+from stayscope.streaming.runtime import StreamJob, append_to, into, start
 
 
 def _labelled(log: DataFrame, *columns: str) -> DataFrame:
@@ -46,7 +44,7 @@ def track_quality(
 
     There is no watermark: a row corrects its window however late it comes.
     """
-    predictions = thin_copies(_labelled(log)).dropDuplicates(["prediction_id"])
+    predictions = _labelled(log).dropDuplicates(["prediction_id"])
     cells = _window_cells(predictions, width, slide=width)
     figures = cells.select("*", *quality_metrics(), *churn_ratios())
     return _maintain(figures, ["model_name", "window_start"], folder, "metrics", interval)
@@ -57,26 +55,20 @@ def track_churn_rate_drift(
     folder: str,
     threshold: float = DRIFT_THRESHOLD,
     allowed_delay: timedelta = timedelta(hours=48),
-    log_disorder: str | None = "7 days",
     interval: str | None = None,
 ) -> StreamJob:
     """Flag sliding weeks in which a model's predicted churn rate strays from the actual one.
 
     Rows logged more than ``allowed_delay`` after they were scored go to the side table
-    ``too_late``. That test reads only the row, so batching cannot change the result.
-
-    The log is expected in order of ``logged_at``, give or take ``log_disorder``. Anything older is
-    taken for a copy, which lets the job forget old ids. With None it remembers them all.
+    ``too_late``. That test reads only the row, and there is no watermark, so neither the order of
+    arrival nor batching can change the result.
     """
     too_late = F.col("logged_at") > F.timestamp_micros(
         F.unix_micros("scored_at") + allowed_delay // timedelta(microseconds=1)
     )
 
     def once_each(condition: Column) -> DataFrame:
-        rows = thin_copies(_labelled(log, "logged_at").where(condition))
-        if log_disorder:
-            rows = rows.withWatermark("logged_at", log_disorder)
-        return rows.dropDuplicates(["prediction_id", "logged_at"])
+        return _labelled(log, "logged_at").where(condition).dropDuplicates(["prediction_id"])
 
     figures = _window_cells(once_each(~too_late), "7 days", "1 day").select(
         "model_name",
@@ -98,15 +90,11 @@ def track_feature_drift(
 
     The baseline is saved at the first start. Restarts reuse it, since the state counts its bins.
     """
-    spark, baseline_path = log.sparkSession, f"{folder}/baseline"
-    if "baseline" not in files.finished_folders(spark, folder):
-        Baseline.fit(usable_rows(train)).save(spark, baseline_path)
-    baseline = Baseline.load(spark, baseline_path)
-
+    baseline = kept_baseline(train, folder)
     week_start = utc_week("scored_at").alias("week_start")
     coded = log.where(is_complete()).select(
         "prediction_id", "model_name", week_start, baseline.bin_code()
     )
     week = ["model_name", "week_start"]
-    figures = baseline.stability(thin_copies(coded).dropDuplicates(["prediction_id"]), week)
+    figures = baseline.stability(coded.dropDuplicates(["prediction_id"]), week)
     return _maintain(figures, [*week, "attribute_name"], folder, "drift", interval)

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 
 from stayscope.functions.metrics import has_probability
-from stayscope.operators.joins import join_lookup
 from stayscope.operators.outcomes import (
-    HORIZON,
     OUTCOME_COLUMNS,
+    of_customers,
     valid_outcomes,
     with_last_prediction,
 )
 from stayscope.operators.predictions import SCORE_COLUMNS
 from stayscope.session import checkpointed
+from stayscope.sources import history
 from stayscope.sources.incremental import BatchTable, newest_per
 from stayscope.streaming.runtime import StreamJob, start
 
@@ -21,22 +21,6 @@ MATCH_SCHEMA = """outcome_id bigint, customerid bigint, observed_at timestamp, c
     prediction_id bigint, model_name string, probability double, is_correct boolean"""
 
 
-def _near(stored: DataFrame, stored_time: str, arrivals: DataFrame, arrival_time: str) -> DataFrame:
-    """The stored rows of the arrivals' customers within a horizon of their time span.
-
-    The bounds are literals, so that Parquet statistics skip the files of other times.
-    """
-    seconds = f"unix_seconds({arrival_time})"
-    first, last = arrivals.selectExpr(f"min({seconds})", f"max({seconds}) + 1").first()
-    if first is None:
-        return stored.limit(0)
-    reach = int(HORIZON.total_seconds())
-    span = f"timestamp_seconds({first - reach}) AND timestamp_seconds({last + reach})"
-    customers = arrivals.selectExpr("customerid", "true AS has_arrival").distinct()
-    in_span = stored.where(f"{stored_time} BETWEEN {span}")
-    return join_lookup(in_span, customers, ["customerid"]).where("has_arrival").drop("has_arrival")
-
-
 def match_outcomes(
     log: DataFrame, reports: DataFrame, folder: str, interval: str | None = None
 ) -> StreamJob:
@@ -44,22 +28,26 @@ def match_outcomes(
 
     A stream-stream join would pair every outcome with every prediction in its horizon, and could
     not take a match back when a better prediction comes late. So each batch matches again just the
-    outcomes that it can affect, against the stored predictions.
+    outcomes that it can affect, and opens only the stored weeks within their horizon.
     """
     spark = log.sparkSession
-    history = BatchTable(spark, f"{folder}/predictions", PREDICTION_SCHEMA)
+    served = history.weekly_table(
+        spark, f"{folder}/predictions", PREDICTION_SCHEMA, "prediction_id"
+    )
+    reported = history.report_table(spark, folder)
     matches = BatchTable(spark, f"{folder}/matches", MATCH_SCHEMA, newest_per("outcome_id"))
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         arrivals = checkpointed(batch.distinct())
-        new_predictions = arrivals.dropna(subset=["prediction_id"])
-        history.apply(new_predictions, batch_id)
+        new_predictions = history.with_week(arrivals.dropna(subset=["prediction_id"]), "scored_at")
+        new_outcomes = history.with_week(arrivals.dropna(subset=["outcome_id"]), "observed_at")
+        reopened_weeks = history.horizon_after(served.append_new(new_predictions))
+        weeks = reopened_weeks.union(reported.append_new(new_outcomes))
 
-        reopened = _near(matches.read(), "observed_at", new_predictions, "scored_at")
-        new_outcomes = arrivals.dropna(subset=["outcome_id"]).select(*OUTCOME_COLUMNS)
-        affected = new_outcomes.union(reopened.select(*OUTCOME_COLUMNS))
+        reopened = of_customers(reported.read(reopened_weeks), new_predictions)
+        affected = new_outcomes.select(*OUTCOME_COLUMNS).union(reopened.select(*OUTCOME_COLUMNS))
         open_outcomes = checkpointed(affected.distinct())
-        candidates = _near(history.read(), "scored_at", open_outcomes, "observed_at")
+        candidates = of_customers(served.read(history.horizon_before(weeks)), open_outcomes)
         matches.apply(with_last_prediction(open_outcomes, candidates), batch_id)
 
     predictions = log.where(has_probability()).dropna(subset=["customerid"])

@@ -88,9 +88,10 @@ def into(
 
 
 def thin_copies(stream: DataFrame) -> DataFrame:
-    """Merge equal rows within each Arrow batch, ahead of ``dropDuplicates``.
+    """Merge equal rows within each Arrow batch of a job's input.
 
-    On a stream that operator shuffles every copy, so a much repeated row would flood one task.
+    Jobs remove copies by ``dropDuplicates``, which on a stream shuffles every one of them. Where a
+    single row is repeated often enough to flood a task, this step is worth its trip through Python.
     """
 
     def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

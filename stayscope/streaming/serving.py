@@ -6,7 +6,7 @@ from stayscope.models.model import ChurnModel
 from stayscope.operators.requests import request_replies
 from stayscope.operators.scoring import score_customers
 from stayscope.sources.incremental import BatchTable
-from stayscope.streaming.runtime import StreamJob, append_to, into, start, thin_copies
+from stayscope.streaming.runtime import StreamJob, append_to, into, start
 
 REPLY_SCHEMA = "request_id bigint, n_records int, success boolean, error string, predictions string"
 
@@ -16,7 +16,7 @@ def serve_requests(
 ) -> StreamJob:
     """Append one reply per request, however late or often the request arrives."""
     replies = BatchTable(requests.sparkSession, f"{folder}/replies", REPLY_SCHEMA)
-    unanswered = thin_copies(requests.select("request_id", "body")).dropDuplicates(["request_id"])
+    unanswered = requests.select("request_id", "body").dropDuplicates(["request_id"])
     answer = into(replies, lambda batch: request_replies(batch, model))
     query = start(unanswered, answer, "append", f"{folder}/checkpoint", interval)
     return StreamJob([query], replies.read)

@@ -101,6 +101,22 @@ def test_reading_one_layout_with_inferred_or_declared_types(spark, tmp_path, sch
     assert table.count() == 10
 
 
+@pytest.mark.parametrize("schema", [None, "age int, tenure int"])
+def test_files_with_columns_in_another_order_are_refused(spark, tmp_path, schema):
+    (tmp_path / "a.csv").write_text("Age,Tenure\n30,1")
+    (tmp_path / "b.csv").write_text("Tenure,Age\n2,40")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), schema).collect()
+
+
+def test_quoted_line_breaks_stay_in_their_record(spark, tmp_path):
+    broken = GOOD_LINE.replace("Male", '"Ma\nle"')
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{broken}\n{GOOD_LINE.replace('300.0', '3e2')}\n")
+    assert read_csv(spark, f"{tmp_path}/a.csv", multi_line=True).count() == 2
+    locations = {"train": SplitLocations(f"{tmp_path}/a.csv", f"{tmp_path}/out")}
+    assert rows_of(clean_exports(spark, locations, "multiline")["train"], "gender") == [("Ma\nle",)]
+
+
 def test_names_that_collide_are_refused(spark):
     with pytest.raises(ValueError, match="total_spend"):
         normalize_columns(spark.range(1).selectExpr("id AS `Total Spend`", "id AS total_spend"))
@@ -127,3 +143,5 @@ def test_loading_a_file_again_replaces_only_its_rows(spark, tmp_path):
     )
     assert load("test", {"b": [GOOD_LINE]}) == ([("a", "train", 2), ("b", "test", 1)], [])
     assert (tmp_path / "raw" / "split=test").is_dir()
+    assert spark.read.parquet(f"{tmp_path}/raw").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 0

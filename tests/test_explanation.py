@@ -5,15 +5,22 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from stayscope.operators.encoding import with_gender_codes, with_plan_codes
 from stayscope.operators.explanation import background_rows
-from stayscope.plans.explanation import explain_experiment, explain_rows
+from stayscope.operators.what_if import response_curves
+from stayscope.plans.explanation import (
+    attribution_bands,
+    explain_coded_table,
+    explain_experiment,
+    explain_rows,
+)
 from stayscope.queries import explanation
-from stayscope.queries.inputs import model_history, production_model
-from stayscope.schema import ATTRIBUTES
+from stayscope.queries.inputs import model_history, production_model, usable_split
+from stayscope.schema import ATTRIBUTES, LEVELS, REQUEST_FIELDS
 from stayscope.sources.saved_models import load_models
-from stayscope.sources.tables import read_table
+from stayscope.sources.tables import read_table, small_table
 from tests import brute_force
-from tests.builders import customer, frame, keyed, random_customers, rows_of, saved_model
+from tests.builders import customer, frame, keyed, random_customers, rows_of, run, saved_model
 
 MODELS = {
     "linear": saved_model("a", "LogisticRegression"),
@@ -118,3 +125,88 @@ def test_explaining_needs_an_experiment_with_a_model(spark, awkward_dir, tmp_pat
         explain_experiment(*history, "churn_prod", None, str(tmp_path))
     with pytest.raises(LookupError, match="no run with a saved model"):
         explain_experiment(*history, "nightly", test, str(tmp_path))
+
+
+def test_the_best_boosted_model_is_explained_exactly(spark, small_dir):
+    rows = [
+        row.asDict() for row in usable_split(spark, small_dir, "test").orderBy("row_key").collect()
+    ]
+    values = explanation.shapley_values_boosted(spark, small_dir).collect()
+    saved = read_table(spark, small_dir, "saved_models").where(f"run_id = '{values[0].run_id}'")
+    (model,) = saved.toArrow().to_pylist()
+    assert model["model_name"] in explanation.BOOSTED_FAMILIES and len(values) == 10 * len(rows)
+    background = [rows[i * len(rows) // 100] for i in range(100)]
+    found = {v.attribute_name: v.shapley_value for v in values if v.row_key == rows[-1]["row_key"]}
+    assert found == pytest.approx(brute_force.shapley(model, rows[-1], background), abs=1e-10)
+
+
+def test_bands_summarise_the_values_by_decile_and_level(spark):
+    (model,) = load_models(frame(spark, "saved_models", [MODELS["linear"]]))
+    rows = [row | {"tenure": min(row["tenure"], 9)} for row in random_customers(73)]
+    customers, expected = frame(spark, "churn_test", rows), []
+    for name, own in explain_rows(model, customers).toPandas().groupby("attribute_name"):
+        given, values = own.attribute_value.to_numpy(), own.shapley_value.to_numpy()
+        edges = np.sort(given)[[-(-k * len(rows) // 10) - 1 for k in range(1, 10)]]
+        bands = given if name in LEVELS else (edges < given[:, None]).sum(axis=1)
+        for band in (-1, *np.unique(bands)):
+            x, v = (column[(bands == band) | (band < 0)] for column in (given, values))
+            figures = (len(v), x.min(), x.max(), v.mean(), np.abs(v).mean())
+            expected.append((band, *figures, *np.percentile(v, [5, 25, 50, 75, 95])))
+    found = [row[1:] for row in rows_of(attribution_bands(model, customers))]
+    assert np.array(found) == pytest.approx(np.array(expected), abs=1e-12)
+
+
+@pytest.mark.parametrize("kind", ["quadratic", "boosted"])
+def test_response_curves_score_every_row_at_every_setting(spark, kind):
+    rows = random_customers(12)
+    (model,) = load_models(frame(spark, "saved_models", [MODELS[kind]]))
+    curves = rows_of(response_curves(frame(spark, "churn_test", rows), model))
+    spends = sorted(row["total_spend"] for row in rows)
+    offered = defaultdict(list)
+    before = brute_force.saved_probabilities(MODELS[kind], rows) > 0.5
+    for name, setting, *figures in curves:
+        offered[name].append(setting)
+        value = LEVELS[name][int(setting)] if name in LEVELS else setting
+        risk = brute_force.saved_probabilities(MODELS[kind], [row | {name: value} for row in rows])
+        now = risk > 0.5
+        assert figures == pytest.approx(
+            [12, risk.mean(), *map(sum, (now, now > before, now < before))]
+        )
+    assert offered["age"] == list(range(18, 91)) and offered["gender"] == [0, 1]
+    assert set(offered) == set(ATTRIBUTES)
+    assert offered["total_spend"] == sorted({spends[-(-k * 12 // 10) - 1] for k in range(1, 10)})
+
+
+def test_the_coded_table_is_explained_like_raw_columns(spark, awkward_dir):
+    raw = explanation.shapley_values(spark, awkward_dir).collect()
+    coded = explanation.score_and_explain_coded_table(spark, awkward_dir).collect()
+    by_key = {row.row_key: row for row in coded}
+    for value in raw:
+        row = by_key[value.row_key]
+        found = row[f"shap_{value.attribute_name}"], row.base_value, row.probability
+        assert found == pytest.approx(value[3:], abs=1e-12)
+    failed = {(row.prediction, row.shap_age, row.base_value) for row in coded if not row.success}
+    assert failed == {(None, None, raw[0].base_value)}
+
+
+def test_genders_are_read_through_the_saved_codes(spark, tmp_path):
+    rows = frame(spark, "churn_test", keyed(customer(gender=g) for g in ("Male", "Female", "male")))
+    models = frame(spark, "saved_models", [MODELS["linear"]])
+    history = frame(spark, "experiment_runs", [run("a")]), models
+
+    def explained(*genders: str, without: str = "") -> list[tuple]:
+        codes = small_table(
+            spark, zip(genders, [0.0, 1.0, 2.0]), "gender string, gender_index double"
+        )
+        coded = with_plan_codes(with_gender_codes(rows, codes)).select(
+            "row_key", *REQUEST_FIELDS, "churn"
+        )
+        return rows_of(
+            explain_coded_table(coded.drop(without), codes, *history, "churn_prod", str(tmp_path))
+        )
+
+    first = explained("Male", "Female", "male")
+    assert first == explained("male", "Male", "Female")
+    assert [row[2] for row in first] == [True, True, False]
+    with pytest.raises(ValueError, match="gender_index"):
+        explained("Male", without="gender_index")

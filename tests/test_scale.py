@@ -6,13 +6,16 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from stayscope.models import histograms
+from stayscope.models import forests, histograms
+from stayscope.models import model as model_format
 from stayscope.models.families import FAMILIES
-from stayscope.models.training_set import TrainingSet
+from stayscope.models.training_set import TrainingSet, task_count
+from stayscope.models.trees import LEAF
+from stayscope.operators import encoding
 from stayscope.operators.scoring import cells_per_model, scores_by_saved_model
 from stayscope.queries.catalogue import all_queries
 from stayscope.queries.inputs import usable_split
-from stayscope.session import shared_folder
+from stayscope.session import shared_folder, spread_evenly
 from stayscope.sources.saved_models import model_groups
 from stayscope.sources.tables import read_table
 from stayscope.streaming.runtime import thin_copies
@@ -66,7 +69,55 @@ def test_linear_models_stay_in_the_jvm_and_trees_leave_it_once(spark, small_dir,
 
 def test_a_request_body_is_parsed_once(spark, small_dir, plan_of):
     plan = plan_of(all_queries()["request_error_summary"].run(spark, small_dir))
-    assert plan.count("from_json(") == 1
+    # The other two are tried only on a body that has defeated the parser before them.
+    parsers = re.findall(r"from_json\(StructField\(\w+,[\w(]+", plan)
+    assert len(parsers) == len(set(parsers)) == plan.count("from_json(") == 3
+
+
+def test_chained_figures_share_one_summary_and_one_row_window(spark, small_dir, plan_of):
+    places = plan_of(all_queries()["job_leaderboards"].run(spark, small_dir))
+    assert (operators(places, "Scan ExistingRDD"), operators(places, "Window")) == (2, 2)
+    # The curve's row windows have run into a checkpoint, and only the slices are left to add up.
+    assert operators(plan_of(all_queries()["roc_curve"].run(spark, small_dir)), "Window") == 1
+
+
+def test_spreading_never_lowers_parallelism(spark):
+    few, many = (spread_evenly(spark.range(999, numPartitions=n), "id").rdd for n in (1, 500))
+    assert few.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert many.getNumPartitions() == 500
+
+
+def test_training_tasks_grow_with_the_cluster():
+    assert [task_count(13_000_000, cores) for cores in (8, 400, 4000)] == [32, 400, 1625]
+
+
+def test_a_forest_is_the_same_in_many_blocks_as_in_one(spark, monkeypatch):
+    def leaves() -> list[float]:
+        model = FAMILIES["RandomForest"].fit(data, max_depth=3, n_estimators=3)
+        return np.concatenate([tree.value for tree in model.trees]).tolist()
+
+    data = TrainingSet.prepare(frame(spark, "churn_train", random_customers(200)))
+    expected = leaves()
+    monkeypatch.setattr(forests, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(forests, "MERGE_WIDTH", 2)
+    assert leaves() == expected
+
+
+def test_an_unlimited_tree_grows_pure_leaves_or_fails_for_its_size(spark, monkeypatch):
+    data = TrainingSet.prepare(frame(spark, "churn_train", random_customers(100)))
+    monkeypatch.setattr(data.__class__, "class_weights", lambda *_: [1.0, 2.0**-24])
+    (tree,) = FAMILIES["DecisionTree"].fit(data, max_depth=None).trees
+    assert set(tree.value[tree.feature == LEAF]) == {0, 1}
+    monkeypatch.setattr(model_format, "MAX_NODES", 6)
+    with pytest.raises(ValueError, match="lower max_depth"):
+        FAMILIES["DecisionTree"].fit(data, max_depth=None)
+
+
+def test_many_spellings_are_ranked_like_few(spark, monkeypatch):
+    rows = spark.range(500).selectExpr("string(id * id % 37) AS gender")
+    few = encoding.frequency_codes(rows, "gender")
+    monkeypatch.setattr(encoding, "FEW_SPELLINGS", 3)
+    assert_same_table(encoding.frequency_codes(rows, "gender"), few)
 
 
 def test_models_too_large_to_share_at_once_give_the_same_scores(spark, awkward_dir):

@@ -8,13 +8,14 @@ import pytest
 
 from stayscope.queries import streams
 from stayscope.queries.inputs import LABELLED_SQL, production_model
+from stayscope.schema import RECORD
 from stayscope.sources.tables import read_table, stream_table, table_path
 from stayscope.streaming.customers import clean_customers
 from stayscope.streaming.monitors import track_churn_rate_drift, track_feature_drift, track_quality
 from stayscope.streaming.outcomes import match_outcomes
 from stayscope.streaming.runs import track_best_runs
-from stayscope.streaming.serving import serve_requests
-from tests.builders import deliver, prediction, rows_of
+from stayscope.streaming.serving import score_arrivals, serve_requests
+from tests.builders import at, deliver, prediction, rows_of
 from tests.comparison import assert_same_table, run_sql
 
 DELIVERIES = 3
@@ -32,12 +33,12 @@ def lose_last_commit(folder: Path) -> None:
 def in_instalments(spark, awkward_dir, tmp_path):
     """Deliver tables in parts, restarting the job for each, and return its final table."""
 
-    def run(job, *tables: str, order: str | None = None):
+    def run(job, *tables: str):
         contents = {}
         for name in tables:
             rows = pq.read_table(table_path(awkward_dir, name)).to_pylist()
             random.Random(0).shuffle(rows)
-            contents[name] = sorted(rows, key=lambda row: row[order]) if order else rows
+            contents[name] = rows
         for part in range(DELIVERIES):
             for name, rows in contents.items():
                 start, end = (len(rows) * edge // DELIVERIES for edge in (part, part + 1))
@@ -73,8 +74,23 @@ def test_each_request_is_answered_once(spark, in_instalments, awkward_dir):
     assert_same_table(replies, run_sql(streams.STREAM_SCORE_REQUESTS_SQL, awkward_dir))
 
 
+def test_each_arriving_customer_is_scored_once(spark, in_instalments, awkward_dir):
+    model = production_model(spark, awkward_dir)
+    scores = in_instalments(lambda rows, folder: score_arrivals(rows, model, folder), "churn_test")
+    assert_same_table(scores.drop(*RECORD), run_sql(streams.SCORE_STREAM_SQL, awkward_dir))
+
+
+def test_a_backlog_comes_in_bounded_batches_and_old_rows_in_it_count(spark, tmp_path):
+    for day in (20, 40, 1):
+        deliver(tmp_path, "prediction_log", [prediction(day, scored_at=at(days=day))])
+    log = stream_table(spark, str(tmp_path), "prediction_log", bytes_per_batch=1)
+    job = track_churn_rate_drift(log, f"{tmp_path}/job")
+    assert rows_of(job.finish(), "n_rows") == [(1,)] * 21
+    assert [progress.numInputRows for progress in job.queries[0].recentProgress] == [1, 1, 1]
+
+
 def test_rows_that_are_too_late_go_to_the_side_table(spark, in_instalments, awkward_dir, tmp_path):
-    drift = in_instalments(track_churn_rate_drift, "prediction_log", order="logged_at")
+    drift = in_instalments(track_churn_rate_drift, "prediction_log")
     assert_same_table(drift, run_sql(streams.STREAM_PREDICTION_DRIFT_SQL, awkward_dir))
     too_late = f"""SELECT prediction_id FROM {LABELLED_SQL}
                    WHERE logged_at > scored_at + INTERVAL 48 HOUR"""
@@ -105,7 +121,7 @@ def test_a_gap_of_exactly_the_threshold_is_no_drift(spark, tmp_path, false_alarm
 
 def test_a_running_job_updates_its_table_as_rows_arrive(spark, tmp_path):
     deliver(tmp_path, "prediction_log", [])
-    log = stream_table(spark, str(tmp_path), "prediction_log", files_per_batch=1)
+    log = stream_table(spark, str(tmp_path), "prediction_log", bytes_per_batch=1)
     job = track_quality(log, f"{tmp_path}/job", interval="100 milliseconds")
     (query,) = job.queries
     try:

@@ -1,23 +1,26 @@
 """Stored tables under repeated, late, reordered and interrupted batches."""
 
+from contextlib import contextmanager
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stayscope.operators.drift import Baseline
-from stayscope.plans.monitoring import compact_metric_files, update_daily_drift
+from stayscope.plans.monitoring import ModelMonitor, compact_metric_files, update_daily_drift
 from stayscope.plans.scoring import score_table
 from stayscope.plans.upkeep import (
-    add_predictions,
     customer_score_table,
-    label_table,
-    merge_reports,
+    update_labels,
     upsert_scores,
     upsert_scores_weekly,
 )
+from stayscope.session import shared_folder
+from stayscope.sources import files
 from stayscope.sources.incremental import BatchTable, newest_per
+from stayscope.sources.partitioned import SPARE_FILES, PartitionedTable
 from stayscope.sources.tracking import TrackingStore
 from tests.builders import (
     at,
@@ -33,6 +36,18 @@ from tests.builders import (
 )
 
 
+@contextmanager
+def stopping_at(owner: type, method: str):
+    """Let the job in the block stop when it gets to a method."""
+    stop = mock.patch.object(owner, method, side_effect=InterruptedError)
+    with stop, pytest.raises(InterruptedError):
+        yield
+
+
+def batch_of(spark, log=(), reports=()):
+    return frame(spark, "prediction_log", log), frame(spark, "churn_outcomes", reports)
+
+
 def test_snapshots_keep_the_rows_and_bound_what_a_read_opens(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint, v int", newest_per("id"), snapshot_every=3)
     for batch in range(7):
@@ -51,23 +66,26 @@ def test_scores_survive_repeats_late_rows_and_a_stop(spark, tmp_path):
         columns = "customerid", "prediction_id", "verdict", "n_predictions", "first_scored_at"
         return rows_of(table.read(), *columns)
 
-    table = customer_score_table(spark, str(tmp_path))
+    folder = str(tmp_path)
+    table = customer_score_table(spark, folder)
     first = log(prediction(1, 0.9, scored_at=at(days=2)), prediction(2, 0.5, scored_at=at(days=2)))
     second = log(
         prediction(3, 0.7, logged_at=at(days=8)), prediction(4, customerid=2, scored_at=at(days=8))
     )
     for _ in range(2):
-        upsert_scores(table, "first", first)
+        upsert_scores(first, folder)
         assert current() == [(1, 2, "stay", 2, at(days=2))]
 
     failing = second.repartition(2).withColumn(
         "model_name", F.expr("string(raise_error('stopped'))")
     )
     with pytest.raises(PySparkException):
-        upsert_scores(table, "second", failing)
+        upsert_scores(failing, folder)
+    with stopping_at(BatchTable, "apply"):
+        upsert_scores(second, folder)
     assert current() == [(1, 2, "stay", 2, at(days=2))]
 
-    upsert_scores(table, "second", second)
+    upsert_scores(second, folder)
     assert current() == [(1, 2, "stay", 3, at()), (2, 4, "churn", 1, at(days=8))]
 
 
@@ -80,6 +98,14 @@ def test_catching_up_again_in_the_middle_of_a_week(spark, tmp_path):
         assert rows_of(scores, "prediction_id", "n_predictions") == [(known - 1, known)]
 
 
+def test_rows_logged_before_the_last_run_still_count(spark, tmp_path):
+    log = [prediction(n, customerid=n, logged_at=at(days=day)) for n, day in enumerate([9, 9, 1])]
+    for known in (log[:1], log):
+        scores = upsert_scores_weekly(frame(spark, "prediction_log", known), str(tmp_path))
+    assert rows_of(scores, "customerid", "n_predictions") == [(0, 1), (1, 1), (2, 1)]
+    assert not [name for name in files.names_in(spark, shared_folder(spark)) if "backlog" in name]
+
+
 def test_half_a_batch_is_invisible_and_written_again(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     writer = spark.range(50).write.option(
@@ -92,24 +118,71 @@ def test_half_a_batch_is_invisible_and_written_again(spark, tmp_path):
 
 
 def test_later_reports_correct_filled_labels_but_never_logged_ones(spark, tmp_path):
-    def merged(*reports):
-        merge_reports(table, frame(spark, "churn_outcomes", reports))
-        return rows_of(table.read(), "prediction_id", "churn", "outcome_id", "label_source")
+    def merged(*reports, log=()):
+        labels = update_labels(*batch_of(spark, log, reports), str(tmp_path))
+        return rows_of(labels, "prediction_id", "churn", "outcome_id", "label_source")
 
-    table = label_table(spark, str(tmp_path))
     log = [
         prediction(1, churn=None), prediction(2, churn=0), prediction(3, churn=9, customerid=None)
     ]
-    add_predictions(table, frame(spark, "prediction_log", log))
+    merged(log=log)
     others = [(2, 0, None, "log"), (3, None, None, "none")]
     assert merged(outcome(10, at(days=30, microseconds=1))) == [(1, None, None, "none"), *others]
     assert merged(outcome(11, at(days=30))) == [(1, 1, 11, "outcome"), *others]
     assert merged(outcome(12, at(days=30), churn=0)) == [(1, 0, 12, "outcome"), *others]
-    add_predictions(table, frame(spark, "prediction_log", log))
+    merged(log=log)
     assert merged(outcome(11, at(days=30))) == [(1, 0, 12, "outcome"), *others]
     assert merged(outcome(5, at())) == [(1, 1, 5, "outcome"), *others]
 
 
+def test_a_report_that_comes_before_its_prediction_labels_it(spark, tmp_path):
+    with stopping_at(PartitionedTable, "upsert"):
+        update_labels(*batch_of(spark, reports=[outcome(1, at(days=1))]), str(tmp_path))
+    later = batch_of(spark, [prediction(7, churn=None)], [outcome(2, at(days=9), churn=0)])
+    assert rows_of(update_labels(*later, str(tmp_path)), "churn", "outcome_id") == [(1, 1)]
+
+
+def test_corrections_and_late_rows_restate_a_monitored_day(spark, tmp_path):
+    baseline = Baseline.fit(frame(spark, "churn_train", random_customers(50)))
+    monitor = ModelMonitor(spark, str(tmp_path), baseline)
+
+    def after(*batch):
+        monitor.apply(*batch_of(spark, *batch))
+        return rows_of(monitor.records.read(), "n_scored", "n_labelled", "tp", "fp", "actual_ratio")
+
+    sunday = {"scored_at": at(days=6, hours=23), "churn": None}
+    assert after([prediction(1, age=None, **sunday), prediction(2, 1.5)]) == [(1, 0, 0, 0, None)]
+    assert monitor.records.read().first().max_psi is None
+    assert after([], [outcome(1, at(days=36, hours=23))]) == [(1, 1, 1, 0, 1.0)]
+    correction = [prediction(3, **sunday)] * 2, [outcome(2, at(days=36, hours=23), churn=0)]
+    with stopping_at(BatchTable, "apply"):
+        after(*correction)
+    assert after(*correction) == after(*correction) == [(2, 2, 0, 2, 0.0)]
+    assert rows_of(monitor.drift.read(), "n_current") == [(1,)] * 10
+
+
+def test_a_late_batch_opens_as_few_files_as_an_early_one(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "id bigint, day string", "day", ["id"])
+    opened = []
+    for batch in range(30):
+        rows = spark.range(batch, batch + 1).selectExpr("id", "concat('a/', id DIV 12) AS day")
+        opened.append(len(table.read(table.append_new(rows)).inputFiles()))
+    assert max(opened) == max(opened[:SPARE_FILES]) == SPARE_FILES
+    assert rows_of(spark.read.parquet(str(tmp_path)), "id") == list(zip(range(30)))
+
+
+def test_a_stop_in_the_middle_of_a_rewrite_loses_nothing(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "id bigint, day string", "day", ["id"])
+    rows = spark.range(4).selectExpr("id", "IF(id < 3, 'a', 'b') AS day")
+    table.append_new(rows.where("id < 2"))
+    with stopping_at(PartitionedTable, "_clear_staging"):
+        table.upsert(rows.where("id = 2"))
+    for emptied in tmp_path.glob("day=a/*.parquet"):
+        emptied.unlink()
+    table.append_new(rows.where("id = 3"))
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_runs_are_recorded_once_and_their_params_found_by_name(spark, tmp_path):
     store = TrackingStore(spark, str(tmp_path))
     runs = [run("a", params=[("classifier__C", "10")]), run("b", experiment="Team/B")]
@@ -134,6 +207,8 @@ def test_late_metric_files_join_their_date(spark, tmp_path):
 
     assert [compact(*range(20), 0), compact(*range(20)), compact(19, 20)] == [20, 20, 21]
     assert len(list(tmp_path.glob("run_date=2025-03-01/*.parquet"))) == 2
+    assert [compact(late) for late in range(21, 41)] == list(range(22, 42))
+    assert len(list(tmp_path.glob("run_date=2025-03-01/*.parquet"))) <= SPARE_FILES
 
 
 def test_recomputing_a_day_replaces_that_day_only(spark, tmp_path):

@@ -14,7 +14,7 @@ from stayscope.llm.dom import PARAGRAPHS, Block, Element, parse_html
 from stayscope.llm.tree_matching import assign_slots, encode_shape, fold_repeats, stable_hash
 
 RUNNING_TEXT = PARAGRAPHS | {"ul", "ol", "dl", "figure"}
-LINK_HOLDERS = {"div", "section", "ul", "ol", "table"}
+BOXES = {"div", "section", "ul", "ol", "table"}
 # A region counts this many times more for a headline, and again for being marked as the article.
 MARK_FACTOR = 3
 # Of siblings that look alike, one is the article only if it holds this share of their prose.
@@ -31,6 +31,9 @@ class Wrapper(NamedTuple):
     mean_prose: dict[int, float]
     constants: frozenset[tuple[int, int]]
 
+    def is_constant(self, slot: int, block: Block) -> bool:
+        return (slot, stable_hash(block.text)) in self.constants
+
 
 class Page:
     """A parsed page. ``furniture`` holds what its markup sets apart from the article."""
@@ -73,34 +76,37 @@ class Page:
         return stable_hash("\n".join(block.text for element in own for block in element.blocks))
 
     def main_text(self, wrapper: Wrapper) -> str:
-        slots = assign_slots(self.shape, wrapper.reference or self.shape)
+        slots = dict(zip(self.elements, assign_slots(self.shape, wrapper.reference or self.shape)))
         varying = {
-            element: [
-                block
-                for block in element.blocks
-                if (slot, stable_hash(block.text)) not in wrapper.constants
-            ]
-            for element, slot in zip(self.elements, slots)
+            element: [block for block in element.blocks if not wrapper.is_constant(slot, block)]
+            for element, slot in slots.items()
             if element not in self.furniture
         }
-        own = self._totals(lambda element: sum(block.prose for block in varying[element]))
-        weights = dict(own)
-        for element, slot in zip(self.elements, slots):
+        chars = self._totals(lambda element: sum(len(block.text) for block in varying[element]))
+        prose = self._totals(lambda element: sum(block.prose for block in varying[element]))
+        weights = {}
+        for element, slot in slots.items():
             # What the slot holds across the host counts as much as what it holds on this page.
-            constant = self.prose[element] - own[element]
-            weights[element] += max(wrapper.mean_prose.get(slot, self.prose[element]) - constant, 0)
-
-        headlines = {
-            element for element in varying if element.markup.tag == "h1" and varying[element]
-        }
+            usual = wrapper.mean_prose.get(slot, self.prose[element])
+            constant = self.prose[element] - prose[element]
+            weights[element] = prose[element] + max(usual - constant, 0)
+        headlines = {each for each, blocks in varying.items() if blocks and each.markup.tag == "h1"}
         region = self._main_region(weights, headlines)
-        chars = self._totals(lambda element: sum(len(block.text) for block in varying[element]))
+
+        def is_inset(box: Element) -> bool:
+            """A list of links, or a lesser box that the template labels, as it does comments."""
+            if prose[box] < (1 - LINK_LIST_SHARE) * chars[box]:
+                return True
+            inside = [each for each in box.walk() if each.blocks and each in varying]
+            opening = min(inside, key=lambda each: each.blocks[0])
+            is_labelled = opening.blocks[:1] != varying[opening][:1]
+            is_lesser = 2 * weights[box] < weights[region] and headlines.isdisjoint(inside)
+            return is_labelled and is_lesser
 
         def content(element: Element) -> Iterator[Block]:
             yield from varying[element]
             for child in element.children:
-                is_links = own[child] < (1 - LINK_LIST_SHARE) * chars[child]
-                if chars[child] and not (is_links and child.markup.tag in LINK_HOLDERS):
+                if chars[child] and not (child.markup.tag in BOXES and is_inset(child)):
                     yield from content(child)
 
         blocks = sorted(content(region))

@@ -139,3 +139,17 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = f"""n_words < {quality_rules.MIN_WORDS}
         OR 100 * n_repeat_words > {quality_rules.MAX_REPEAT_PERCENT} * n_words AS base_failed"""
     return judged.selectExpr("doc_id", *reported, base_failed, "kept")
+
+
+QUERIES = (
+    document_languages,
+    document_quality,
+    page_texts,
+    nearest_embeddings,
+    near_duplicates,
+    repeated_passages,
+    personal_data,
+    source_mixture,
+    packed_sequences,
+    rule_verdicts,
+)

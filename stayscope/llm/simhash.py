@@ -63,11 +63,11 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
-    return with_computed(
-        docs, lambda values: [
-            simhash(values, shingle_words)
-        ], "fingerprint bigint", utf8_bytes("text")
-    )
+
+    def compute(values: pa.Array) -> list[np.ndarray]:
+        return [simhash(values, shingle_words)]
+
+    return with_computed(docs, compute, "fingerprint bigint", utf8_bytes("text"))
 
 
 def group_fingerprints(

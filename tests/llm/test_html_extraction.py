@@ -30,6 +30,9 @@ LAYOUTS = {
         <div>{comments}</div><div><p>{legal}</p></div></div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}
         <tr><td>{legal}</table>""",
+    "inset": """<div class="k1">{menu}</div><div class="q2"><h1>{title}</h1>
+        <div class="z3"><div>Paid for</div><p>{advert}</div>{body}
+        <div class="w4"><h3>Have your say</h3>{comments}</div></div>""",
 }
 
 

@@ -4,24 +4,16 @@ import pytest
 
 import corpus_pipeline
 from stayscope.llm import queries
+from stayscope.llm.__main__ import main
 from stayscope.llm.frames import staged
 
-QUERIES = [
-    queries.document_languages,
-    queries.document_quality,
-    queries.page_texts,
-    queries.nearest_embeddings,
-    queries.near_duplicates,
-    queries.repeated_passages,
-    queries.personal_data,
-    queries.source_mixture,
-    queries.packed_sequences,
-    queries.rule_verdicts,
-    corpus_pipeline.run,
-]
-
-
-@pytest.mark.parametrize("query", QUERIES)
+
+def test_a_query_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["rule_verdicts", "--data-dir", small_dir, "--output", f"{tmp_path}/verdicts"])
+    assert spark.read.parquet(f"{tmp_path}/verdicts").where("kept").count() > 100
+
+
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 

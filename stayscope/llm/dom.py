@@ -206,7 +206,7 @@ def parse_html(html: str) -> Element:
     Elements nested deeper than ``MAX_DEPTH`` become siblings, as they do in browsers.
     """
     builder = _TreeBuilder()
-    parts = _MARKUP.split(_HUGE_REFERENCE.sub("�", html.removeprefix("﻿")))
+    parts = _MARKUP.split(_HUGE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     builder.add_text(parts[0])
     for closes, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closes:

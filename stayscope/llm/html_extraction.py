@@ -40,14 +40,14 @@ def _outline(htmls: pa.Array) -> list[list]:
     return [identities, shapes, elements]
 
 
-def _align(shapes: pa.Array, references: pa.Array) -> list[list]:
-    return [list(map(assign_slots, shapes.to_pylist(), references.to_pylist()))]
+def _align(shapes: pa.Array, exemplars: pa.Array) -> list[list]:
+    return [list(map(assign_slots, shapes.to_pylist(), exemplars.to_pylist()))]
 
 
 def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float = 0.8) -> DataFrame:
     """Learn one wrapper per host from the ``url`` and whole ``html`` of all its pages.
 
-    A row has the ``host``, its number of ``pages``, its ``reference`` tree, and for each of its
+    A row has the ``host``, its number of ``pages``, its ``exemplar`` tree, and for each of its
     common ``slots`` the mean prose below it and the hashes of its constant texts. A text is
     constant if ``constant_share`` of the pages with that slot have it there, and at least
     ``min_pages`` do. Copies of a page count once. Hosts with fewer pages, and pages without a host,
@@ -60,18 +60,18 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float
         .agg(F.min(F.struct("shape", "elements")).alias("outline"))
         .select("host", "outline.*")
     )
-    references = checkpointed(
+    exemplars = checkpointed(
         outlines.groupBy("host", "shape")
         .count()
         .groupBy("host")
         .agg(
-            F.expr("sum(count) AS pages"), F.expr("max_by(shape, (count, md5(shape))) AS reference")
+            F.expr("sum(count) AS pages"), F.expr("max_by(shape, (count, md5(shape))) AS exemplar")
         )
         .where(F.col("pages") >= min_pages)
     )
-    paired = join_lookup(outlines, references, ["host"]).where("reference IS NOT NULL")
+    paired = join_lookup(outlines, exemplars, ["host"]).where("exemplar IS NOT NULL")
     filled = (
-        with_computed(paired, _align, "slots array<bigint>", "shape", "reference")
+        with_computed(paired, _align, "slots array<bigint>", "shape", "exemplar")
         .selectExpr("host", "pages", "inline(arrays_zip(slots, elements))")
         .selectExpr("host", "pages", "slots AS slot", "elements.*")
     )
@@ -97,7 +97,7 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float
             F.sort_array(F.collect_list(F.struct("slot", "mean_prose", "constants"))).alias("slots")
         )
     )
-    return references.join(slots, "host")
+    return exemplars.join(slots, "host")
 
 
 @lru_cache(maxsize=256)
@@ -106,7 +106,7 @@ def _decode_wrapper(encoded: str | None) -> Wrapper:
         return Wrapper(None, {}, frozenset())
     parts = json.loads(encoded)
     return Wrapper(
-        parts["reference"],
+        parts["exemplar"],
         {slot["slot"]: slot["mean_prose"] for slot in parts["slots"]},
         frozenset((slot["slot"], text) for slot in parts["slots"] for text in slot["constants"]),
     )
@@ -130,7 +130,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
         F.coalesce(site_of("url")[0], unmatched).alias("host"),
         F.struct(*other_columns(pages, ["text"])).alias("page"),
     )
-    encoded = wrappers.select("host", F.to_json(F.struct("reference", "slots")).alias("wrapper"))
+    encoded = wrappers.select("host", F.to_json(F.struct("exemplar", "slots")).alias("wrapper"))
     wrapped = join_lookup(hosted, encoded, ["host"])
     extracted = with_computed(wrapped, _extract, "text string", utf8_bytes("page.html"), "wrapper")
     return extracted.select("page.*", "text")

@@ -25,9 +25,9 @@ LINK_LIST_SHARE = 0.7
 
 
 class Wrapper(NamedTuple):
-    """A host's reference shape, the mean prose under each slot, and its (slot, hash) constants."""
+    """A host's exemplar shape, the mean prose under each slot, and its (slot, hash) constants."""
 
-    reference: str | None
+    exemplar: str | None
     mean_prose: dict[int, float]
     constants: frozenset[tuple[int, int]]
 
@@ -76,7 +76,7 @@ class Page:
         return stable_hash("\n".join(block.text for element in own for block in element.blocks))
 
     def main_text(self, wrapper: Wrapper) -> str:
-        slots = dict(zip(self.elements, assign_slots(self.shape, wrapper.reference or self.shape)))
+        slots = dict(zip(self.elements, assign_slots(self.shape, wrapper.exemplar or self.shape)))
         varying = {
             element: [block for block in element.blocks if not wrapper.is_constant(slot, block)]
             for element, slot in slots.items()

@@ -58,5 +58,5 @@ CUES = {
 # Words that announce a number or code of a thing rather than of a person.
 COUNTER_CUES = _words(
     """version release build isbn issn doi order invoice serial sku part model tracking ticket
-    reference ref commit checksum sha md5 hash uuid timestamp pages"""
+    ref commit checksum sha md5 hash uuid timestamp pages"""
 )

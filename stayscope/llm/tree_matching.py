@@ -1,6 +1,6 @@
 """Aligning the trees of two pages by simple tree matching (Yang, 1991).
 
-A page's shape is its tree without the text. Aligning it with the reference shape of its host puts
+A page's shape is its tree without the text. Aligning it with the exemplar shape of its host puts
 each element into a slot, a number that the corresponding elements of all the host's pages share.
 """
 
@@ -109,11 +109,11 @@ class _Matcher:
 
 
 @lru_cache(maxsize=256)
-def assign_slots(shape: str, reference: str) -> list[int]:
+def assign_slots(shape: str, exemplar: str) -> list[int]:
     """The slot of each element of an encoded shape, parents first. The root is slot 0.
 
     An element without a partner gets its slot from its parent's and its own tag and names, so that
-    optional parts which the reference lacks still line up across the other pages.
+    optional parts which the exemplar lacks still line up across the other pages.
     """
     matcher, slots = _Matcher(), []
 
@@ -127,5 +127,5 @@ def assign_slots(shape: str, reference: str) -> list[int]:
             else:
                 visit(child, None, stable_hash(f"{slot} {matcher.nodes[child][:2]}"))
 
-    visit(matcher.add(json.loads(shape)), matcher.add(json.loads(reference)), 0)
+    visit(matcher.add(json.loads(shape)), matcher.add(json.loads(exemplar)), 0)
     return slots

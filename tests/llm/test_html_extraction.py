@@ -95,18 +95,18 @@ SOUP = st.lists(st.sampled_from(PIECES.split()), max_size=40)
 
 @given(SOUP, SOUP)
 def test_any_tag_soup_aligns_with_any_other(ours, theirs):
-    page, reference = Page("".join(ours).encode()), Page("".join(theirs).encode())
-    assert len(assign_slots(page.shape, reference.shape)) == len(page.elements)
-    assert "\n\n" not in page.main_text(Wrapper(reference.shape, {}, frozenset()))
+    page, exemplar = Page("".join(ours).encode()), Page("".join(theirs).encode())
+    assert len(assign_slots(page.shape, exemplar.shape)) == len(page.elements)
+    assert "\n\n" not in page.main_text(Wrapper(exemplar.shape, {}, frozenset()))
 
 
 def test_an_inserted_element_does_not_shift_the_slots():
     parts = ["<div><ul><li>a</ul></div>", "<div><h1>b</h1><p>c</div>", "<div>d</div>"]
-    reference, page = Page("".join(parts).encode()), Page(
+    exemplar, page = Page("".join(parts).encode()), Page(
         "".join(["<div>e</div>", *parts]).encode()
     )
-    root, inserted, *rest = assign_slots(page.shape, reference.shape)
-    assert [root, *rest] == assign_slots(reference.shape, reference.shape) and inserted not in rest
+    root, inserted, *rest = assign_slots(page.shape, exemplar.shape)
+    assert [root, *rest] == assign_slots(exemplar.shape, exemplar.shape) and inserted not in rest
 
 
 def test_wrappers_find_the_articles_of_all_layouts(spark):

@@ -18,7 +18,7 @@ from stayscope.llm.tokens import Encoder, tokenizer_file
 from stayscope.sources.tables import small_table
 from tests.llm.corpora import awkward_rows, documents, prose
 
-PIECES = [*"aJΣİé̌́ \x1c\x0b 7'.,\n#𝄞", "'s", "'LL", "word", "<|endoftext|>", "<|"]
+PIECES = [*"aJΣİé\u030c\u0301\u00a0\x1c\x0b 7'.,\n#𝄞", "'s", "'LL", "word", "<|endoftext|>", "<|"]
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 

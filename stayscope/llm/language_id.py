@@ -70,7 +70,7 @@ class LanguageModel:
         starts = texts.offsets[owners] + WINDOW_BYTES * counting_within(counts)
         widths = np.minimum(texts.offsets[owners + 1] - starts, WINDOW_BYTES)
         widest_first = np.argsort(-widths, kind="stable")
-        at_once = max(UNITS_AT_ONCE // self.network.inputs.shape[-1], 1)
+        at_once = max(UNITS_AT_ONCE // max(self.network.readout.shape), 1)
         for first in range(0, len(owners), at_once):
             block = widest_first[first : first + at_once]
             width = widths[block[0]]

@@ -101,7 +101,8 @@ def compare_models(customers: DataFrame, saved_models: DataFrame) -> DataFrame:
 def cells_per_model(rows: DataFrame, saved_models: DataFrame) -> DataFrame:
     """The confusion cells of every model on labelled, complete rows."""
     cells = confusion_cells(scores_by_saved_model(checkpointed(rows), saved_models), ["run_id"])
-    return saved_models.select("run_id", "model_name").join(cells, "run_id", "left").fillna(0)
+    names = saved_models.select("run_id", "model_name").distinct()
+    return names.join(cells, "run_id", "left").fillna(0)
 
 
 def area_per_model(rows: DataFrame, saved_models: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def curve_per_model(rows: DataFrame, saved_models: DataFrame, decimals: int = 9)
     points = roc_points(roc_steps(rounded, model))
     if rows.isEmpty():
         origins = saved_models.selectExpr(*model, "0L AS point_no", "0L AS fp", "0L AS tp")
-        points = points.unionByName(origins, allowMissingColumns=True)
+        points = points.unionByName(origins.distinct(), allowMissingColumns=True)
     return points.select("run_id", "point_no", "model_name", "threshold", "fp", "tp", "fpr", "tpr")
 
 

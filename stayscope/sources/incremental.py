@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -51,7 +51,7 @@ class BatchTable:
     snapshot_every: int = 20
 
     def read(self) -> DataFrame:
-        live = self._live_parts()
+        live = list(self._live_parts())
         rows = self._stored(live)
         return (self.merge(rows) if self.merge and len(live) > 1 else rows).select(*self._columns())
 
@@ -67,12 +67,11 @@ class BatchTable:
             raise ValueError(f"a batch name must be fit to name a folder: {name!r}")
         if self.applied([name]):
             return False
-        parts = self._live_parts()
-        number = parts[-1].number + 1 if parts else 1
+        number = 1 + next((part.number for part in self._live_parts()), 0)
         kind = "snapshot" if self.merge and number % self.snapshot_every == 0 else "changes"
         numbered = [*self._columns(), F.lit(number).alias("batch_no")]
         if kind == "snapshot":
-            rows = self.merge(self._stored(parts).union(rows.select(*numbered)))
+            rows = self.merge(self._stored(list(self._live_parts())).union(rows.select(*numbered)))
         # Each attempt has a folder of its own, so the remains of a stopped one do no harm.
         folder = f"{self.path}/{number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{name}"
         rows.select(*numbered).write.option(MARK_COMPLETE, "true").parquet(folder)
@@ -88,15 +87,13 @@ class BatchTable:
                 parts.append(_Part(f"{self.path}/{folder}", int(found[1]), found[2], found[3]))
         return parts
 
-    def _live_parts(self) -> list[_Part]:
-        """The last snapshot and the complete batches after it. No older folder is opened."""
-        live = []
+    def _live_parts(self) -> Iterator[_Part]:
+        """The complete batches from the newest back to a snapshot. No older folder is opened."""
         for part in reversed(self._attempts()):
             if files.is_finished(self.spark, part.path):
-                live.append(part)
+                yield part
                 if part.kind == "snapshot":
-                    break
-        return live[::-1]
+                    return
 
     def _stored(self, parts: list[_Part]) -> DataFrame:
         schema = f"{self.schema}, batch_no int"

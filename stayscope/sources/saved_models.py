@@ -1,15 +1,19 @@
-"""Models as rows of a table: coefficients in ``terms`` and trees in ``nodes``."""
+"""Models as rows of a table: coefficients in ``terms`` and trees in ``nodes``.
+
+The nodes of a large model continue in further rows with the same ``run_id``.
+"""
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stayscope.models.model import MAX_NODES, ChurnModel
+from stayscope.models.model import ChurnModel, require_shareable
 from stayscope.models.trees import LEAF, Tree
 from stayscope.operators.scaling import Scaler
 from stayscope.schema import FEATURES
@@ -19,6 +23,8 @@ from stayscope.sources.tables import SCHEMAS
 GROUP_NODES = 2_000_000
 GROUP_MODELS = 100
 
+NODES_PER_ROW = 50_000
+
 _FEATURE_NUMBERS = {name: number for number, name in enumerate(FEATURES)}
 
 
@@ -41,11 +47,13 @@ def _read_trees(nodes: pa.StructArray) -> list[Tree]:
 
 
 def load_models(saved_models: DataFrame) -> list[ChurnModel]:
-    """The models in a few chosen rows, in order of run id. An oversized one fails in its task."""
-    fits = F.assert_true(F.size("nodes") <= MAX_NODES, f"a model has more than {MAX_NODES} nodes")
-    stored = saved_models.where(fits.isNull()).toArrow().sort_by("run_id")
+    """A few chosen models, in order of run id. Their size is checked before they are fetched."""
+    require_shareable(sum(size for (size,) in saved_models.select(F.size("nodes")).collect()))
+    stored = saved_models.toArrow()
     models = []
-    for row, nodes in zip(stored.drop_columns("nodes").to_pylist(), stored["nodes"]):
+    for run_id in sorted(stored["run_id"].unique().to_pylist()):
+        own = stored.filter(pc.field("run_id") == run_id)
+        row = own.drop_columns("nodes").to_pylist()[0]
         terms = {term.pop("feature"): list(term.values()) for term in row["terms"]}
         center, spread, weight, square_weight = np.array([terms[name] for name in FEATURES]).T
         models.append(
@@ -56,7 +64,7 @@ def load_models(saved_models: DataFrame) -> list[ChurnModel]:
                 intercept=row["intercept"],
                 weight=weight,
                 square_weight=square_weight,
-                trees=_read_trees(nodes.values),
+                trees=_read_trees(own["nodes"].combine_chunks().flatten()),
                 run_id=row["run_id"],
             )
         )
@@ -72,7 +80,8 @@ def model_groups(saved_models: DataFrame, max_nodes: int = GROUP_NODES) -> Itera
         return load_models(saved_models.where(F.col("run_id").isin(run_ids)))
 
     group, nodes = [], 0
-    for run_id, size in saved_models.selectExpr("run_id", "size(nodes)").toLocalIterator():
+    sizes = saved_models.groupBy("run_id").agg(F.sum(F.size("nodes")))
+    for run_id, size in sizes.toLocalIterator():
         if group and (nodes + size > max_nodes or len(group) == GROUP_MODELS):
             yield load(group)
             group, nodes = [], 0
@@ -97,7 +106,7 @@ def _tree_nodes(tree_no: int, tree: Tree, node_type: pa.StructType) -> pa.Struct
 
 
 def model_table(spark: SparkSession, models: Sequence[ChurnModel]) -> DataFrame:
-    """One row per model, in the layout that ``load_models`` reads."""
+    """The models in the layout that ``load_models`` reads."""
     struct = StructType.fromDDL(SCHEMAS["saved_models"])
     schema = to_arrow_schema(struct)
     node_type = schema.field("nodes").type.value_type
@@ -108,6 +117,8 @@ def model_table(spark: SparkSession, models: Sequence[ChurnModel]) -> DataFrame:
         trees = [_tree_nodes(number, tree, node_type) for number, tree in enumerate(model.trees)]
         nodes = pa.chunked_array(trees, node_type).combine_chunks()
         values = [model.run_id, model.model_name, model.link, model.intercept, list(terms)]
-        columns = [*([value] for value in values), pa.ListArray.from_arrays([0, len(nodes)], nodes)]
-        rows.append(pa.table(columns, schema=schema))
+        for first in range(0, max(len(nodes), 1), NODES_PER_ROW):
+            bounds = [first, min(first + NODES_PER_ROW, len(nodes))]
+            columns = [*([value] for value in values), pa.ListArray.from_arrays(bounds, nodes)]
+            rows.append(pa.table(columns, schema=schema))
     return spark.createDataFrame(pa.concat_tables(rows), struct)

@@ -16,7 +16,8 @@ from stayscope.operators.scoring import cells_per_model, scores_by_saved_model
 from stayscope.queries.catalogue import all_queries
 from stayscope.queries.inputs import usable_split
 from stayscope.session import shared_folder, spread_evenly
-from stayscope.sources.saved_models import model_groups
+from stayscope.sources import saved_models
+from stayscope.sources.saved_models import load_models, model_groups, model_table
 from stayscope.sources.tables import read_table
 from stayscope.streaming.runtime import thin_copies
 from tests.builders import frame, random_customers
@@ -129,6 +130,18 @@ def test_models_too_large_to_share_at_once_give_the_same_scores(spark, awkward_d
     )
 
 
+def test_a_large_model_is_stored_in_many_rows_and_scores_as_before(spark, awkward_dir, monkeypatch):
+    rows = usable_split(spark, awkward_dir, "test")
+    whole = read_table(spark, awkward_dir, "saved_models")
+    monkeypatch.setattr(saved_models, "NODES_PER_ROW", 7)
+    in_parts = model_table(spark, load_models(whole))
+    assert in_parts.count() > whole.count()
+    assert_same_table(cells_per_model(rows, in_parts), cells_per_model(rows, whole))
+    monkeypatch.setattr(model_format, "MAX_NODES", 7)
+    with pytest.raises(ValueError, match="exceed the limit"):
+        load_models(in_parts)
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     rows = spark.range(30_000, numPartitions=1).selectExpr("IF(id < 10, id, -1) AS id")
     thinned = thin_copies(rows)

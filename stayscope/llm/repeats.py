@@ -22,7 +22,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -37,7 +37,7 @@ MIN_LENGTH = 200
 BLOCK_SEGMENTS = 4096
 
 # ``version`` tells different texts apart that were given the same id.
-_DOCUMENT = ["doc_id", "version"]
+DOCUMENT = ["doc_id", "version"]
 _SEGMENT_SCHEMA = "start bigint, windows bigint, anchor bigint, key bigint, times bigint"
 _CONTENT_SCHEMA = "segment binary, content binary"
 _SUFFIX = pa.struct({"segment": pa.binary(), "offset": pa.int32(), "longest": pa.int32()})
@@ -72,7 +72,7 @@ def _list_keys(window: int, gram: int, batches: Iterator) -> Iterator[pa.RecordB
     for rows in _in_slices(batches, 2**21):
         texts = Texts(rows["content"])
         segments = fold_periods(cut_segments(texts, window, gram), texts, window)
-        yield pa.record_batch(_segment_columns(rows, _DOCUMENT, segments))
+        yield pa.record_batch(_segment_columns(rows, DOCUMENT, segments))
 
 
 def _list_shared(window: int, gram: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
@@ -83,7 +83,7 @@ def _list_shared(window: int, gram: int, batches: Iterator) -> Iterator[pa.Recor
         owners = pc.list_parent_indices(lone).to_numpy()
         is_lone[texts.offsets[owners] + lone.flatten().to_numpy()] = True
         segments = segments.subset(~is_lone[texts.offsets[segments.owner] + segments.start])
-        columns = _segment_columns(rows, _DOCUMENT, segments)
+        columns = _segment_columns(rows, DOCUMENT, segments)
         yield pa.record_batch(columns | _content_columns(segments, texts, window, gram))
 
 
@@ -133,18 +133,15 @@ def _scan_block(window: int, block: pa.Table) -> pa.Table:
     return pa.table({"suffixes": all_suffixes, "repeats": all_repeats}, _TREE)
 
 
-def _join_by_document(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def join_by_document(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """A left join in which a null id matches itself."""
     lookup = lookup.withColumnsRenamed({"doc_id": "found_id", "version": "found_version"})
     same = F.expr("doc_id <=> found_id AND version = found_version")
     return rows.join(lookup, same, "left").drop("found_id", "found_version")
 
 
-def _shared_segments(docs: DataFrame, window: int, gram: int) -> DataFrame:
+def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """Every occurrence of a segment whose key is not alone in the corpus, with its bytes."""
-    texts = docs.select(
-        "doc_id", F.hash("text").alias("version"), utf8_bytes("text").alias("content")
-    )
     schema = f"doc_id {texts.dtypes[0][1]}, version int, {_SEGMENT_SCHEMA}"
     # The lone keys are looked for, not the shared ones: that needs no join on keys, however common.
     lone = (
@@ -152,14 +149,14 @@ def _shared_segments(docs: DataFrame, window: int, gram: int) -> DataFrame:
         .groupBy("key")
         .agg(
             F.sum("times").alias("copies"),
-            *(F.max(name).alias(name) for name in [*_DOCUMENT, "start", "windows"]),
+            *(F.max(name).alias(name) for name in [*DOCUMENT, "start", "windows"]),
         )
         .where("copies = 1")
-        .groupBy(*_DOCUMENT)
+        .groupBy(*DOCUMENT)
         .agg(F.collect_list("start").alias("lone_starts"), F.sum("windows").alias("lone_windows"))
     )
     return (
-        _join_by_document(texts, lone)
+        join_by_document(texts, lone)
         .where(f"zeroifnull(lone_windows) <= length(content) - {window}")
         .mapInArrow(partial(_list_shared, window, gram), f"{schema}, {_CONTENT_SCHEMA}")
     )
@@ -182,12 +179,13 @@ class RepeatIndex:
 
     ``trees`` has a row per interval tree, with its suffixes in order and its repeats as ranges of
     them. ``parts`` places each segment that came from cutting again within its ``origin``, and
-    ``occurrences`` places those, and the segments that were left whole, in the documents.
+    ``occurrences`` places those, and the segments that were left whole, in the ``texts``.
     """
 
     trees: DataFrame
     parts: DataFrame | None
     occurrences: DataFrame
+    texts: DataFrame
 
     def covered_ranges(self) -> DataFrame:
         """Byte ranges of documents, possibly overlapping, that cover exactly the repeats."""
@@ -208,62 +206,9 @@ class RepeatIndex:
             join_lookup(self.occurrences, covered, ["segment"])
             .where("low IS NOT NULL")
             .selectExpr(
-                *_DOCUMENT, "start + low AS start", "start + high + (times - 1) * windows AS end"
-            )
-        )
-
-    def groups(self) -> DataFrame:
-        """Per occurrence: ``group_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start``.
-
-        A group lists all occurrences of its passage, and the passage goes on across segments for as
-        long as they stay the same. Where it runs into a stretch of more than the minimum length
-        that further documents have too, it may be given as two groups, before and after.
-        """
-        members = self.trees.selectExpr("suffixes", "inline(repeats)").selectExpr(
-            "xxhash64(suffixes[first], length) AS group_id",
-            "length",
-            "inline(slice(suffixes, first + 1, size))",
-        )
-        members = members.drop("longest")
-        if self.parts is not None:
-            in_origins = members.join(self.parts, "segment").selectExpr(
-                "group_id", "length", "origin AS segment", "shift + offset AS offset"
-            )
-            members = members.unionByName(in_origins)
-        places = (
-            members.join(self.occurrences, "segment")
-            .selectExpr("*", "explode(sequence(0L, times - 1)) AS turn")
-            .selectExpr(
-                "group_id", "length", *_DOCUMENT, "start + offset + turn * windows AS start"
+                *DOCUMENT, "start + low AS start", "start + high + (times - 1) * windows AS end"
             )
         )
-        return _join_across_segments(staged(places, "repeat-occurrences"))
-
-
-def _join_across_segments(places: DataFrame) -> DataFrame:
-    """Merge overlapping groups whose occurrences are the same but for a common shift."""
-    firsts = places.groupBy("group_id").agg(F.min(F.struct(*_DOCUMENT, "start")).alias("first"))
-    shifted = F.expr("xxhash64(doc_id, version, start - first.start)").cast("decimal(28)")
-    layouts = (
-        join_lookup(places, firsts, ["group_id"])
-        .groupBy("group_id", "length", "first")
-        .agg(F.count("*").alias("n_occurrences"), F.sum(shifted).alias("layout"))
-        .selectExpr("group_id", "n_occurrences", "layout", "first.*", "first.start + length AS end")
-    )
-    chain = ["layout", "n_occurrences", *_DOCUMENT]
-    along = Window.partitionBy(*chain).orderBy("start")
-    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    passages = (
-        layouts.withColumn("after_gap", F.col("start") > reached)
-        .withColumn("passage", F.count_if("after_gap").over(along))
-        .groupBy(*chain, "passage")
-        .agg(
-            F.expr("min_by(group_id, start) AS group_id"), F.expr("max(end) - min(start) AS length")
-        )
-        .select("group_id", "length", "n_occurrences")
-    )
-    whole = join_lookup(places.drop("length"), passages, ["group_id"]).where("length IS NOT NULL")
-    return whole.select("group_id", "length", "n_occurrences", "doc_id", "start")
 
 
 def index_repeats(
@@ -279,7 +224,9 @@ def index_repeats(
         raise ValueError("min_length must be at least 1")
     ship_package(docs.sparkSession)
     first_gram, *longer_grams = _gram_lengths(min_length)
-    occurrences = staged(_shared_segments(docs, min_length, first_gram), "shared-segments")
+    version, content = F.hash("text").alias("version"), utf8_bytes("text").alias("content")
+    texts = docs.select("doc_id", version, content)
+    occurrences = staged(_shared_segments(texts, min_length, first_gram), "shared-segments")
     distinct = _merge_equal(occurrences, "times")
     pieces = distinct.selectExpr("*", "segment AS origin", "0L AS shift")
     trees, parts = [], []
@@ -305,7 +252,8 @@ def index_repeats(
     return RepeatIndex(
         trees=reduce(DataFrame.unionByName, trees),
         parts=reduce(DataFrame.unionByName, parts) if parts else None,
-        occurrences=occurrences.select("segment", *_DOCUMENT, "start", "windows", "times"),
+        occurrences=occurrences.select("segment", *DOCUMENT, "start", "windows", "times"),
+        texts=texts,
     )
 
 
@@ -334,12 +282,12 @@ def remove_repeats(docs: DataFrame, index: RepeatIndex) -> DataFrame:
     """
     ranges = (
         index.covered_ranges()
-        .groupBy(*_DOCUMENT)
+        .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
     )
     carried = F.struct(*other_columns(docs, ["removed_spans", "kept_bytes"])).alias("doc")
     cut = with_computed(
-        _join_by_document(docs.select("doc_id", F.hash("text").alias("version"), carried), ranges),
+        join_by_document(docs.select("doc_id", F.hash("text").alias("version"), carried), ranges),
         _cut_out,
         "removed_spans array<struct<start: bigint, end: bigint>>, kept_bytes binary",
         utf8_bytes("doc.text"),

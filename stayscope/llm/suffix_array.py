@@ -33,7 +33,8 @@ class Repeat(NamedTuple):
     size: int
 
 
-def _common_prefix(left: bytes, right: bytes, min_length: int) -> int:
+def common_prefix(left: bytes, right: bytes, min_length: int = 0) -> int:
+    """How many leading bytes agree, or 0 if they are fewer than ``min_length``."""
     if left[:min_length] != right[:min_length]:
         return 0
     length = min(len(left), len(right))
@@ -56,7 +57,7 @@ def enhanced_suffix_array(
             offset,
             len(text),
             strings[string][offset - 1] if offset else DIVERSE,
-            _common_prefix(text, after, min_length),
+            common_prefix(text, after, min_length),
         )
         for (text, string, offset), after in zip(ordered, following)
     ]

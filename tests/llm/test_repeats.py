@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stayscope.llm import queries
+from stayscope.llm.repeat_groups import repeat_groups
 from stayscope.llm.repeats import index_repeats, remove_repeats
 from stayscope.llm.suffix_array import enhanced_suffix_array, interval_trees
 from stayscope.llm.texts import Texts
@@ -104,7 +105,8 @@ def test_a_group_is_a_whole_passage_with_all_its_occurrences(spark):
     passage, copied = prose(1, 300), prose(2, 200)
     texts = [f"1{passage}2", f"33{passage}4{passage}", passage + "5", copied, copied, prose(3, 200)]
     groups = defaultdict(list)
-    for row in index_repeats(documents(spark, texts)).groups().orderBy("doc_id", "start").collect():
+    index = index_repeats(documents(spark, texts))
+    for row in repeat_groups(index).orderBy("doc_id", "start").collect():
         groups[row.length, row.n_occurrences, row.group_id].append((row.doc_id, row.start))
     assert sorted((*key[:2], places) for key, places in groups.items()) == [
         (len(copied), 2, [(3, 0), (4, 0)]),
@@ -112,6 +114,21 @@ def test_a_group_is_a_whole_passage_with_all_its_occurrences(spark):
     ]
 
 
+def test_groups_are_maximal_and_complete_where_passages_nest(spark):
+    a, b, c, wide = (prose(seed, 9) for seed in range(4))
+    texts = [a + wide + b, a + wide + b + "!", a + wide + c, f"-{wide}-", c + wide[:30], "xyz" * 15]
+    contents, groups = [text.encode() for text in texts], defaultdict(set)
+    for row in repeat_groups(index_repeats(documents(spark, texts), 12, 2)).collect():
+        text = contents[row.doc_id]
+        groups[row.group_id, text[row.start : row.start + row.length]].add((text, row.start))
+    found = {passage: places for (_, passage), places in groups.items()}
+    maximal = maximal_repeats_by_hand(contents, 12)
+    assert len(found) == len(groups) and all(maximal[each] == found[each] for each in found)
+    windows = Counter(text[i : i + 12] for text in contents for i in range(len(text) - 11))
+    for window, count in windows.items():
+        assert count == 1 or any(window in each and len(found[each]) == count for each in found)
+
+
 def test_repeated_passages_of_awkward_rows(spark, corpus_dir):
     ids, texts, *_ = zip(*awkward_rows())
     expected = Counter()

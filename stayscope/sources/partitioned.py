@@ -59,9 +59,12 @@ class PartitionedTable:
         """Add the rows, in place of any that have their key."""
         self.restore()
         rows = checkpointed(rows.select(*self._columns()))
-        if touched := self._sizes(rows):
+        touched = self._sizes(rows)
+        if self._folders(touched):
             unchanged = self.read(touched).join(rows, list(self.key), "left_anti")
             self._rewrite(rows.unionByName(unchanged))
+        elif touched:
+            self._append(rows, touched)
 
     def restore(self) -> None:
         """Bring back the rows of partitions that a stop caught while they were being replaced."""
@@ -98,12 +101,15 @@ class PartitionedTable:
         rows = checkpointed(rows.select(*self._columns()))
         if sizes := self._sizes(rows):
             missing = rows.join(self.read(sizes).select(*self.key), list(self.key), "left_anti")
-            # Opening a file is slow, so many tiny partitions need tasks just as many rows do.
-            tasks = 1 + max(sum(sizes.values()) // ROWS_PER_TASK, len(sizes) // FOLDERS_PER_TASK)
-            spread = missing.repartitionByRange(tasks, self.partition_by, *self.key)
-            self._writer(spread).mode("append").parquet(self.path)
+            self._append(missing, sizes)
         return list(sizes)
 
+    def _append(self, rows: DataFrame, sizes: dict) -> None:
+        # Opening a file is slow, so many tiny partitions need tasks just as many rows do.
+        tasks = 1 + max(sum(sizes.values()) // ROWS_PER_TASK, len(sizes) // FOLDERS_PER_TASK)
+        spread = rows.repartitionByRange(tasks, self.partition_by, *self.key)
+        self._writer(spread).mode("append").parquet(self.path)
+
     def _rewrite(self, whole_partitions: DataFrame) -> None:
         """Spark empties a partition before moving new files in, so a copy is kept meanwhile."""
         grouped = whole_partitions.hint("rebalance", self.partition_by)

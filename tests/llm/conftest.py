@@ -1,7 +1,12 @@
 import pytest
+from hypothesis import settings
 
 from tests.llm.corpora import DOCUMENT_SCHEMA, awkward_rows, write_tables
 
+# A busy Spark session beside an example must not make it miss a deadline.
+settings.register_profile("steady", deadline=None, derandomize=True, database=None)
+settings.load_profile("steady")
+
 # Names that the operators give to their own results and working columns.
 CLASHING = """score lang_pred kept rejected_by n_words fingerprint member doc host path quality
     evidence version content start length key pii_spans base draw rate copy_no count

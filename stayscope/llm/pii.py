@@ -8,6 +8,7 @@ also sees shape and context, and so carries what the labelers know to spans on w
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +20,9 @@ from stayscope.llm.frames import utf8_bytes, with_computed
 from stayscope.llm.logistic import fit_weights, sigmoid
 from stayscope.llm.pii_candidates import KINDS, Candidate, find_candidates
 from stayscope.llm.pii_labelers import (
-    FEATURE_BUCKETS,
     LABELERS,
     PRIOR_RELIABILITY,
+    VOTE_FEATURES,
     Mention,
     span_features,
     votes_on,
@@ -35,6 +36,7 @@ PRIOR_VOTES = 50
 # Labelers beat chance and none is certain, which also tells the two classes apart.
 RELIABILITY_RANGE = (0.55, 0.99)
 EXAMPLES_PER_PATTERN = 64
+MAX_TRAITS = 1024
 
 _SPAN_TYPE = "struct<kind: string, start: bigint, end: bigint, is_base: boolean>"
 
@@ -68,17 +70,18 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: np.ndar
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The estimated reliability of each labeler by name, and the span classifier's weights."""
+    """The estimated reliability of each labeler by name, and the weight of each known feature."""
 
     reliabilities: dict[str, float]
-    weights: np.ndarray
+    weights: dict[int, float]
 
     def spans(self, text: str) -> list[Candidate]:
         """The base spans and the candidates that the classifier accepts, by kind and then start."""
 
         def accepts(candidate: Candidate) -> bool:
             mention = Mention.of(text, candidate)
-            return self.weights[span_features(mention, votes_on(mention))].sum() > 0
+            features = span_features(mention, votes_on(mention))
+            return sum(self.weights.get(feature, 0) for feature in features) > 0
 
         found = [span for span in find_candidates(text) if span.is_base or accepts(span)]
         return sorted(found, key=lambda span: (KINDS.index(span.kind), span.start))
@@ -97,26 +100,32 @@ def _ballots(values: pa.Array) -> list[list]:
     return [[[ballot(text, found) for found in find_candidates(text)] for text in _decoded(values)]]
 
 
-def _fit_classifier(examples: list, reliabilities: np.ndarray) -> np.ndarray:
+def _fit_classifier(examples: list, reliabilities: np.ndarray) -> dict[int, float]:
     """Weights that reproduce the posteriors of the votes, starting from the votes' own weights.
 
     Each example is shown a second time without its single votes, so that its shape and context
-    have to explain the label too.
+    have to explain the label too. The most frequent traits get a weight of their own and all others
+    none, so a span never inherits the weight of an unrelated trait.
     """
     votes = np.reshape([example.votes for example in examples], (-1, len(LABELERS)))
-    features = np.zeros((len(examples), FEATURE_BUCKETS))
+    seen = Counter(each for example in examples for each in example.features)
+    traits = [feature for feature, _ in seen.most_common() if feature >= VOTE_FEATURES]
+    known = [*range(VOTE_FEATURES), *traits[:MAX_TRAITS]]
+    columns = {feature: column for column, feature in enumerate(known)}
+    features = np.zeros((len(examples), len(known)))
     for row, example in zip(features, examples):
-        row[example.features] = 1
-    start = np.zeros(FEATURE_BUCKETS)
-    by_vote = slice(1, 1 + 2 * len(LABELERS))
+        row[[columns[feature] for feature in example.features if feature in columns]] = 1
+    start = np.zeros(len(known))
+    by_vote = slice(1, VOTE_FEATURES)
     start[0] = _log_odds(UNSUPPORTED_CHANCE)
     start[by_vote] = np.outer(_log_odds(reliabilities), [1, -1]).ravel()
     blinded = features.copy()
     blinded[:, by_vote] = 0
     targets = np.tile(vote_posteriors(votes, reliabilities), 2)
     # The constant and the votes are held firmly, or kinds that the corpus lacks would drift along.
-    penalties = np.where(np.arange(FEATURE_BUCKETS) < by_vote.stop, float(len(targets) + 1), 2.0)
-    return fit_weights(np.vstack([features, blinded]), targets, penalties, start)
+    penalties = np.where(np.arange(len(known)) < VOTE_FEATURES, float(len(targets) + 1), 2.0)
+    weights = fit_weights(np.vstack([features, blinded]), targets, penalties, start)
+    return dict(zip(known, weights.tolist()))
 
 
 def fit_pii_model(docs: DataFrame, max_examples: int = 2048) -> PiiModel:
@@ -125,7 +134,7 @@ def fit_pii_model(docs: DataFrame, max_examples: int = 2048) -> PiiModel:
     The classifier sees at most ``max_examples`` spans, drawn evenly from the kinds and patterns of
     votes. No labels are needed. Without candidates, the model follows the prior reliabilities.
     """
-    schema = "ballots array<struct<kind: string, votes: array<tinyint>, features: array<int>>>"
+    schema = "ballots array<struct<kind: string, votes: array<tinyint>, features: array<bigint>>>"
     ballots = with_computed(docs.select("text"), _ballots, schema, utf8_bytes("text"))
     strata = checkpointed(
         ballots.selectExpr("inline(ballots)")

@@ -66,6 +66,7 @@ _LOOSE_PATTERNS = tuple(
         ("email", rf"[\w.+-]{{1,64}}+{_AT}{_LABEL}(?:(?:{_DOT}|\.){_LABEL}){{1,4}}"),
         ("email", rf"[\w.+-]{{1,64}}+ at {_LABEL}(?:{_DOT}{_LABEL}){{1,4}}"),
         ("ip", rf"(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}}"),
+        ("phone", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}"),
         ("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?"),
         ("secret", r"(?=[\w-]{0,99}[A-Za-z])(?=[\w-]{0,99}[0-9]|AKIA)[A-Za-z0-9_-]{20,}+"),
         ("card", r"[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{13,19}"),

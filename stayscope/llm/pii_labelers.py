@@ -1,15 +1,15 @@
 """The weak labelers, which vote 1 for personal data, -1 against it, or 0 to abstain."""
 
 import re
-import zlib
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 from stayscope.llm import pii_gazetteers as gazetteers
 from stayscope.llm.pii_candidates import Candidate, digits_of, passes_luhn
 
 CONTEXT_CHARS = 40
 CONTEXT_WORDS = 4
-FEATURE_BUCKETS = 1024
 
 _WORD = re.compile(r"[^\W_]+")
 _RUNS = re.compile(r"(.)\1+")
@@ -22,7 +22,7 @@ _TELLING_LAYOUTS = {
     "ip": re.compile(r"[23fF]\w{3}:.*"),
     "card": re.compile(r"[0-9]{4}[ .-].*"),
     "phone": re.compile(
-        r"(1.)?(\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}|0[1-9](.\d\d){4}"
+        r"\+.*|(1.)?(\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}|0[1-9](.\d\d){4}"
     ),
     "national_id": re.compile(".*"),
     "secret": re.compile(r"[A-Z]{4}[A-Z0-9]{16}|[a-z_]{2,8}[_-][A-Za-z0-9]{20,}"),
@@ -116,7 +116,9 @@ def known_ending(mention: Mention) -> int:
 
 
 def announced(mention: Mention) -> int:
-    return int(not gazetteers.CUES[mention.kind].isdisjoint(mention.before))
+    """For a cue shortly before. Capitalised words are common, so theirs must stand closer."""
+    nearby = mention.before[-2:] if mention.kind == "name" else mention.before
+    return int(not gazetteers.CUES[mention.kind].isdisjoint(nearby))
 
 
 def announced_as_other(mention: Mention) -> int:
@@ -128,6 +130,8 @@ REGEX_LABELERS = (strict_pattern, layout, check_digits, look_alike)
 GAZETTEER_LABELERS = (known_prefix, known_given_name, known_ending)
 CONTEXT_LABELERS = (announced, announced_as_other)
 LABELERS = (*REGEX_LABELERS, *GAZETTEER_LABELERS, *CONTEXT_LABELERS)
+# Feature 0 is the constant, and each labeler has one feature for and one against.
+VOTE_FEATURES = 1 + 2 * len(LABELERS)
 # How often each labeler is believed to be right before any corpus has been seen.
 PRIOR_RELIABILITY = {
     strict_pattern: 0.97,
@@ -157,6 +161,5 @@ def span_features(mention: Mention, votes: list[int]) -> list[int]:
         *(f"after {word}" for word in mention.after[:1]),
     ]
     cast = [1 + 2 * number + (vote < 0) for number, vote in enumerate(votes) if vote]
-    fixed = 1 + 2 * len(LABELERS)
-    hashes = (zlib.crc32(f"{mention.kind} {trait}".encode()) for trait in traits)
-    return [0, *cast, *sorted({fixed + value % (FEATURE_BUCKETS - fixed) for value in hashes})]
+    hashes = (xxh3_64_intdigest(f"{mention.kind} {trait}".encode()) for trait in traits)
+    return [0, *cast, *sorted({VOTE_FEATURES + (value >> 2) for value in hashes})]

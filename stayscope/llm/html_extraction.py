@@ -103,12 +103,13 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float
 @lru_cache(maxsize=256)
 def _decode_wrapper(encoded: str | None) -> Wrapper:
     if encoded is None:
-        return Wrapper(None, {}, frozenset())
+        return Wrapper(None, {}, {})
     parts = json.loads(encoded)
+    slots = parts["slots"]
     return Wrapper(
         parts["exemplar"],
-        {slot["slot"]: slot["mean_prose"] for slot in parts["slots"]},
-        frozenset((slot["slot"], text) for slot in parts["slots"] for text in slot["constants"]),
+        {slot["slot"]: slot["mean_prose"] for slot in slots},
+        {slot["slot"]: frozenset(slot["constants"]) for slot in slots if slot["constants"]},
     )
 
 

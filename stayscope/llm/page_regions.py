@@ -22,17 +22,19 @@ LEADING_SHARE = 0.6
 # Paragraphs that stand beside a region belong to the article if they hold this share of its prose.
 LOOSE_SHARE = 0.1
 LINK_LIST_SHARE = 0.7
+# An article with this share of constant prose is a copy of its host's other articles.
+COPIED_SHARE = 0.8
 
 
 class Wrapper(NamedTuple):
-    """A host's exemplar shape, the mean prose under each slot, and its (slot, hash) constants."""
+    """A host's exemplar shape, and per slot its mean prose and any constant texts' hashes."""
 
     exemplar: str | None
     mean_prose: dict[int, float]
-    constants: frozenset[tuple[int, int]]
+    constants: dict[int, frozenset[int]]
 
     def is_constant(self, slot: int, block: Block) -> bool:
-        return (slot, stable_hash(block.text)) in self.constants
+        return slot in self.constants and stable_hash(block.text) in self.constants[slot]
 
 
 class Page:
@@ -75,13 +77,43 @@ class Page:
         own = (element for element in self.elements if element not in self.furniture)
         return stable_hash("\n".join(block.text for element in own for block in element.blocks))
 
-    def main_text(self, wrapper: Wrapper) -> str:
-        slots = dict(zip(self.elements, assign_slots(self.shape, wrapper.exemplar or self.shape)))
+    def _without_template(
+        self, wrapper: Wrapper, slots: dict[Element, int]
+    ) -> dict[Element, list[Block]]:
+        """The blocks that are not template, for each element that is not furniture.
+
+        Where most pages of a host are near copies, their article is constant too. It is spared if
+        it is marked as an article and its headline or nearly all its prose is constant, or if the
+        constant prose beside a constant headline outweighs all that varies on the host's pages.
+        """
         varying = {
             element: [block for block in element.blocks if not wrapper.is_constant(slot, block)]
             for element, slot in slots.items()
             if element not in self.furniture
         }
+        if not wrapper.constants:
+            return varying
+        left = self._totals(lambda element: sum(block.prose for block in varying[element]))
+        constant = {element: self.prose[element] - left[element] for element in varying}
+        usual = {each: wrapper.mean_prose.get(slots[each], self.prose[each]) for each in varying}
+
+        def is_fixed_headline(element: Element) -> bool:
+            return element.markup.tag == "h1" and slots[element] in wrapper.constants
+
+        def is_copied_article(element: Element) -> bool:
+            if element.markup.tag == "article":
+                is_titled = any(is_fixed_headline(e) for e in element.walk() if e in varying)
+                return is_titled or constant[element] > COPIED_SHARE * usual[element]
+            outweighs = constant[element] > usual[self.root] - constant[self.root]
+            return outweighs and any(map(is_fixed_headline, element.children))
+
+        for article in list(filter(is_copied_article, varying)):
+            varying |= {each: each.blocks for each in article.walk() if each in varying}
+        return varying
+
+    def main_text(self, wrapper: Wrapper) -> str:
+        slots = dict(zip(self.elements, assign_slots(self.shape, wrapper.exemplar or self.shape)))
+        varying = self._without_template(wrapper, slots)
         chars = self._totals(lambda element: sum(len(block.text) for block in varying[element]))
         prose = self._totals(lambda element: sum(block.prose for block in varying[element]))
         weights = {}

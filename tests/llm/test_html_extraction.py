@@ -30,6 +30,8 @@ LAYOUTS = {
         <div>{comments}</div><div><p>{legal}</p></div></div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}
         <tr><td>{legal}</table>""",
+    "masthead": """<div><h1>Site</h1><p>Made-up news, day {number}.<p>Since long ago.</div>
+        <div><h2>{title}</h2>{body}</div><div>{legal}</div>""",
     "inset": """<div class="k1">{menu}</div><div class="q2"><h1>{title}</h1>
         <div class="z3"><div>Paid for</div><p>{advert}</div>{body}
         <div class="w4"><h3>Have your say</h3>{comments}</div></div>""",
@@ -60,7 +62,7 @@ def made_up_page(layout: str, number: int) -> tuple[str, str]:
 
 
 def alone(markup: str) -> str:
-    return Page(markup.encode()).main_text(Wrapper(None, {}, frozenset()))
+    return Page(markup.encode()).main_text(Wrapper(None, {}, {}))
 
 
 @pytest.mark.parametrize(
@@ -124,6 +126,26 @@ def test_wrappers_find_the_articles_of_all_layouts(spark):
     assert alone(made[50][1]) != made[50][2]
 
 
+def test_a_host_of_near_copies_keeps_their_shared_text(spark):
+    blocks, rows, articles = [line(seed, 50) for seed in range(8)], [], []
+    for layout in ("marked", "named", "table"):
+        for number in range(10):
+            body = [*blocks, f"Edition {number}."]
+            page = LAYOUTS[layout].format(
+                number=number,
+                menu=MENU,
+                legal=LEGAL,
+                title="One story",
+                body="".join(f"<p>{block}</p>" for block in body),
+                **dict.fromkeys(("banner", "advert", "teaser", "comments"), ""),
+            )
+            rows.append((len(rows), f"https://{layout}.example.com/{number}", page))
+            articles.append("\n".join(["One story", *body]))
+    pages = small_table(spark, rows, PAGE_SCHEMA)
+    found = extract_main_text(pages, induce_wrappers(pages)).orderBy("page_id").collect()
+    assert [row.text for row in found] == articles
+
+
 def test_odd_pages(spark):
     long_page = "<article>" + "<p>word" * 50_000
     rows = [(1, None, "<p>a"), (2, "junk", None), (3, "http://a.example/", long_page)]

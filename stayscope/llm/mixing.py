@@ -84,12 +84,15 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         F.struct(*other_columns(docs, ["copy_no", "shuffle_key"])).alias("doc"),
         group_key(F.col("source")).alias("source_key"),
         uniform_draw(f"copies {seed}", "doc_id", "text").alias("draw"),
+        F.spark_partition_id().alias("origin"),
     )
     copies = "least + size(filter(below, chance -> chance <= draw)) - 1"
     return (
         join_lookup(drawn, _poisson_tables(rates), ["source_key"])
-        .selectExpr("doc", "draw", f"explode(sequence(0L, {copies})) AS nth")
+        .selectExpr("doc", "origin", "draw", f"explode(sequence(0L, {copies})) AS nth")
         .where("nth > 0")
-        .selectExpr("doc.*", "nth - 1 AS copy_no", "xxhash64(draw, nth) AS shuffle_key")
-        .orderBy("shuffle_key")
+        .selectExpr("doc", "origin", "nth - 1 AS copy_no", "xxhash64(draw, nth) AS shuffle_key")
+        # Repeated rows share their keys, and could otherwise not be divided among tasks.
+        .orderBy("shuffle_key", "origin")
+        .select("doc.*", "copy_no", "shuffle_key")
     )

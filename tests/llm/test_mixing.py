@@ -62,6 +62,13 @@ def test_only_the_seed_changes_the_result(spark, docs):
     assert mix_sources(docs, rates, seed=1).collect() != mixed
 
 
+def test_a_flood_of_one_row_is_divided_among_tasks(spark):
+    flood = spark.range(8000, numPartitions=8).selectExpr("7L doc_id", "'a' text", "'web' source")
+    mixed = mix_sources(flood, rates_of(spark, web=3.0)).withColumn("task", F.spark_partition_id())
+    sizes = Counter((row.task, row.copy_no) for row in mixed.collect())
+    assert sizes and max(sizes.values()) < 8000
+
+
 def test_awkward_rows_are_copied_unchanged(spark, corpus_dir):
     rows = queries.source_mixture(spark, corpus_dir).collect()
     assert {tuple(row[:5]) for row in rows} <= set(awkward_rows())

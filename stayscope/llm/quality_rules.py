@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stayscope.llm.frames import hash_sample, utf8_bytes, with_computed
+from stayscope.llm.frames import uniform_draw, utf8_bytes, with_computed
 from stayscope.llm.texts import Texts
 
 MIN_WORDS = 50
@@ -108,7 +108,8 @@ def plan_cascade(
     """Time every rule on at most ``sample_size`` documents, chosen by ``doc_id``, and order them.
 
     The ``reported`` measures are computed for all documents anyway, so rules get them for free.
-    Without documents, the rules keep their given order.
+    Texts are tried where they are read, so however long they are, no task gathers them. Without
+    documents, the rules keep their given order.
     """
 
     def try_rules(values: pa.Array) -> list[list]:
@@ -123,9 +124,11 @@ def plan_cascade(
             costs.append((time.process_time() - started) / len(texts))
         return [verdicts.tolist(), [costs] * len(texts)]
 
-    sample = hash_sample(docs.select("doc_id", "text"), sample_size, "doc_id")
+    drawn = docs.select((uniform_draw("sample", "doc_id") * docs.count()).alias("place"), "text")
+    sample = drawn.where(f"place < {sample_size}")
     schema = "verdicts array<boolean>, costs array<double>"
-    trials = with_computed(sample, try_rules, schema, utf8_bytes("text")).drop("text").collect()
+    tried = with_computed(sample, try_rules, schema, utf8_bytes("text")).drop("text")
+    trials = tried.orderBy("place").take(sample_size)
     shape = (len(trials), len(rules))
     rejections = np.array([trial.verdicts for trial in trials], bool).reshape(shape)
     costs = np.reshape([trial.costs for trial in trials], shape).sum(axis=0) / max(len(trials), 1)

@@ -26,7 +26,7 @@ from stayscope.schema import (
     REQUEST_FIELDS,
     require_columns,
 )
-from stayscope.session import checkpointed
+from stayscope.session import checkpointed_with_total
 
 FOLDS = 3
 
@@ -42,9 +42,10 @@ def frequency_codes(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Dat
 
     Free text can have any number of spellings; if there are many, they are ranked in slices.
     """
-    counts = checkpointed(rows.groupBy(*by, column).agg(F.expr("count(*) AS n_rows")))
+    counted = rows.groupBy(*by, column).agg(F.expr("count(*) AS n_rows"))
+    counts, spellings = checkpointed_with_total(counted)
     order = ["-n_rows", column]
-    if counts.coalesce(1).limit(FEW_SPELLINGS + 1).count() > FEW_SPELLINGS:
+    if spellings > FEW_SPELLINGS:
         ranked = in_order(counts, by, order).running_totals("n_rows").numbered().rows()
     else:
         group = Window.partitionBy(*by)

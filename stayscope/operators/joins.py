@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.operators.ordering import in_order
-from stayscope.session import checkpointed
+from stayscope.session import checkpointed, checkpointed_with_total
 
 BROADCAST_BYTES = 32 * 2**20
 BUSY_KEYS = 10_000
@@ -25,8 +25,7 @@ def join_lookup(
     The lookup is measured, and broadcast if it is small. Otherwise only its entries for the busiest
     keys are. Each other key then has less than 1 / ``busy_keys`` of the rows and is shuffled.
     """
-    lookup = checkpointed(lookup)
-    size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    lookup, size = checkpointed_with_total(lookup, "octet_length(to_json(struct(*)))")
     if size <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, "left")
     busiest = rows.groupBy(*key).count().orderBy(F.desc("count"), *key).limit(busy_keys)

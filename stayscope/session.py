@@ -10,7 +10,8 @@ from pathlib import Path
 from typing import TypeVar
 
 from pyspark import Broadcast, SparkFiles, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -71,6 +72,13 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def checkpointed_with_total(table: DataFrame, amount: str = "1") -> tuple[DataFrame, int]:
+    """Checkpoint the table and, in the same pass, sum an expression; by default, count the rows."""
+    observation = Observation()
+    stored = checkpointed(table.observe(observation, F.expr(f"sum({amount}) AS total")))
+    return stored, observation.get["total"] or 0
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let Python tasks import this package even where it is not installed on the executors."""
     with _shipping:

@@ -35,6 +35,14 @@ def _places(index: RepeatIndex) -> DataFrame:
     )
 
 
+def _with_runs(ranges: DataFrame, within: list[str]) -> DataFrame:
+    """Number as ``run`` the stretches that byte ranges of one document cover without a gap."""
+    along = Window.partitionBy(*within).orderBy("start")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    marked = ranges.withColumn("after_gap", F.col("start") > reached)
+    return marked.withColumn("run", F.count_if("after_gap").over(along))
+
+
 def _joined(places: DataFrame) -> DataFrame:
     """Merge overlapping repeats whose occurrences are the same but for a common shift.
 
@@ -43,54 +51,72 @@ def _joined(places: DataFrame) -> DataFrame:
     firsts = places.groupBy("repeat").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
     shifted = F.expr("xxhash64(doc_id, version, start - first.start)").cast("decimal(28)")
     chain = ["layout", "n_occurrences", *DOCUMENT]
-    along = Window.partitionBy(*chain).orderBy("start")
-    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    repeats = (
         join_lookup(places, firsts, ["repeat"])
         .groupBy("repeat", "length", "first")
         .agg(F.count("*").alias("n_occurrences"), F.sum(shifted).alias("layout"))
         .selectExpr("repeat", "n_occurrences", "layout", "first.*", "first.start + length AS end")
-        .withColumn("after_gap", F.col("start") > reached)
-        .withColumn("run", F.count_if("after_gap").over(along))
+    )
+    return (
+        _with_runs(repeats, chain)
         .groupBy(*chain, "run")
         .agg(F.expr("min_by(repeat, start) AS repeat"), F.expr("min(start) AS first_start"))
     )
 
 
-def _agreement(contents: pa.Array, *others: pa.Array) -> list[list[int]]:
-    """For how many bytes before and from its starts each text agrees with the first occurrence."""
-    reaches: list[list[int]] = [[], []]
-    for content, starts, before, after in zip(*(each.to_pylist() for each in (contents, *others))):
-        for start in starts:
-            if not content.endswith(before, 0, start):
-                before = before[len(before) - common_prefix(before[::-1], content[:start][::-1]) :]
-        for start in reversed(starts):
-            if not content.startswith(after, start):
-                after = after[: common_prefix(after, content[start:])]
-        reaches[0].append(len(before))
-        reaches[1].append(len(after))
-    return reaches
+def _rooms(places: DataFrame) -> DataFrame:
+    """How far each repeat can reach ``back`` and ``ahead`` of its start, over repeated bytes."""
+    ranges = places.selectExpr("repeat", *DOCUMENT, "start", "start + length AS end").distinct()
+    run = Window.partitionBy(*DOCUMENT, "run")
+    return (
+        _with_runs(ranges, DOCUMENT)
+        .withColumn("back", F.col("start") - F.min("start").over(run))
+        .withColumn("ahead", F.max("end").over(run) - F.col("start"))
+        .groupBy("repeat")
+        .agg(F.expr("min(back) AS back"), F.expr("min(ahead) AS ahead"))
+    )
 
 
-def _extended(runs: DataFrame, places: DataFrame, texts: DataFrame) -> DataFrame:
-    """One ``repeat`` for each maximal passage, with the bytes by which that starts ``earlier``."""
-    surroundings = join_by_document(runs, texts).selectExpr(
-        "repeat",
-        "substring(content, 1, first_start) AS before",
-        "substring(content, first_start + 1) AS after",
+def _extreme_surroundings(rooms: DataFrame, places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per repeat, the least and greatest text ``after`` its starts, and backwards ``before`` them.
+
+    Any number of strings agree exactly as far as these two do, so occurrences merge where their
+    text is read, and no text is sent to the documents that share a passage with it.
+    """
+    asked = (
+        join_lookup(places, rooms, ["repeat"])
+        .where("ahead IS NOT NULL")
+        .groupBy(*DOCUMENT)
+        .agg(F.collect_set(F.struct("repeat", "start", "back", "ahead")).alias("asked"))
     )
-    rising = F.sort_array(F.collect_set("start")).alias("starts")
-    starts = places.groupBy("repeat", *DOCUMENT).agg(rising)
-    compared = join_lookup(starts, surroundings.distinct(), ["repeat"]).where("after IS NOT NULL")
-    reaches = with_computed(
-        join_by_document(compared, texts),
-        _agreement,
-        "earlier bigint, onward bigint",
-        *("content", "starts", "before", "after"),
+    # Latin-1 has a character for each byte, which lets Spark reverse them.
+    surroundings = (
+        join_by_document(asked, texts.distinct())
+        .selectExpr("content", "inline(asked)")
+        .selectExpr(
+            "repeat",
+            "decode(substring(content, start + 1, ahead), 'ISO-8859-1') AS after",
+            "reverse(decode(substring(content, start - back + 1, back), 'ISO-8859-1')) AS before",
+        )
     )
+    extremes = (pick(side) for side in ("after", "before") for pick in (F.min, F.max))
+    return surroundings.groupBy("repeat").agg(*extremes)
+
+
+def _agreement(*extremes: pa.Array) -> list[list[int]]:
+    """For each pair of columns, how many leading bytes their values share."""
+    columns = [[text.encode("latin-1") for text in column.to_pylist()] for column in extremes]
+    return [list(map(common_prefix, *pair)) for pair in zip(columns[::2], columns[1::2])]
+
+
+def _extended(runs: DataFrame, places: DataFrame, texts: DataFrame) -> DataFrame:
+    """One ``repeat`` for each maximal passage, with the bytes by which that starts ``earlier``."""
+    rooms = _rooms(places).join(runs, "repeat", "left_semi")
+    extremes = _extreme_surroundings(rooms, places, texts)
+    schema = "onward bigint, earlier bigint"
     return (
-        reaches.groupBy("repeat")
-        .agg(F.expr("min(earlier) AS earlier"), F.expr("min(earlier) + min(onward) AS length"))
+        with_computed(extremes, _agreement, schema, *extremes.columns[1:])
+        .selectExpr("repeat", "earlier", "earlier + onward AS length")
         .join(runs, "repeat")
         .groupBy(*DOCUMENT, F.expr("first_start - earlier AS start"), "length", "n_occurrences")
         .agg(F.min(F.struct("repeat", "earlier")).alias("chosen"))

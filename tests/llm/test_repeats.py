@@ -129,6 +129,22 @@ def test_groups_are_maximal_and_complete_where_passages_nest(spark):
         assert count == 1 or any(window in each and len(found[each]) == count for each in found)
 
 
+def test_groups_count_bytes_and_list_repeated_rows_and_null_ids(spark):
+    # Both pairs of accented letters differ in one of their two bytes only.
+    passage, copied = prose(1, 120, "south"), prose(2, 90, "east")
+    texts = [f"é{passage}ö", f"ĩ{passage}ü", copied, copied, None, ""]
+    rows = repeat_groups(index_repeats(documents(spark, texts, [None, 1, 2, 2, 3, 4]))).collect()
+    assert Counter((row.doc_id, row.start, row.length, row.n_occurrences) for row in rows) == {
+        (None, 1, len(passage.encode()) + 2, 2): 1,
+        (1, 1, len(passage.encode()) + 2, 2): 1,
+        (2, 0, len(copied.encode()), 2): 2,
+    }
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert repeat_groups(index_repeats(documents(spark, []))).collect() == []
+
+
 def test_repeated_passages_of_awkward_rows(spark, corpus_dir):
     ids, texts, *_ = zip(*awkward_rows())
     expected = Counter()

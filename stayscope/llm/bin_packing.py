@@ -33,14 +33,18 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
-    """A number of bins below which no packing of the items exists.
+    """A number of bins below which no packing of the items exists."""
+    return histogram_bound(*np.unique(lengths, return_counts=True), capacity)
+
+
+def histogram_bound(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> int:
+    """The ``lower_bound`` of items that are given as their rising lengths with a count of each.
 
     A dual-feasible function changes lengths so that whatever fitted a bin still does; the changed
     total over the capacity is then a bound. This is the best of the functions of Fekete and
     Schepers (2001): drop items below a cut-off, let those that leave less than it fill their bin,
     and round the rest down on a staircase, or leave them as they are.
     """
-    sizes, counts = np.unique(lengths, return_counts=True)
     cutoffs = np.concatenate([[0, (capacity + 1) // 2], sizes[2 * sizes <= capacity]])
     kept_from = np.searchsorted(sizes, cutoffs)
     filling_from = np.searchsorted(sizes, capacity - cutoffs, side="right")

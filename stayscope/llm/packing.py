@@ -7,13 +7,14 @@ that still have room, deal them out anew, and pack again. Only lengths and keys
 
 import math
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.llm.bin_packing import best_fit_decreasing, lower_bound
+from stayscope.llm.bin_packing import best_fit_decreasing, histogram_bound, lower_bound
 from stayscope.llm.frames import staged, with_computed
 from stayscope.llm.tokens import ID_TYPE, token_pieces
 from stayscope.operators.joins import join_lookup
@@ -91,6 +92,27 @@ def pack_pieces(
     return placed.select(*PIECE_COLUMNS, "sequence_id", "offset", "partition", "certified")
 
 
+class Certificate(NamedTuple):
+    """A packing's tokens and sequences, and a number of sequences that no packing can go below."""
+
+    tokens: int
+    sequences: int
+    lower_bound: int
+
+
+def certify_packing(placed: DataFrame, capacity: int) -> Certificate:
+    """Bound what any repacking of a whole result of ``pack_pieces`` could still save.
+
+    Partitions that each meet their own bound can together miss that of the corpus. It depends only
+    on how often each length occurs, so at most ``capacity`` rows are collected. All three figures
+    of an empty table are 0.
+    """
+    histogram = placed.groupBy("length").agg(F.count("*"), F.expr("count_if(offset = 0)"))
+    sizes, counts, firsts = np.array(sorted(histogram.collect()), np.int64).reshape(-1, 3).T
+    bound = histogram_bound(sizes, counts, capacity)
+    return Certificate(int(sizes @ counts), int(firsts.sum()), bound)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from stayscope.llm import queries
 from stayscope.llm.bin_packing import best_fit_decreasing, lower_bound
-from stayscope.llm.packing import build_sequences, pack_pieces
+from stayscope.llm.packing import build_sequences, certify_packing, pack_pieces
 from stayscope.llm.texts import Texts
 from stayscope.llm.tokens import Encoder, tokenizer_file
 from stayscope.sources.tables import small_table
@@ -99,6 +99,15 @@ def test_partitions_with_gaps_save_sequences_by_exchanging(spark):
         assert all(row.certified for row in own) == (count_gapless_sequences(own, 100) == bound)
 
 
+def test_the_certificate_of_a_corpus_shows_what_its_partitions_waste(spark):
+    pieces = small_table(spark, [(n, 0, 0, 34, 0) for n in range(60)], PIECE_SCHEMA)
+    whole, divided = pack_pieces(pieces, 100), pack_pieces(pieces, 100, partition_pieces=3)
+    assert certify_packing(whole, 100) == (2040, 30, 30)
+    assert certify_packing(whole.limit(0), 100) == (0, 0, 0)
+    sequences = count_gapless_sequences(divided.collect(), 100)
+    assert sequences > 30 and certify_packing(divided, 100) == (2040, sequences, 30)
+
+
 def test_packed_sequences_of_awkward_rows(spark, corpus_dir, ids_of):
     expected = Counter()
     for doc_id, text, *_ in awkward_rows():

@@ -17,7 +17,6 @@ from stayscope.plans.upkeep import (
     upsert_scores,
     upsert_scores_weekly,
 )
-from stayscope.session import shared_folder
 from stayscope.sources import files
 from stayscope.sources.incremental import BatchTable, newest_per
 from stayscope.sources.partitioned import SPARE_FILES, PartitionedTable
@@ -98,12 +97,14 @@ def test_catching_up_again_in_the_middle_of_a_week(spark, tmp_path):
         assert rows_of(scores, "prediction_id", "n_predictions") == [(known - 1, known)]
 
 
-def test_rows_logged_before_the_last_run_still_count(spark, tmp_path):
+def test_rows_logged_before_the_last_run_still_count(spark, tmp_path, monkeypatch):
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr(files, "work_folder", lambda _, purpose: str(scratch / purpose))
     log = [prediction(n, customerid=n, logged_at=at(days=day)) for n, day in enumerate([9, 9, 1])]
     for known in (log[:1], log):
         scores = upsert_scores_weekly(frame(spark, "prediction_log", known), str(tmp_path))
     assert rows_of(scores, "customerid", "n_predictions") == [(0, 1), (1, 1), (2, 1)]
-    assert not [name for name in files.names_in(spark, shared_folder(spark)) if "backlog" in name]
+    assert list(scratch.iterdir()) == []
 
 
 def test_half_a_batch_is_invisible_and_written_again(spark, tmp_path):

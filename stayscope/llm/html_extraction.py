@@ -1,27 +1,37 @@
 """Main-text extraction by wrapper induction over the pages of each host.
 
-All pages of a host are aligned with its most common tree. A text that stands in the same slot on
-most of them is template, and the slots whose text varies are content. Pages are reduced to hashes
-where they are read and counted by aggregation, so no task ever holds the pages of a whole host.
+A host's pages are grouped into nested layouts, the widest of which is the host itself, and aligned
+with the most common tree of each. A text that stands in the same slot on most pages of a layout is
+template, and the slots whose text varies are content. Pages are reduced to hashes where they are
+read and counted by aggregation, so no task ever holds the pages of a whole host. A page is sent
+only the slots that it has, however many its host has.
 """
 
 import json
+from collections import defaultdict
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.llm.frames import other_columns, utf8_bytes, with_computed
+from stayscope.llm.dom import parse_html
+from stayscope.llm.frames import other_columns, staged, utf8_bytes, with_computed
 from stayscope.llm.page_regions import Page, Wrapper
-from stayscope.llm.tree_matching import assign_slots, stable_hash
+from stayscope.llm.tree_matching import (
+    assign_slots,
+    encode_shape,
+    fold_repeats,
+    layouts_of,
+    stable_hash,
+)
 from stayscope.llm.urls import site_of
 from stayscope.operators.joins import join_lookup
 from stayscope.session import checkpointed
 
-# A wrapper knows the slots that this share of a host's pages have, so it is a few pages in size.
-COMMON_SLOT_SHARE = 0.2
-
+_SHAPE = ["host", "shape"]
+_LAYOUT = ["host", "layout"]
+_SLOT = [*_LAYOUT, "slot"]
 _OUTLINE_SCHEMA = """identity bigint, shape string,
     elements array<struct<prose: bigint, texts: array<bigint>>>"""
 
@@ -44,14 +54,37 @@ def _align(shapes: pa.Array, exemplars: pa.Array) -> list[list]:
     return [list(map(assign_slots, shapes.to_pylist(), exemplars.to_pylist()))]
 
 
-def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float = 0.8) -> DataFrame:
-    """Learn one wrapper per host from the ``url`` and whole ``html`` of all its pages.
+def _layouts(shapes: pa.Array) -> list[list]:
+    return [list(map(layouts_of, shapes.to_pylist()))]
+
+
+def _in_layouts(shapes: DataFrame) -> DataFrame:
+    """A row for each ``layout`` of each shape. A higher ``level`` is narrower."""
+    listed = with_computed(shapes, _layouts, "layouts array<bigint>", "shape")
+    return listed.selectExpr(*shapes.columns, "posexplode(layouts) AS (level, layout)")
+
+
+def _aligned(members: DataFrame, exemplars: DataFrame) -> DataFrame:
+    """Each shape's ``slots`` in its layouts. Of layouts with the same pages, the widest is used."""
+    paired = (
+        join_lookup(members, exemplars.select(*_LAYOUT, "slot_pages", "exemplar"), _LAYOUT)
+        .where("exemplar IS NOT NULL")
+        .groupBy(*_SHAPE, F.col("slot_pages").alias("layout_pages"))
+        .agg(F.min(F.struct("level", "layout", "exemplar")).alias("widest"))
+        .select(*_SHAPE, "layout_pages", "widest.*")
+    )
+    return with_computed(paired, _align, "slots array<bigint>", "shape", "exemplar")
+
 
-    A row has the ``host``, its number of ``pages``, its ``exemplar`` tree, and for each of its
-    common ``slots`` the mean prose below it and the hashes of its constant texts. A text is
-    constant if ``constant_share`` of the pages with that slot have it there, and at least
-    ``min_pages`` do. Copies of a page count once. Hosts with fewer pages, and pages without a host,
-    get no wrapper.
+def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float = 0.8) -> DataFrame:
+    """Learn a wrapper per layout of each host from the ``url`` and whole ``html`` of all pages.
+
+    A row has the ``host``, its number of ``pages``, and one ``slot`` of one ``layout``: the number
+    of ``slot_pages`` that have it, the ``mean_prose`` below it and the hashes of its ``constants``.
+    The row of the root, slot 0, also has the layout's ``exemplar`` tree. A text is constant if
+    ``constant_share`` of the layout's pages with that slot have it there, and at least
+    ``min_pages`` do, however large the host is. Copies of a page count once. Layouts with fewer
+    pages, and pages without a host, get no wrapper of their own.
     """
     hosted = pages.select(site_of("url")[0].alias("host"), "html").dropna()
     outlines = checkpointed(
@@ -60,62 +93,85 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, constant_share: float
         .agg(F.min(F.struct("shape", "elements")).alias("outline"))
         .select("host", "outline.*")
     )
-    exemplars = checkpointed(
-        outlines.groupBy("host", "shape")
-        .count()
-        .groupBy("host")
+    members = checkpointed(_in_layouts(outlines.groupBy(*_SHAPE).count()))
+    exemplars = (
+        members.groupBy(*_LAYOUT)
         .agg(
-            F.expr("sum(count) AS pages"), F.expr("max_by(shape, (count, md5(shape))) AS exemplar")
+            F.expr("sum(count) AS slot_pages"),
+            F.expr("max_by(shape, (count, md5(shape))) AS exemplar"),
         )
-        .where(F.col("pages") >= min_pages)
+        .where(F.col("slot_pages") >= min_pages)
+    )
+    alignments = (
+        _aligned(members, exemplars)
+        .groupBy(*_SHAPE)
+        .agg(F.expr("max(layout_pages) AS pages"), F.expr("collect_list((layout, slots)) AS views"))
     )
-    paired = join_lookup(outlines, exemplars, ["host"]).where("exemplar IS NOT NULL")
     filled = (
-        with_computed(paired, _align, "slots array<bigint>", "shape", "exemplar")
-        .selectExpr("host", "pages", "inline(arrays_zip(slots, elements))")
-        .selectExpr("host", "pages", "slots AS slot", "elements.*")
+        join_lookup(outlines, alignments, _SHAPE)
+        .selectExpr("host", "pages", "elements", "inline(views)")
+        .selectExpr(*_LAYOUT, "pages", "inline(arrays_zip(slots, elements))")
+        .selectExpr(*_LAYOUT, "pages", "slots AS slot", "elements.*")
     )
     # The null text stands for the slot itself, so that one aggregation counts both.
     counts = checkpointed(
         filled.withColumn("text", F.expr("explode(array_append(texts, bigint(NULL)))"))
-        .groupBy("host", "pages", "slot", "text")
+        .groupBy(*_SLOT, "pages", "text")
         .agg(F.count("*").alias("n"), F.avg("prose").alias("mean_prose"))
-        .where(F.col("n") >= F.col("pages") * COMMON_SLOT_SHARE * constant_share)
+        .where(f"text IS NULL OR n >= {min_pages}")
     )
-    is_constant = f"seen.text IS NOT NULL AND seen.n >= greatest({min_pages}, {constant_share} * n)"
-    slots = (
-        counts.groupBy("host", "pages", "slot")
-        .agg(
-            F.max("n").alias("n"),
-            F.expr("max(mean_prose) FILTER (WHERE text IS NULL) AS mean_prose"),
-            F.collect_list(F.struct("text", "n")).alias("texts"),
-        )
-        .where(F.col("n") >= F.col("pages") * COMMON_SLOT_SHARE)
-        .withColumn("constants", F.expr(f"sort_array(filter(texts, seen -> {is_constant}).text)"))
-        .groupBy("host")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("slot", "mean_prose", "constants"))).alias("slots")
-        )
+    slots = counts.where("text IS NULL").drop("text").withColumnRenamed("n", "slot_pages")
+    constants = (
+        join_lookup(counts.where("text IS NOT NULL"), slots.select(*_SLOT, "slot_pages"), _SLOT)
+        .where(f"n >= {constant_share} * slot_pages")
+        .groupBy(*_SLOT)
+        .agg(F.sort_array(F.collect_list("text")).alias("constants"))
+    )
+    return checkpointed(
+        slots.join(constants, _SLOT, "left")
+        .withColumn("constants", F.expr("coalesce(constants, array())"))
+        .join(exemplars.selectExpr(*_LAYOUT, "0L AS slot", "exemplar"), _SLOT, "left")
+    )
+
+
+def _shapes(htmls: pa.Array) -> list[list]:
+    roots = (parse_html(html.decode(errors="replace")) for html in htmls.to_pylist())
+    return [[encode_shape(fold_repeats(root)) for root in roots]]
+
+
+def _wrappers_by_shape(shapes: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """For each shape, what the ``wrappers`` of its layouts know of the element at each place."""
+    elements = _aligned(_in_layouts(shapes), wrappers.where("slot = 0")).selectExpr(
+        *_SHAPE, "level", "layout", "posexplode(slots) AS (place, slot)"
+    )
+    # A wider layout has nothing to add about a slot that it has seen on no further page.
+    return (
+        join_lookup(elements, wrappers.drop("pages", "exemplar"), _SLOT)
+        .where("slot_pages IS NOT NULL")
+        .groupBy(*_SHAPE, "place", "slot_pages")
+        .agg(F.max(F.struct("level", "place", "mean_prose", "constants")).alias("known"))
+        .groupBy(*_SHAPE)
+        .agg(F.to_json(F.sort_array(F.collect_list("known"))).alias("wrappers"))
     )
-    return exemplars.join(slots, "host")
 
 
 @lru_cache(maxsize=256)
-def _decode_wrapper(encoded: str | None) -> Wrapper:
+def _decode_wrappers(shape: str, encoded: str | None) -> list[Wrapper]:
+    """A wrapper per layout, in the shape's own slots. Mean prose is the narrowest layout's."""
     if encoded is None:
-        return Wrapper(None, {}, {})
-    parts = json.loads(encoded)
-    slots = parts["slots"]
-    return Wrapper(
-        parts["exemplar"],
-        {slot["slot"]: slot["mean_prose"] for slot in slots},
-        {slot["slot"]: frozenset(slot["constants"]) for slot in slots if slot["constants"]},
-    )
+        return [Wrapper(None, {}, {})]
+    slots, mean_prose, constants = assign_slots(shape, shape), {}, defaultdict(dict)
+    for known in json.loads(encoded):
+        slot = slots[known["place"]]
+        mean_prose[slot] = known["mean_prose"]
+        if known["constants"]:
+            constants[known["level"]][slot] = frozenset(known["constants"])
+    return [Wrapper(shape, mean_prose, each) for each in constants.values() or [{}]]
 
 
 def _extract(htmls: pa.Array, wrappers: pa.Array) -> list[list]:
-    pairs = zip(htmls.to_pylist(), wrappers.to_pylist())
-    return [[Page(html).main_text(_decode_wrapper(wrapper)) for html, wrapper in pairs]]
+    pairs = zip(map(Page, htmls.to_pylist()), wrappers.to_pylist())
+    return [[page.main_text(*_decode_wrappers(page.shape, encoded)) for page, encoded in pairs]]
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -125,13 +181,15 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     broken markup is read as far as it goes. A page whose host has no wrapper has no known template
     and is judged by its own structure. Repeated rows stay, and of tied regions the first wins.
     """
-    # Pages without a host are dealt over many keys that match no wrapper.
-    unmatched = F.concat(F.lit("/"), F.xxhash64("url", "html").cast("string"))
+    # No wrapper has the empty host, and unlike null it can be joined as a busy key.
     hosted = pages.select(
-        F.coalesce(site_of("url")[0], unmatched).alias("host"),
+        F.coalesce(site_of("url")[0], F.lit("")).alias("host"),
         F.struct(*other_columns(pages, ["text"])).alias("page"),
     )
-    encoded = wrappers.select("host", F.to_json(F.struct("exemplar", "slots")).alias("wrapper"))
-    wrapped = join_lookup(hosted, encoded, ["host"])
-    extracted = with_computed(wrapped, _extract, "text string", utf8_bytes("page.html"), "wrapper")
+    shaped = staged(
+        with_computed(hosted, _shapes, "shape string", utf8_bytes("page.html")), "shaped-pages"
+    )
+    encoded = _wrappers_by_shape(checkpointed(shaped.select(*_SHAPE).distinct()), wrappers)
+    wrapped = join_lookup(shaped, encoded, _SHAPE)
+    extracted = with_computed(wrapped, _extract, "text string", utf8_bytes("page.html"), "wrappers")
     return extracted.select("page.*", "text")

@@ -1,4 +1,4 @@
-"""Reading one page through the wrapper of its host.
+"""Reading one page through the wrappers of its layouts.
 
 The wrapper removes the template. Adverts, teasers and comments vary from page to page as the
 article does, so the article is then taken to be the region that holds most of the host's varying
@@ -111,9 +111,13 @@ class Page:
             varying |= {each: each.blocks for each in article.walk() if each in varying}
         return varying
 
-    def main_text(self, wrapper: Wrapper) -> str:
+    def main_text(self, wrapper: Wrapper, *others: Wrapper) -> str:
+        """The article, less what any wrapper takes for template. All must number slots alike."""
         slots = dict(zip(self.elements, assign_slots(self.shape, wrapper.exemplar or self.shape)))
         varying = self._without_template(wrapper, slots)
+        for other in others:
+            for element, blocks in self._without_template(other, slots).items():
+                varying[element] = sorted(set(blocks).intersection(varying[element]))
         chars = self._totals(lambda element: sum(len(block.text) for block in varying[element]))
         prose = self._totals(lambda element: sum(block.prose for block in varying[element]))
         weights = {}

@@ -1,7 +1,7 @@
 """Aligning the trees of two pages by simple tree matching (Yang, 1991).
 
-A page's shape is its tree without the text. Aligning it with the exemplar shape of its host puts
-each element into a slot, a number that the corresponding elements of all the host's pages share.
+A page's shape is its tree without the text. Aligning it with the exemplar shape of a layout puts
+each element into a slot, a number that the corresponding elements of all the layout's pages share.
 """
 
 import json
@@ -14,6 +14,8 @@ from stayscope.llm.dom import PARAGRAPHS, Element, Markup
 
 MIN_RUN = 5
 _PLAIN_PARAGRAPH = Markup("p")
+_LANDMARKS = {"h1", "article", "main"}
+_TEXT_PARTS = PARAGRAPHS | {"ul", "ol", "dl", "figure"}
 
 Shape = tuple[str, str, tuple["Shape", ...]]
 
@@ -55,6 +57,27 @@ def encode_shape(shape: Shape) -> str:
     return json.dumps(shape, separators=(",", ":"))
 
 
+@lru_cache(maxsize=256)
+def layouts_of(shape: str) -> list[int]:
+    """The keys of the layouts that an encoded shape belongs to, each within the one before.
+
+    The first holds all pages, the second those with the same paths to their headlines and articles,
+    and the third those with the same paths to all boxes. Plain running text makes no difference,
+    nor does the number of times that a path occurs.
+    """
+    landmarks, boxes, waiting = set(), set(), [(0, json.loads(shape))]
+    while waiting:
+        above, (tag, names, children) = waiting.pop()
+        path = stable_hash(f"{above} {tag} {names}")
+        if tag in _LANDMARKS:
+            landmarks.add(path)
+        elif names or tag not in _TEXT_PARTS:
+            boxes.add(path)
+        waiting += [(path, child) for child in children]
+    traits = [sorted(landmarks), sorted(boxes)]
+    return [stable_hash(str(traits[:level])) for level in range(len(traits) + 1)]
+
+
 class _Matcher:
     """Numbers equal subtrees alike, so that each pair of different ones is scored only once."""
 

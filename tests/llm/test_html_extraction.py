@@ -126,6 +126,45 @@ def test_wrappers_find_the_articles_of_all_layouts(spark):
     assert alone(made[50][1]) != made[50][2]
 
 
+def on_one_host(spark, markups: list[str]):
+    rows = [(i, f"https://example.com/{i}", markup) for i, markup in enumerate(markups)]
+    return small_table(spark, rows, PAGE_SCHEMA)
+
+
+def texts_of(pages, wrappers) -> list[str]:
+    return [row.text for row in extract_main_text(pages, wrappers).orderBy("page_id").collect()]
+
+
+def test_rare_layouts_of_a_large_host_lose_their_template(spark):
+    sizes = {"marked": 200, "bare": 25, "table": 5, "masthead": 3, "inset": 3}
+    made = [made_up_page(layout, n) for layout, size in sizes.items() for n in range(size)]
+    unseen = [made_up_page(layout, n) for layout in sizes for n in range(300, 305)]
+    markups, articles = map(list, zip(*made, *unseen))
+    wrappers = induce_wrappers(on_one_host(spark, markups[: len(made)]))
+    assert texts_of(on_one_host(spark, markups), wrappers) == articles
+
+
+def test_a_rare_layout_loses_its_own_notice_and_that_of_its_host(spark):
+    markups, articles = [], []
+
+    def add(story: int, box: str, inside: str, is_notice: bool = False) -> None:
+        title, body = line(story, 6), line(1000 + story, 80)
+        markups.append(
+            f"<article><h1>{title}</h1><p>{body}<p>Thanks for reading.</p>"
+            f'<div class="{box}">{inside}</div></article>'
+        )
+        articles.append("\n".join([title, body] if is_notice else [title, body, inside]))
+
+    for story in range(60):
+        add(story, "quote", line(2000 + story, 9))
+    for number in range(3):
+        add(60 + number, "terms", "Prices may change.", is_notice=True)
+        add(70, "edition", f"Edition {number}.")
+    add(80, "single", "Only this page has such a box.")
+    pages = on_one_host(spark, markups)
+    assert texts_of(pages, induce_wrappers(pages)) == articles
+
+
 def test_a_host_of_near_copies_keeps_their_shared_text(spark):
     blocks, rows, articles = [line(seed, 50) for seed in range(8)], [], []
     for layout in ("marked", "named", "table"):

@@ -1,145 +1,153 @@
-"""Listing the repeats of an index as whole passages, each with all its occurrences.
+"""Listing all maximal repeats of an index as whole passages, each with all its occurrences.
 
-The interval trees end where segments do. Their repeats are therefore placed in the documents,
-joined where one carries on from another, and extended until their occurrences part on both sides.
+An interval tree holds every occurrence of one window, but ends where segments do. These occurrences
+are therefore placed in the documents as a bundle and read onward, a piece at a time. It splits into
+a branch per distinct piece, and the intervals of the sorted pieces are the repeats that end in
+them. A branch becomes a bundle itself as long as it has two occurrences that differ to their left.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import chain, groupby, islice, pairwise
+from operator import itemgetter
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from stayscope.llm.frames import staged, with_computed
+from stayscope.llm.frames import staged
 from stayscope.llm.repeats import DOCUMENT, RepeatIndex, join_by_document
-from stayscope.llm.suffix_array import common_prefix
-from stayscope.operators.joins import join_lookup
-from stayscope.session import checkpointed
+from stayscope.llm.suffix_array import DIVERSE, Suffix, common_prefix, interval_trees
+
+PIECE_BYTES = 1024
+# Each pass reads this many times as far as the one before.
+GROWTH = 8
+ROWS_PER_BATCH = 10_000
+
+_MEMBER = pa.schema(
+    {"branch": pa.binary(), "mark": pa.int64(), "length": pa.int64(), "n_occurrences": pa.int64()}
+)
 
 
 def _places(index: RepeatIndex) -> DataFrame:
-    """Every occurrence in the documents of every repeat of the interval trees."""
-    name = "concat_ws(' ', hex(suffixes[first].segment), suffixes[first].offset, length)"
-    members = (
-        index.trees.selectExpr("suffixes", "inline(repeats)")
-        .selectExpr(f"{name} AS repeat", "length", "inline(slice(suffixes, first + 1, size))")
-        .drop("longest")
-    )
+    """Every suffix of the trees in the documents, with the ``end`` of its longest repeat so far."""
+    name = "binary(concat_ws(' ', hex(suffixes[0].segment), suffixes[0].offset))"
+    members = index.trees.selectExpr(f"{name} AS bundle", "inline(suffixes)")
     if index.parts is not None:
         in_origins = members.join(index.parts, "segment").selectExpr(
-            "repeat", "length", "origin AS segment", "shift + offset AS offset"
+            "bundle", "longest", "origin AS segment", "shift + offset AS offset"
         )
         members = members.unionByName(in_origins)
     return (
         members.join(index.occurrences, "segment")
         .selectExpr("*", "explode(sequence(0L, times - 1)) AS turn")
-        .selectExpr("repeat", "length", *DOCUMENT, "start + offset + turn * windows AS start")
+        .withColumn("start", F.expr("start + offset + turn * windows"))
+        .selectExpr("bundle", *DOCUMENT, "start", "start + longest AS end")
     )
 
 
-def _with_runs(ranges: DataFrame, within: list[str]) -> DataFrame:
-    """Number as ``run`` the stretches that byte ranges of one document cover without a gap."""
-    along = Window.partitionBy(*within).orderBy("start")
+def _with_room(places: DataFrame) -> DataFrame:
+    """Add as ``room`` how many bytes from each start on are covered by repeats without a gap."""
+    along = Window.partitionBy(*DOCUMENT).orderBy("start")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    marked = ranges.withColumn("after_gap", F.col("start") > reached)
-    return marked.withColumn("run", F.count_if("after_gap").over(along))
-
-
-def _joined(places: DataFrame) -> DataFrame:
-    """Merge overlapping repeats whose occurrences are the same but for a common shift.
-
-    Each run of them is given by its first ``repeat`` and that one's first occurrence.
-    """
-    firsts = places.groupBy("repeat").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
-    shifted = F.expr("xxhash64(doc_id, version, start - first.start)").cast("decimal(28)")
-    chain = ["layout", "n_occurrences", *DOCUMENT]
-    repeats = (
-        join_lookup(places, firsts, ["repeat"])
-        .groupBy("repeat", "length", "first")
-        .agg(F.count("*").alias("n_occurrences"), F.sum(shifted).alias("layout"))
-        .selectExpr("repeat", "n_occurrences", "layout", "first.*", "first.start + length AS end")
-    )
-    return (
-        _with_runs(repeats, chain)
-        .groupBy(*chain, "run")
-        .agg(F.expr("min_by(repeat, start) AS repeat"), F.expr("min(start) AS first_start"))
-    )
-
-
-def _rooms(places: DataFrame) -> DataFrame:
-    """How far each repeat can reach ``back`` and ``ahead`` of its start, over repeated bytes."""
-    ranges = places.selectExpr("repeat", *DOCUMENT, "start", "start + length AS end").distinct()
     run = Window.partitionBy(*DOCUMENT, "run")
     return (
-        _with_runs(ranges, DOCUMENT)
-        .withColumn("back", F.col("start") - F.min("start").over(run))
-        .withColumn("ahead", F.max("end").over(run) - F.col("start"))
-        .groupBy("repeat")
-        .agg(F.expr("min(back) AS back"), F.expr("min(ahead) AS ahead"))
+        places.withColumn("after_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("after_gap").over(along))
+        .withColumn("room", F.max("end").over(run) - F.col("start"))
     )
 
 
-def _extreme_surroundings(rooms: DataFrame, places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per repeat, the least and greatest text ``after`` its starts, and backwards ``before`` them.
-
-    Any number of strings agree exactly as far as these two do, so occurrences merge where their
-    text is read, and no text is sent to the documents that share a passage with it.
-    """
-    asked = (
-        join_lookup(places, rooms, ["repeat"])
-        .where("ahead IS NOT NULL")
-        .groupBy(*DOCUMENT)
-        .agg(F.collect_set(F.struct("repeat", "start", "back", "ahead")).alias("asked"))
-    )
-    # Latin-1 has a character for each byte, which lets Spark reverse them.
-    surroundings = (
-        join_by_document(asked, texts.distinct())
-        .selectExpr("content", "inline(asked)")
+def _read_pieces(places: DataFrame, texts: DataFrame, depth: int, reach: int) -> DataFrame:
+    """Each place's byte ``before``, ``piece`` from ``depth`` to ``reach`` bytes on, and branch."""
+    asked = places.groupBy(*DOCUMENT).agg(F.expr("collect_list((bundle, start, room)) AS asked"))
+    previous = "int(conv(hex(substring(content, start, 1)), 16, 10))"
+    pieces = (
+        join_by_document(asked, texts.dropDuplicates(DOCUMENT))
+        .selectExpr(*DOCUMENT, "content", "inline(asked)")
         .selectExpr(
-            "repeat",
-            "decode(substring(content, start + 1, ahead), 'ISO-8859-1') AS after",
-            "reverse(decode(substring(content, start - back + 1, back), 'ISO-8859-1')) AS before",
+            "* EXCEPT (content)",
+            f"IF(start = 0, {DIVERSE}, {previous}) AS before",
+            f"substring(content, start + {depth} + 1, least(room, {reach}) - {depth}) AS piece",
         )
+        .withColumn("branch", F.expr("unhex(sha2(concat(unhex(sha2(piece, 256)), bundle), 256))"))
     )
-    extremes = (pick(side) for side in ("after", "before") for pick in (F.min, F.max))
-    return surroundings.groupBy("repeat").agg(*extremes)
+    return staged(pieces, "repeat-pieces")
 
 
-def _agreement(*extremes: pa.Array) -> list[list[int]]:
-    """For each pair of columns, how many leading bytes their values share."""
-    columns = [[text.encode("latin-1") for text in column.to_pylist()] for column in extremes]
-    return [list(map(common_prefix, *pair)) for pair in zip(columns[::2], columns[1::2])]
+def _branches(pieces: DataFrame, size: int) -> DataFrame:
+    """Merge equal pieces of a bundle. A branch ``is_open`` if its piece has the full size."""
+    branches = pieces.groupBy("bundle", "branch", "piece").agg(
+        F.count("*").alias("copies"),
+        F.expr(f"IF(min(before) = max(before), min(before), {DIVERSE}) AS before"),
+        F.min(F.xxhash64(*DOCUMENT, "start")).alias("mark"),
+    )
+    return staged(branches.withColumn("is_open", F.length("piece") == size), "repeat-branches")
+
+
+def _scan_bundle(branches: Iterable[dict], depth: int) -> Iterator[tuple]:
+    """Each branch of each maximal repeat that ends in the sorted pieces, which are not kept."""
+    suffixes, ending, summaries = [], [], []
+    for number, (row, following) in enumerate(pairwise(chain(branches, [None]))):
+        shared = depth + common_prefix(row["piece"], following["piece"]) if following else 0
+        suffixes.append(Suffix(number, 0, depth + len(row["piece"]), row["before"], shared))
+        # The copies of an open branch are a repeat of their own only once a later pass parts them.
+        ending.append(1 if row["is_open"] else row["copies"])
+        summaries.append((row["branch"], row["mark"], row["copies"]))
+    for entries, repeats in interval_trees(suffixes, ending):
+        for length, first, size in repeats:
+            inside = (summaries[entry.string] for entry in entries[first : first + size])
+            names, marks, copies = zip(*inside)
+            group = min(marks), length, sum(copies)
+            yield from ((name, *group) for name in names)
+
+
+def _scan_bundles(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bundles = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("bundle"))
+    members = (member for _, branches in bundles for member in _scan_bundle(branches, depth))
+    while some := list(islice(members, ROWS_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=_MEMBER)
+
+
+def _ending_repeats(pieces: DataFrame, branches: DataFrame, depth: int) -> DataFrame:
+    """The occurrences of the maximal repeats that end within the pieces."""
+    members = (
+        branches.repartition("bundle")
+        .sortWithinPartitions("bundle", "piece")
+        .mapInArrow(partial(_scan_bundles, depth), from_arrow_schema(_MEMBER))
+    )
+    return pieces.join(members, "branch").selectExpr(
+        "xxhash64(mark, length) AS group_id", "length", "n_occurrences", "doc_id", "start"
+    )
 
 
-def _extended(runs: DataFrame, places: DataFrame, texts: DataFrame) -> DataFrame:
-    """One ``repeat`` for each maximal passage, with the bytes by which that starts ``earlier``."""
-    rooms = _rooms(places).join(runs, "repeat", "left_semi")
-    extremes = _extreme_surroundings(rooms, places, texts)
-    schema = "onward bigint, earlier bigint"
-    return (
-        with_computed(extremes, _agreement, schema, *extremes.columns[1:])
-        .selectExpr("repeat", "earlier", "earlier + onward AS length")
-        .join(runs, "repeat")
-        .groupBy(*DOCUMENT, F.expr("first_start - earlier AS start"), "length", "n_occurrences")
-        .agg(F.min(F.struct("repeat", "earlier")).alias("chosen"))
-        .selectExpr(
-            "chosen.*",
-            "xxhash64(doc_id, version, start, length) AS group_id",
-            "length",
-            "n_occurrences",
-        )
-    )
+def _ongoing(pieces: DataFrame, branches: DataFrame) -> tuple[DataFrame, int]:
+    """The places at which a longer maximal repeat starts, and the number of their new bundles."""
+    wanted = branches.where(f"is_open AND copies > 1 AND before = {DIVERSE}").select("branch")
+    places = pieces.join(wanted, "branch", "left_semi")
+    return places.selectExpr("branch AS bundle", *DOCUMENT, "start", "room"), wanted.count()
 
 
-def repeat_groups(index: RepeatIndex) -> DataFrame:
+def repeat_groups(index: RepeatIndex, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Per occurrence: ``group_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start`` byte.
 
-    Every group is a maximal repeat, which no byte on either side extends in all its places, and
-    lists all of these. Every repeated string of the minimum length has a group with exactly its
-    occurrences. Longer repeats that arise only where such groups intersect may be left out.
+    The groups are exactly the maximal repeats of at least the minimum length: the strings that no
+    byte on either side extends in all their places. Each lists all of these, so a run of n equal
+    bytes gives about n * n / 2 rows. The first pass reads ``piece_bytes`` of each occurrence, which
+    does not change the result.
     """
-    places = staged(_places(index), "repeat-occurrences")
-    passages = _extended(checkpointed(_joined(places)), places, index.texts)
-    return (
-        join_lookup(places.drop("length"), passages, ["repeat"])
-        .where("group_id IS NOT NULL")
-        .selectExpr("group_id", "length", "n_occurrences", "doc_id", "start - earlier AS start")
-    )
+    if piece_bytes < 1:
+        raise ValueError("piece_bytes must be at least 1")
+    # Most bundles only mark the start of a segment. Empty pieces are enough to rule those out.
+    pieces = _read_pieces(_with_room(_places(index)), index.texts, 0, 0)
+    places, _ = _ongoing(pieces, _branches(pieces, 0))
+    found, depth, reach = [], 0, piece_bytes
+    while True:
+        pieces = _read_pieces(places, index.texts, depth, reach)
+        branches = _branches(pieces, reach - depth)
+        found.append(_ending_repeats(pieces, branches, depth))
+        places, bundles = _ongoing(pieces, branches)
+        if not bundles:
+            return reduce(DataFrame.unionByName, found)
+        depth, reach = reach, reach * GROWTH

@@ -123,12 +123,42 @@ def test_groups_are_maximal_and_complete_where_passages_nest(spark):
         groups[row.group_id, text[row.start : row.start + row.length]].add((text, row.start))
     found = {passage: places for (_, passage), places in groups.items()}
     maximal = maximal_repeats_by_hand(contents, 12)
-    assert len(found) == len(groups) and all(maximal[each] == found[each] for each in found)
+    assert len(found) == len(groups) and found == maximal
     windows = Counter(text[i : i + 12] for text in contents for i in range(len(text) - 11))
     for window, count in windows.items():
         assert count == 1 or any(window in each and len(found[each]) == count for each in found)
 
 
+def test_a_long_repeat_is_listed_though_all_its_parts_occur_elsewhere_too(spark):
+    whole = prose(1, 900)[:3000]
+    index = index_repeats(documents(spark, [whole, whole, whole[:2000], whole[1000:]]))
+    groups = defaultdict(list)
+    for row in repeat_groups(index).orderBy("doc_id").collect():
+        groups[row.length, row.n_occurrences, row.group_id].append((row.doc_id, row.start))
+    assert sorted((*key[:2], places) for key, places in groups.items()) == [
+        (1000, 4, [(0, 1000), (1, 1000), (2, 1000), (3, 0)]),
+        (2000, 3, [(0, 0), (1, 0), (2, 0)]),
+        (2000, 3, [(0, 1000), (1, 1000), (3, 0)]),
+        (3000, 2, [(0, 0), (1, 0)]),
+    ]
+
+
+def test_all_maximal_repeats_of_tangled_texts_are_listed_across_pieces(spark):
+    random, base = np.random.default_rng(0), prose(5, 40)[:100]
+    texts = ["".join(random.choice(["a", "b"], size)) for size in range(0, 90, 6)]
+    texts += [base[:at] + "#" + base[at:] for at in range(0, 100, 8)]
+    texts += [base, base, base[:64], base[:8], "z" * 70, "abc" * 25]
+    contents, groups = [text.encode() for text in texts], defaultdict(list)
+    for row in repeat_groups(index_repeats(documents(spark, texts), 6), piece_bytes=8).collect():
+        text = contents[row.doc_id]
+        passage = text[row.start : row.start + row.length]
+        groups[row.group_id, row.n_occurrences, passage].append((text, row.start))
+    found = {passage: set(places) for (*_, passage), places in groups.items()}
+    assert found == maximal_repeats_by_hand(contents, 6)
+    assert len({group_id for group_id, *_ in groups}) == len(groups) == len(found)
+    assert all(count == len(places) for (_, count, _), places in groups.items())
+
+
 def test_groups_count_bytes_and_list_repeated_rows_and_null_ids(spark):
     # Both pairs of accented letters differ in one of their two bytes only.
     passage, copied = prose(1, 120, "south"), prose(2, 90, "east")

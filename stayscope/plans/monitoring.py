@@ -79,18 +79,20 @@ class ModelMonitor:
         """Label, measure and store one batch of predictions and outcome reports.
 
         The days within reach of the batch are restated from their stored predictions rather than
-        added to. Late rows and corrections are thus exact, and no batch counts twice.
+        added to. Late rows and corrections are thus exact, and no batch counts twice. Labels play
+        no part in drift, so that is restated only for the days of the batch's own predictions.
         """
         carried = ("model_name string", "probability double", "bin_code bigint")
         store = LabelStore(self.spark, self.folder, carried)
         bin_code = F.when(is_complete(), self.baseline.bin_code())
-        weeks = store.merge(log.where(has_probability()).withColumn("bin_code", bin_code), reports)
-        served = store.labels.read(weeks).withColumn("score_day", utc_day("scored_at"))
-
-        drift = checkpointed(
-            self.baseline.stability(served.dropna(subset=["bin_code"]), _MODEL_DAY)
-        )
-        self.drift.apply(drift)
+        log = log.where(has_probability())
+        weeks = store.merge(log.withColumn("bin_code", bin_code), reports)
+        served = store.read(weeks).withColumn("score_day", utc_day("scored_at"))
+
+        if touched := log.select(utc_week("scored_at"), utc_day("scored_at")).distinct().collect():
+            scored_weeks, days = zip(*touched)
+            inputs = served.where(F.col("week").isin(*scored_weeks) & served.score_day.isin(*days))
+            self.drift.apply(self.baseline.stability(inputs.dropna(subset="bin_code"), _MODEL_DAY))
         cells = served.groupBy(*_MODEL_DAY).agg(
             F.count("*").alias("n_scored"), F.count("churn").alias("n_labelled"), *cell_counts()
         )
@@ -100,7 +102,7 @@ class ModelMonitor:
             F.expr("try_divide(tp + fn, n_labelled) AS actual_ratio"),
             F.expr("try_divide(tp + fp, n_labelled) AS predicted_ratio"),
         )
-        worst = drift.groupBy(*_MODEL_DAY).agg(F.max("psi").alias("max_psi"))
+        worst = self.drift.read().groupBy(*_MODEL_DAY).agg(F.max("psi").alias("max_psi"))
         self.records.apply(quality.join(worst, _MODEL_DAY, "left"))
 
 

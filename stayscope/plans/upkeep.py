@@ -1,7 +1,7 @@
 """Jobs that keep stored tables current, batch by batch: scores, labels and the run history."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -98,10 +98,19 @@ class LabelStore:
     folder: str
     carried: tuple[str, ...] = ()
 
+    @property
+    def logged(self) -> PartitionedTable:
+        """The predictions that came with their label. No report changes them."""
+        return self._table("logged")
+
     @property
     def labels(self) -> PartitionedTable:
-        schema = ", ".join([LABEL_SCHEMA, *self.carried])
-        return history.weekly_table(self.spark, f"{self.folder}/labels", schema, "prediction_id")
+        """The other predictions, whose weeks are rewritten as reports fill or correct them."""
+        return self._table("labels")
+
+    def read(self, weeks: Collection[date] | None = None) -> DataFrame:
+        """The predictions of the given weeks of ``scored_at``, by default of all."""
+        return self.labels.read(weeks).unionByName(self.logged.read(weeks))
 
     def merge(self, log: DataFrame, reports: DataFrame) -> set[date]:
         """Apply a batch of both, and return the weeks of ``scored_at`` that it can have changed.
@@ -113,13 +122,14 @@ class LabelStore:
         reports = history.with_week(valid_outcomes(reports), "observed_at")
         reported_weeks = history.horizon_before(report_table.append_new(reports.distinct()))
 
+        self.logged.restore()
         self.labels.restore()
         log = history.with_week(log, "scored_at")
         scored_weeks = _values_of(log, "week")
         arrivals = logged_labels(log, "week", *(column.split()[0] for column in self.carried))
-        new = checkpointed(
-            arrivals.join(self.labels.read(scored_weeks), "prediction_id", "left_anti")
-        )
+        new = checkpointed(arrivals.join(self.read(scored_weeks), "prediction_id", "left_anti"))
+        self.logged.append(new.where("label_source = 'log'"))
+        new = new.where("label_source != 'log'")
         unsettled = self.labels.read(reported_weeks).where("label_source != 'log'")
 
         weeks = reported_weeks.union(scored_weeks)
@@ -130,12 +140,16 @@ class LabelStore:
         self.labels.upsert(changes.unionByName(new.join(changes, "prediction_id", "left_anti")))
         return weeks
 
+    def _table(self, name: str) -> PartitionedTable:
+        schema = ", ".join([LABEL_SCHEMA, *self.carried])
+        return history.weekly_table(self.spark, f"{self.folder}/{name}", schema, "prediction_id")
+
 
 def update_labels(log: DataFrame, reports: DataFrame, folder: str) -> DataFrame:
     """Add new predictions, fill and correct labels from the reports, and return the label table."""
     store = LabelStore(log.sparkSession, folder)
     store.merge(log, reports)
-    return store.labels.read().drop("week")
+    return store.read().drop("week")
 
 
 def record_runs_monthly(runs: DataFrame, tracking_folder: str) -> DataFrame:

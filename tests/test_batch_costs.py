@@ -2,9 +2,11 @@
 
 from unittest import mock
 
+from stayscope.operators.drift import Baseline
+from stayscope.plans.monitoring import ModelMonitor
 from stayscope.sources import files, partitioned
 from stayscope.sources.partitioned import PartitionedTable
-from tests.builders import rows_of
+from tests.builders import at, frame, outcome, prediction, random_customers, rows_of
 
 
 def test_many_partitions_get_a_file_each_and_are_compacted_by_several_tasks(
@@ -22,3 +24,19 @@ def test_many_partitions_get_a_file_each_and_are_compacted_by_several_tasks(
     assert len(writers) == 34
     assert len(set(writers)) > 1
     assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_a_report_rewrites_neither_logged_labels_nor_drift(spark, tmp_path):
+    def apply(log=(), reports=()):
+        before = set(tmp_path.rglob("*.parquet"))
+        monitor.apply(frame(spark, "prediction_log", log), frame(spark, "churn_outcomes", reports))
+        return [str(path) for path in set(tmp_path.rglob("*.parquet")) - before]
+
+    baseline = Baseline.fit(frame(spark, "churn_train", random_customers(50)))
+    monitor = ModelMonitor(spark, str(tmp_path), baseline)
+    apply([prediction(n, churn=0 if n else None) for n in range(5)])
+    written = apply(reports=[outcome(1, at(days=1))])
+    assert spark.read.parquet(*(path for path in written if "/labels/week=" in path)).count() == 1
+    assert not [path for path in written if "/drift/" in path or "/logged/" in path]
+    (record,) = monitor.records.read().collect()
+    assert (record.n_labelled, record.tp, record.fp, record.max_psi > 0) == (5, 1, 4, True)

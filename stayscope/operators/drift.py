monitor_deployed_models: read less history for each batch

Symptom: Every weekly batch read up to eight weeks of stored predictions and reports, several of them more than once.
Evidence: On 2 million predictions the job read 55.4 million rows in 274 Parquet scans. Quality and drift scanned the same weeks separately (20.4 million rows), and range sampling read the open labels twice.
Fix: Work out once which stored labels a batch's reports can still decide, match only those and the new predictions, and restate just their weeks in one pass that gives both quality and drift.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3488 -> 2536 s, shuffle 15.08 -> 11.40 GB, spill 0.00 -> 0.00 GB, read 10.69 -> 8.64 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 15005 -> 11303 s, shuffle 99.52 -> 77.46 GB, spill 0.00 -> 0.00 GB, read 68.79 -> 57.04 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 604 -> 840 MB; with hot keys, at 1 GB of input CPU 3238 -> 2833 s, shuffle 14.84 -> 11.27 GB, spill 0.00 -> 0.00 GB, read 10.54 -> 8.49 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -37,14 +37,18 @@ def _bin_code(edges: dict[str, list[float]]) -> Column:
     return sum(digits).alias("bin_code")
 
 
-def _bin_counts(coded: DataFrame, by: Sequence[str]) -> DataFrame:
+def _bin_counts(
+    coded: DataFrame, by: Sequence[str], only: str = "true", totals: Sequence[Column] = ()
+) -> DataFrame:
     """One row per group and attribute, with the array of its bins' row counts."""
     digits = [f"bin_code DIV {BINS**place} % {BINS}" for place in range(len(ATTRIBUTES))]
-    counts = [f"count_if(bin = {bin_no})" for bin_no in range(BINS)]
+    bins = f"IF({only}, array({', '.join(digits)}), array(NULL))"
+    counts = ", ".join(f"count_if(bin = {bin_no})" for bin_no in range(BINS))
+    figures = [F.expr(f"array({counts}) AS counts"), F.expr(f"count_if({only}) AS n_current")]
     return (
-        coded.selectExpr(*by, f"posexplode(array({', '.join(digits)})) AS (attribute_no, bin)")
+        coded.selectExpr("*", f"posexplode({bins}) AS (attribute_no, bin)")
         .groupBy(*by, "attribute_no")
-        .agg(F.expr(f"array({', '.join(counts)}) AS counts"), F.expr("count(*) AS n_current"))
+        .agg(*figures, *totals)
     )
 
 
@@ -74,10 +78,18 @@ class Baseline:
     def bin_code(self) -> Column:
         return _bin_code(self.edges)
 
-    def stability(self, coded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def stability(
+        self,
+        coded: DataFrame,
+        by: Sequence[str] = (),
+        only: str = "true",
+        totals: Sequence[Column] = (),
+    ) -> DataFrame:
         """The stability index of each attribute in each group of rows with a ``bin_code``.
 
-        This is a single aggregation, so it also runs on a stream.
+        This is a single aggregation, so it also runs on a stream. It can take further ``totals``
+        along. Rows that fail the condition ``only`` play no part in any index, but the totals of
+        the first attribute include them.
         """
         baseline = F.array(*(F.expr(f"array{tuple(self.counts[name])}") for name in ATTRIBUTES))
 
@@ -88,11 +100,12 @@ class Baseline:
 
         terms = F.zip_with(F.get(baseline, "attribute_no"), "counts", term)
         index = F.aggregate(terms, F.lit(0.0), lambda total, value: total + value)
-        return _bin_counts(coded, by).select(
+        counted = _bin_counts(coded, by, only, totals)
+        return counted.select(
             *by,
             F.expr(f"array{ATTRIBUTES}[attribute_no] AS attribute_name"),
-            "n_current",
-            F.when(F.lit(self.size > 0), index).alias("psi"),
+            *counted.drop(*by, "attribute_no", "counts").columns,
+            F.when(F.lit(self.size > 0) & (F.col("n_current") > 0), index).alias("psi"),
         )
 
     def compare(self, rows: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.metrics import predicted_class
+from stayscope.functions.times import utc_day
 from stayscope.functions.values import has_label
 from stayscope.operators.joins import as_of_join, join_lookup
 from stayscope.operators.predictions import once_each
@@ -23,10 +24,26 @@ def valid_outcomes(reports: DataFrame) -> DataFrame:
     return reports.where(has_label()).dropna(subset=["customerid"]).select(*OUTCOME_COLUMNS)
 
 
-def of_customers(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The rows whose customer is among those of the arrivals."""
-    customers = arrivals.selectExpr("customerid", "true AS has_arrival").distinct()
-    return join_lookup(rows, customers, ["customerid"]).where("has_arrival").drop("has_arrival")
+def of_customers(rows: DataFrame, arrivals: DataFrame, summary: Column | None = None) -> DataFrame:
+    """The rows whose customer is among those of the arrivals.
+
+    ``summary`` is an aggregate over a customer's arrivals, never null, to add as ``arrived``.
+    """
+    figure = F.lit(True) if summary is None else summary
+    customers = arrivals.groupBy("customerid").agg(figure.alias("arrived"))
+    found = join_lookup(rows, customers, ["customerid"]).where("arrived IS NOT NULL")
+    return found.drop("arrived") if summary is None else found
+
+
+def reopened_labels(labels: DataFrame, reports: DataFrame) -> DataFrame:
+    """The rows of ``labels`` that valid reports can decide, including any that they have decided.
+
+    A label is open until the report that gave it, or else until its horizon ends.
+    """
+    first_report = F.min(utc_day("observed_at"))
+    open_until = F.coalesce(utc_day("observed_at"), F.date_add(utc_day("scored_at"), HORIZON.days))
+    reported = of_customers(labels.where("label_source != 'log'"), reports, first_report)
+    return reported.where(F.col("arrived") <= open_until).drop("arrived")
 
 
 def logged_labels(log: DataFrame, *carried: str) -> DataFrame:

@@ -14,6 +14,7 @@ from stayscope.operators.drift import Baseline
 from stayscope.operators.monitoring import tidy_records
 from stayscope.operators.predictions import once_each
 from stayscope.plans.upkeep import LabelStore, batches_by
+from stayscope.schema import ATTRIBUTES
 from stayscope.session import checkpointed
 from stayscope.sources import files
 from stayscope.sources.incremental import BatchTable, newest_per
@@ -81,21 +82,24 @@ class ModelMonitor:
         The days within reach of the batch are restated from their stored predictions rather than
         added to. Late rows and corrections are thus exact, and no batch counts twice. Labels play
         no part in drift, so that is restated only for the days of the batch's own predictions.
+        Quality and drift come from one pass over the stored rows.
         """
         carried = ("model_name string", "probability double", "bin_code bigint")
         store = LabelStore(self.spark, self.folder, carried)
         bin_code = F.when(is_complete(), self.baseline.bin_code())
         log = log.where(has_probability())
-        weeks = store.merge(log.withColumn("bin_code", bin_code), reports)
+        weeks, days = store.merge(log.withColumn("bin_code", bin_code), reports)
         served = store.read(weeks).withColumn("score_day", utc_day("scored_at"))
 
-        if touched := log.select(utc_week("scored_at"), utc_day("scored_at")).distinct().collect():
-            scored_weeks, days = zip(*touched)
-            inputs = served.where(F.col("week").isin(*scored_weeks) & served.score_day.isin(*days))
-            self.drift.apply(self.baseline.stability(inputs.dropna(subset="bin_code"), _MODEL_DAY))
-        cells = served.groupBy(*_MODEL_DAY).agg(
-            F.count("*").alias("n_scored"), F.count("churn").alias("n_labelled"), *cell_counts()
+        can_drift = served.score_day.isin(days) & served.bin_code.isNotNull()
+        served = served.withColumn("can_drift", can_drift)
+        sizes = [F.count("*").alias("n_scored"), F.count("churn").alias("n_labelled")]
+        measured = checkpointed(
+            self.baseline.stability(served, _MODEL_DAY, "can_drift", [*sizes, *cell_counts()])
         )
+        if days:
+            self.drift.apply(measured.where("n_current > 0"))
+        cells = measured.where(F.col("attribute_name") == ATTRIBUTES[0])
         quality = cells.select(
             "*",
             *quality_metrics(),

@@ -6,11 +6,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.functions.times import utc_month, utc_week
-from stayscope.operators.outcomes import label_changes, logged_labels, of_customers, valid_outcomes
+from stayscope.functions.times import utc_day, utc_month, utc_week
+from stayscope.operators.outcomes import (
+    label_changes,
+    logged_labels,
+    reopened_labels,
+    valid_outcomes,
+)
 from stayscope.operators.predictions import (
     SCORE_COLUMNS,
     customer_scores,
@@ -112,33 +117,37 @@ class LabelStore:
         """The predictions of the given weeks of ``scored_at``, by default of all."""
         return self.labels.read(weeks).unionByName(self.logged.read(weeks))
 
-    def merge(self, log: DataFrame, reports: DataFrame) -> set[date]:
-        """Apply a batch of both, and return the weeks of ``scored_at`` that it can have changed.
+    def merge(self, log: DataFrame, reports: DataFrame) -> tuple[set[date], list[date]]:
+        """Apply a batch of both. Returns the weeks that it can have changed, and its scored days.
 
         Reports are kept, so one that comes before its prediction still labels it. Only the new
-        predictions, and those of reported customers within the horizon, are matched.
+        predictions, and the stored ones that the batch's reports can decide, are matched. Applying
+        a batch again returns the weeks that it changed before, so a stopped caller can catch up.
         """
         report_table = history.report_table(self.spark, self.folder)
         reports = history.with_week(valid_outcomes(reports), "observed_at")
-        reported_weeks = history.horizon_before(report_table.append_new(reports.distinct()))
+        observed_weeks = report_table.append_new(reports.distinct())
 
         self.logged.restore()
         self.labels.restore()
         log = history.with_week(log, "scored_at")
-        scored_weeks = _values_of(log, "week")
+        scored_days = _values_of(log.withColumn("day", utc_day("scored_at")), "day")
+        scored_weeks = history.weeks_of(scored_days)
         arrivals = logged_labels(log, "week", *(column.split()[0] for column in self.carried))
-        new = checkpointed(arrivals.join(self.read(scored_weeks), "prediction_id", "left_anti"))
-        self.logged.append(new.where("label_source = 'log'"))
-        new = new.where("label_source != 'log'")
-        unsettled = self.labels.read(reported_weeks).where("label_source != 'log'")
-
-        weeks = reported_weeks.union(scored_weeks)
-        known = report_table.read(history.horizon_after(weeks))
-        changes = checkpointed(
-            label_changes(new.unionByName(of_customers(unsettled, reports)), known)
-        )
+        new = arrivals.join(self.read(scored_weeks), "prediction_id", "left_anti")
+        unsettled = self.labels.read(history.horizon_before(observed_weeks))
+        reopened = reopened_labels(unsettled, reports).withColumn("is_new", F.lit(False))
+        pending = new.withColumn("is_new", F.lit(True)).unionByName(reopened)
+        reach = Observation()
+        pending = checkpointed(pending.observe(reach, F.collect_set("week").alias("weeks")))
+        self.logged.append(pending.where("label_source = 'log'"))
+
+        # Stored predictions have met the earlier reports, so only new ones need a whole horizon.
+        known = report_table.read(history.horizon_after(scored_weeks).union(observed_weeks))
+        changes = checkpointed(label_changes(pending, known))
+        new = pending.where("is_new AND label_source != 'log'")
         self.labels.upsert(changes.unionByName(new.join(changes, "prediction_id", "left_anti")))
-        return weeks
+        return scored_weeks.union(reach.get["weeks"]), scored_days
 
     def _table(self, name: str) -> PartitionedTable:
         schema = ", ".join([LABEL_SCHEMA, *self.carried])

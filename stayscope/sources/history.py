@@ -29,6 +29,10 @@ def with_week(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("week", utc_week(time))
 
 
+def weeks_of(days: Iterable[date]) -> set[date]:
+    return {day - timedelta(days=day.weekday()) for day in days}
+
+
 def horizon_before(weeks: Iterable[date]) -> set[date]:
     """The weeks of all predictions that outcomes of the given weeks can speak about."""
     return {week - steps * _WEEK for week in weeks for steps in _REACH}

@@ -3,12 +3,22 @@
 from unittest import mock
 
 from stayscope.operators.drift import Baseline
+from stayscope.plans import monitoring, upkeep
 from stayscope.plans.monitoring import ModelMonitor
 from stayscope.sources import files, partitioned
+from stayscope.sources.incremental import BatchTable
 from stayscope.sources.partitioned import PartitionedTable
 from tests.builders import at, frame, outcome, prediction, random_customers, rows_of
 
 
+def spy_on(owner, name: str):
+    return mock.patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
+
+
+def folders_read(rows, table: str) -> set[str]:
+    return {path.split("/")[-2] for path in rows.inputFiles() if f"/{table}/" in path}
+
+
 def test_many_partitions_get_a_file_each_and_are_compacted_by_several_tasks(
     spark, tmp_path, monkeypatch
 ):
@@ -40,3 +50,27 @@ def test_a_report_rewrites_neither_logged_labels_nor_drift(spark, tmp_path):
     assert not [path for path in written if "/drift/" in path or "/logged/" in path]
     (record,) = monitor.records.read().collect()
     assert (record.n_labelled, record.tp, record.fp, record.max_psi > 0) == (5, 1, 4, True)
+
+
+def test_a_batch_reads_only_the_weeks_that_it_can_change_and_measures_them_once(spark, tmp_path):
+    def apply(log, reports):
+        monitor.apply(frame(spark, "prediction_log", log), frame(spark, "churn_outcomes", reports))
+
+    baseline = Baseline.fit(frame(spark, "churn_train", random_customers(50)))
+    monitor = ModelMonitor(spark, str(tmp_path), baseline)
+    log = [prediction(week, scored_at=at(weeks=week), churn=None) for week in range(4)]
+    apply(log[:3], [outcome(1, at(weeks=1, days=1))])
+    with (
+        spy_on(upkeep, "label_changes") as matching,
+        spy_on(monitoring, "checkpointed") as storing,
+        spy_on(BatchTable, "apply") as writing,
+    ):
+        apply(log[3:], [outcome(2, at(weeks=3, days=1), churn=0)])
+
+    labels, reports = matching.call_args.args
+    assert folders_read(reports, "reports") == {"week=2025-03-24"}
+    assert (labels.inputFiles(), rows_of(labels, "prediction_id")) == ([], [(2,), (3,)])
+    computed = [call.args[-1] for call in storing.call_args_list + writing.call_args_list]
+    scans = [weeks for rows in computed if (weeks := folders_read(rows, "labels"))]
+    assert scans == [{"week=2025-03-17", "week=2025-03-24"}]
+    assert rows_of(monitor.records.read(), "tp", "fp") == [(0, 1), (0, 1), (1, 0), (1, 0)]

@@ -162,6 +162,39 @@ def test_corrections_and_late_rows_restate_a_monitored_day(spark, tmp_path):
     assert rows_of(monitor.drift.read(), "n_current") == [(1,)] * 10
 
 
+def test_a_stopped_correction_restates_its_day_among_copies_and_odd_rows(spark, tmp_path):
+    baseline = Baseline.fit(frame(spark, "churn_train", random_customers(50)))
+    monitor = ModelMonitor(spark, str(tmp_path), baseline)
+
+    def after(*batch):
+        monitor.apply(*batch_of(spark, *batch))
+        return rows_of(monitor.records.read(), "n_scored", "n_labelled", "tp", "fp")
+
+    assert after() == []
+    log = [
+        prediction(1, churn=None),
+        prediction(2, churn=None, customerid=None),
+        prediction(3, churn=1, gender=None),
+        prediction(4, None),
+        prediction(5, churn=7, customerid=2, scored_at=at(days=1), age=None),
+    ]
+    reports = [
+        outcome(1, at(days=20)),
+        outcome(2, at(days=2), customerid=None),
+        outcome(3, at(days=2), churn=None, customerid=2),
+    ]
+    assert after(log * 2, reports * 2) == after() == [(1, 0, 0, 0), (3, 2, 2, 0)]
+    worst = rows_of(monitor.records.read(), "score_day", "max_psi")
+    assert [psi is None for _, psi in worst] == [False, True]
+
+    correction = [], [outcome(4, at(days=20), churn=0)]
+    with stopping_at(BatchTable, "apply"):
+        after(*correction)
+    assert after(*correction) == [(1, 0, 0, 0), (3, 2, 1, 1)]
+    assert rows_of(monitor.records.read(), "score_day", "max_psi") == worst
+    assert rows_of(monitor.drift.read(), "n_current") == [(2,)] * 10
+
+
 def test_a_late_batch_opens_as_few_files_as_an_early_one(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "id bigint, day string", "day", ["id"])
     opened = []

attribution_percentiles: rank only values near a percentile

Symptom: Five percentiles per band cost many times the size of the test table in shuffle.
Evidence: For 192,000 test rows, 3.6 million nearly all distinct Shapley values went through three shuffles (count, range, slice), which wrote 200 of the 214 MB.
Fix: Store the values once, find each percentile's cell in a histogram, and rank only the values in those cells. Percentiles stay exact, and the broadcast holds at most ten cells per band at any size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 819 -> 668 s, shuffle 1.88 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 504 -> 76 MB; at 6 GB of input CPU 4580 -> 2442 s, shuffle 8.88 -> 1.21 GB, spill 3.21 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 231 -> 130 s, peak JVM execution memory of a task 1342 -> 201 MB; with hot keys, at 1 GB of input CPU 4303 -> 5008 s, shuffle 1.96 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 334 -> 398 s, peak JVM execution memory of a task 504 -> 72 MB.

@@ -2,11 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.values import is_finite
 from stayscope.operators.ordering import OrderedGroups, in_order
+from stayscope.session import checkpointed
+
+# A histogram cell spans this share of its values' size, down to values of ``LEAST_SIZE``. Both
+# decide only how many values are ranked one by one, and never a result.
+CELL_WIDTH = 0.01
+LEAST_SIZE = 1e-9
 
 
 def long_numbers(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -21,14 +27,46 @@ def value_counts(table: DataFrame, columns: Sequence[str]) -> OrderedGroups:
     return in_order(counts, ["column_name"], ["value"])
 
 
+def counts_around(rows: DataFrame, group: Sequence[str], shares: Sequence[float]) -> OrderedGroups:
+    """Each group's ``value`` and count ``n``, in just enough detail for these exact quantiles.
+
+    A histogram finds the cells that hold the quantiles, and only their values are counted singly.
+    Any other cell counts under its least value. The rows are read twice, so they should be stored.
+    """
+    key = [*group, "cell"]
+    cell = f"signum(value) * rint(log1p(abs(value) / {LEAST_SIZE}D) / {CELL_WIDTH}D)"
+    rows = rows.withColumn("cell", F.expr(cell))
+    own = Window.partitionBy(*group)
+    holds_quantile = " OR ".join(
+        f"n_so_far > floor({position}) AND n_so_far - n <= ceil({position})"
+        for position in map(_position, shares)
+    )
+    cells = checkpointed(
+        rows.groupBy(*key)
+        .agg(F.expr("min(value) AS value"), F.expr("count(*) AS n"))
+        .withColumn("n_so_far", F.sum("n").over(own.orderBy("cell")))
+        .withColumn("n_total", F.sum("n").over(own))
+        .selectExpr(*key, "value", "n", f"cell IS NOT NULL AND ({holds_quantile}) AS is_wanted")
+    )
+    # At most two cells per group and quantile, however many rows there are.
+    wanted = F.broadcast(cells.where("is_wanted").select(*key))
+    singly = rows.join(wanted, key, "left_semi").groupBy(*group, "value").agg(F.expr("count(*) n"))
+    merged = cells.where("NOT is_wanted").select(*group, "value", "n")
+    return in_order(singly.unionByName(merged), group, ["value"])
+
+
 def ranked(counts: OrderedGroups) -> DataFrame:
     """A value fills the one-based positions ``n_so_far - n + 1`` to ``n_so_far`` of ``n_total``."""
     return counts.running_totals("n").rows()
 
 
+def _position(share: float) -> str:
+    return f"((n_total - 1) * {share}D)"
+
+
 def interpolated_quantile(share: float) -> Column:
     """An aggregate over ranked values: the quantile at zero-based position (n - 1) * share."""
-    position = f"((n_total - 1) * {share}D)"
+    position = _position(share)
     below = f"min(CASE WHEN n_so_far > floor({position}) THEN value END)"
     above = f"min(CASE WHEN n_so_far > ceil({position}) THEN value END)"
     return F.expr(f"{below} + max({position} - floor({position})) * ({above} - {below})")

@@ -1,12 +1,14 @@
 """Shapley values against the enumeration of all mixed rows."""
 
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from stayscope.operators.encoding import with_gender_codes, with_plan_codes
-from stayscope.operators.explanation import background_rows
+from stayscope.operators.explanation import PERCENTILES, attribution_spread, background_rows
+from stayscope.operators.quantiles import ranked
 from stayscope.operators.what_if import response_curves
 from stayscope.plans.explanation import (
     attribution_bands,
@@ -156,6 +158,32 @@ def test_bands_summarise_the_values_by_decile_and_level(spark):
     assert np.array(found) == pytest.approx(np.array(expected), abs=1e-12)
 
 
+def test_bands_leave_out_copies_and_unusable_rows(spark):
+    def bands(rows):
+        return rows_of(attribution_bands(model, frame(spark, "churn_test", keyed(rows))))
+
+    (model,) = load_models(frame(spark, "saved_models", [MODELS["linear"]]))
+    unusable = [customer(age=None), customer(gender=None), customer(churn=None)]
+    assert bands(unusable) == []
+    found = bands([customer(), customer(), *unusable])
+    assert [row[2] for row in found] == [1] * 2 * len(ATTRIBUTES)
+    assert np.array([row[5:] for row in found]) == pytest.approx(0)
+
+
+def test_exact_percentiles_rank_only_a_small_share_of_the_values(spark):
+    values = spark.range(100_000).selectExpr(
+        "'gender' AS attribute_name",
+        "double(id % 2) AS attribute_value",
+        "IF(id % 5 = 0, 0.25D, sin(id)) AS shapley_value",
+    )
+    with mock.patch("stayscope.operators.explanation.ranked", wraps=ranked) as ranking:
+        found = [row[-5:] for row in rows_of(attribution_spread(values, {}))]
+    every = values.toPandas().shapley_value.to_numpy()
+    expected = [np.percentile(own, PERCENTILES) for own in (every, every[::2], every[1::2])]
+    assert np.array(found) == pytest.approx(np.array(expected), abs=1e-12)
+    assert ranking.call_args.args[0].sliced.count() < len(every) / 4
+
+
 @pytest.mark.parametrize("kind", ["quadratic", "boosted"])
 def test_response_curves_score_every_row_at_every_setting(spark, kind):
     rows = random_customers(12)

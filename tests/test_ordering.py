@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stayscope.operators.joins import as_of_join, join_lookup
 from stayscope.operators.ordering import SLICE, block_number, in_order
 from stayscope.operators.quantiles import (
+    counts_around,
     equal_count_edges,
     interpolated_quantile,
     ranked,
@@ -80,6 +81,27 @@ def test_quantiles_are_exact(spark, values):
     assert equal_count_edges(table, ["x"], 10) == {"x": sorted(deciles)}
 
 
+def test_merged_cells_give_the_same_quantiles_as_all_values(spark):
+    def quantiles(counts):
+        found = ranked(counts).groupBy("g").agg(*map(interpolated_quantile, shares))
+        return np.array([row[1:] for row in sorted(found.collect())], float)
+
+    groups = {
+        "single": [0.3],
+        "far apart": [-1e300, 1e-300],
+        "one cell": [1 + step * 1e-12 for step in range(40)],
+        "around zero": [-1e-15, -0.0, 0.0, 0.0, 1e-20, 5e-324],
+        "ties": [0.5] * 30 + [step / 7 for step in range(-20, 20)],
+        "some null": [None] * 9 + [float(step) for step in range(20)],
+        "all null": [None, None],
+        "not finite": [-np.inf, np.inf, np.nan, *map(float, range(30))],
+    }
+    entries = [(name, value) for name, values in groups.items() for value in values]
+    rows, shares = small_table(spark, entries, "g string, value double"), [0, 0.25, 0.5, 0.95, 1]
+    all_values = in_order(rows.groupBy("g", "value").agg(F.expr("count(*) n")), ["g"], ["value"])
+    np.testing.assert_equal(quantiles(counts_around(rows, ["g"], shares)), quantiles(all_values))
+
+
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark):
     rows = spark.range(500).selectExpr("id", "IF(id % 3 = 0, 0, id % 40) AS k")
     lookup = spark.range(30).selectExpr("id AS k", "-id AS found")

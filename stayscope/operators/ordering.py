saved_model_roc: slice the curves without a range shuffle

Symptom: The ROC points of the saved models cost many times the size of the test table in shuffle.
Evidence: For 192,000 test rows and 14 models, about 2 million steps went through three shuffles (38, 23 and 23 MB) with a run id and model name on each, and range sampling read the first one twice.
Fix: Key each step by its model's number and its rounded score in whole units. That gives one axis on which slices are cut where the rows lie. Names are joined back at the end, and broadcast only if measured small.
Effect: at 1 GB of input CPU 678 -> 652 s, shuffle 0.79 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 453 -> 285 MB; at 6 GB of input CPU 2836 -> 1815 s, shuffle 3.62 -> 2.40 GB, spill 5.47 -> 0.51 GB, read 0.28 -> 0.28 GB, longest task 97 -> 53 s, peak JVM execution memory of a task 1980 -> 1208 MB; with hot keys, at 1 GB of input CPU 695 -> 596 s, shuffle 0.80 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 453 -> 285 MB.

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stayscope.session import checkpointed
+from stayscope.session import checkpointed, checkpointed_with_total
 
 SLICE = "slice_no"
+SAMPLES_PER_SLICE = 1_000
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -31,11 +33,40 @@ class _Figure(NamedTuple):
     combine: Callable[[Column, Column], Column]
 
 
-def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+def _sliced_along(rows: DataFrame, along: str) -> DataFrame:
+    """Store rows and cut them, where they lie, into as many even slices as they have partitions.
+
+    As with range partitions, a sample decides where the cuts fall, and nothing else.
+    """
+    # Python tasks import this module too, and should not have to load all of Spark ML.
+    from pyspark.ml.feature import Bucketizer
+
+    stored, count = checkpointed_with_total(rows)
+    slices = max(stored.rdd.getNumPartitions(), 1)
+    placed = stored.withColumn("along", F.expr(f"double({along})"))
+    sample = placed.sample(min(SAMPLES_PER_SLICE * slices / max(count, 1), 1.0), seed=0)
+    shares = [number / slices for number in range(1, slices)]
+    cuts = sample.approxQuantile("along", shares, 0.02 / slices) if shares else []
+    splits = sorted({-inf, *cuts, inf})
+    if len(splits) == 2:
+        return stored.withColumn(SLICE, F.lit(0))
+    cutter = Bucketizer(splits=splits, inputCol="along", outputCol=SLICE, handleInvalid="keep")
+    # As in Spark's own order, null comes first and NaN last.
+    return cutter.transform(placed).withColumn(SLICE, F.zeroifnull(SLICE).cast("int")).drop("along")
+
+
+def in_order(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], along: str | None = None
+) -> OrderedGroups:
     """Slice each group's rows by the SQL expressions in ``order``, all rising.
 
     Group columns must not be null, and the order must tell a group's rows apart.
+
+    ``along`` saves a shuffle. It is the SQL for one number that never falls from row to row and
+    from group to group, so that a row's slice follows from it without moving the row.
     """
+    if along:
+        return OrderedGroups(_sliced_along(rows, along), group, order)
     ranged = rows.repartitionByRange(*group, *map(F.expr, order))
     # Range bounds come from a sample, so the slices are stored before they are read twice.
     return OrderedGroups(

@@ -12,10 +12,11 @@ from stayscope.functions.values import form_refuses, form_violation, is_complete
 from stayscope.models.model import ChurnModel, probability, probability_array
 from stayscope.operators.curves import roc_area, roc_points, roc_steps
 from stayscope.operators.evaluation import confusion_cells
+from stayscope.operators.joins import join_lookup
 from stayscope.operators.predictions import scored
 from stayscope.schema import ATTRIBUTES
 from stayscope.session import checkpointed, spread_evenly
-from stayscope.sources.saved_models import GROUP_NODES, model_groups
+from stayscope.sources.saved_models import GROUP_NODES, model_groups, model_numbers
 
 
 def form_violations(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -75,15 +76,17 @@ def scores_by_model(rows: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
 def scores_by_saved_model(
     rows: DataFrame, saved_models: DataFrame, max_nodes: int = GROUP_NODES
 ) -> DataFrame:
-    """The same for a table of models.
+    """The same for a table of models, each under the ``model_no`` that ``model_numbers`` gives it.
 
     If they are too large to share at once, each group's scores are stored before the next is used.
     """
-    parts = []
+    parts, loaded = [], 0
     for models in model_groups(saved_models, max_nodes):
         if parts:
             parts[-1] = checkpointed(parts[-1])
-        parts.append(scores_by_model(rows, models).drop("model_no"))
+        scores = scores_by_model(rows, models)
+        parts.append(scores.withColumn("model_no", scores.model_no + loaded))
+        loaded += len(models)
     if len(parts) == 1:
         return parts[0]
     all_votes = F.sum(predicted_class()).over(Window.partitionBy("row_key"))
@@ -115,11 +118,15 @@ def curve_per_model(rows: DataFrame, saved_models: DataFrame, decimals: int = 9)
     """The exact ROC points of every model on labelled, complete rows; without rows, the origin.
 
     Probabilities are rounded, so that rows which differ only by the order of a sum share a point.
+    They travel as whole units of the last decimal, which compress well; 15 decimals stay exact.
     """
-    rows, model = checkpointed(rows), ["run_id", "model_name"]
+    rows, model, units = checkpointed(rows), ["run_id", "model_name"], 10.0**decimals
     scores = scores_by_saved_model(rows, saved_models)
-    rounded = scores.withColumn("probability", F.round("probability", decimals))
-    points = roc_points(roc_steps(rounded, model))
+    rounded = scores.withColumn("probability", F.rint(F.round("probability", decimals) * units))
+    # Numbers put the curves one after the other on a single axis, and keep names out of shuffles.
+    steps = roc_steps(rounded, ["model_no"], along=f"model_no - probability / {units}D")
+    points = roc_points(steps).withColumn("threshold", F.col("threshold") / units)
+    points = join_lookup(points, model_numbers(saved_models), ["model_no"])
     if rows.isEmpty():
         origins = saved_models.selectExpr(*model, "0L AS point_no", "0L AS fp", "0L AS tp")
         points = points.unionByName(origins.distinct(), allowMissingColumns=True)

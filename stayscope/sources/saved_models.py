@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -74,14 +74,14 @@ def load_models(saved_models: DataFrame) -> list[ChurnModel]:
 def model_groups(saved_models: DataFrame, max_nodes: int = GROUP_NODES) -> Iterator[
     list[ChurnModel]
 ]:
-    """All models of a table of any size, loaded one group of bounded size at a time."""
+    """All models of a table of any size by run id, loaded one group of bounded size at a time."""
 
     def load(run_ids: list[str]) -> list[ChurnModel]:
         return load_models(saved_models.where(F.col("run_id").isin(run_ids)))
 
     group, nodes = [], 0
     sizes = saved_models.groupBy("run_id").agg(F.sum(F.size("nodes")))
-    for run_id, size in sizes.toLocalIterator():
+    for run_id, size in sizes.coalesce(1).sortWithinPartitions("run_id").toLocalIterator():
         if group and (nodes + size > max_nodes or len(group) == GROUP_MODELS):
             yield load(group)
             group, nodes = [], 0
@@ -90,6 +90,13 @@ def model_groups(saved_models: DataFrame, max_nodes: int = GROUP_NODES) -> Itera
     yield load(group)
 
 
+def model_numbers(saved_models: DataFrame) -> DataFrame:
+    """Each model's run id and name, with its ``model_no`` from 0 in the order of loading."""
+    names = saved_models.select("run_id", "model_name").dropna(subset="run_id")
+    model_no = F.row_number().over(Window.orderBy("run_id")) - 1
+    return names.dropDuplicates(["run_id"]).withColumn("model_no", model_no)
+
+
 def _tree_nodes(tree_no: int, tree: Tree, node_type: pa.StructType) -> pa.StructArray:
     is_leaf = tree.feature == LEAF
     columns = [
